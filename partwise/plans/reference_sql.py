@@ -690,6 +690,32 @@ WHERE list_bool_or(list_transform(string_split(rdir, '/'), lambda x: starts_with
 GROUP BY 1, 2
 """
 
+
+DISTINCT_PO_LINES_SQL = """
+SELECT DISTINCT line_id, memo, rate, quantity, currency FROM po_lines
+"""
+
+CURRENT_ATTRIBUTES_SQL = """
+SELECT post_id, meta_key, max(meta_id) AS meta_id, arg_max_null(meta_value, meta_id) AS meta_value
+FROM wp_postmeta WHERE meta_key IS NOT NULL AND meta_key <> ''
+GROUP BY post_id, meta_key
+"""
+
+APPEND_NEW_KEYS_SQL = """
+WITH med AS (SELECT quantile_cont(meta_id, 0.5) AS m FROM wp_postmeta),
+target AS (SELECT p.* FROM wp_postmeta p, med WHERE p.meta_id <= med.m)
+SELECT meta_id, post_id, meta_key, meta_value FROM target
+UNION ALL
+SELECT b.meta_id, b.post_id, b.meta_key, b.meta_value FROM wp_postmeta b
+WHERE b.post_id % 2 = 1 AND b.meta_id NOT IN (SELECT meta_id FROM target)
+"""
+
+DELETE_TRASH_POSTS_SQL = """
+SELECT ID, post_author, post_type, post_title, post_status, post_date, post_date_gmt, post_modified_gmt
+FROM wp_posts WHERE post_status IS DISTINCT FROM 'trash'
+"""
+
+
 ORACLES = {
     name[:-4].lower(): value for name, value in dict(globals()).items()
     if name.endswith("_SQL") and isinstance(value, str)
