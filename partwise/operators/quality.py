@@ -72,6 +72,7 @@ def audit_tables(spark: SparkSession, tables: Mapping[str, DataFrame],
             (F.count(key) - F.countDistinct(key) if key in df.columns else F.lit(0)).alias("dup"),
             _uncastable(name, df).alias("uncastable"),
         )
+
         def check(label, value):
             return F.struct(F.lit(label).alias("check"), value.cast("bigint").alias("violations"))
 
