@@ -11,8 +11,15 @@ MAX_ONE_HOT_VALUES = 1000
 
 
 def new_key_rows(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Batch rows whose key is not yet in the target (all of them, repeats within the batch too)."""
-    return batch.join(target.select(*keys).distinct(), list(keys), "left_anti")
+    """Batch rows whose key is not yet in the target (all of them, repeats within the batch too).
+
+    Keys compare null-safely, so a null key already appended is not appended
+    again on a rerun.  The target's keys are reduced to distinct values
+    before the anti-join's shuffle.
+    """
+    seen = target.select(*[F.col(k).alias(f"__seen_{k}") for k in keys]).distinct()
+    cond = [F.col(k).eqNullSafe(F.col(f"__seen_{k}")) for k in keys]
+    return batch.join(seen, cond, "left_anti")
 
 
 def append_new_keys(spark: SparkSession, target_path: str, batch: DataFrame, keys: Sequence[str]) -> int:

@@ -40,6 +40,8 @@ def _uncastable(table: str, df: DataFrame):
     if table not in INTEGER_TEXT:
         return F.lit(0).cast("bigint")
     column, keys = INTEGER_TEXT[table]
+    if column not in df.columns or (keys is not None and "meta_key" not in df.columns):
+        return F.lit(0).cast("bigint")
     cond = F.col(column).isNotNull() & F.trim(F.col(column)).try_cast("bigint").isNull()
     if keys is not None:
         cond = cond & F.col("meta_key").isin(list(keys))
