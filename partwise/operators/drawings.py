@@ -8,7 +8,7 @@ DataFrame of ``(path, body)`` rows, one per file, however it was listed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partwise.functions.columns import null_nan, render_set, tolerance_bands
@@ -83,10 +83,11 @@ def flatten_drawings(files: DataFrame) -> DataFrame:
     """One row per Page directory, per Canvas directory and per measure element.
 
     Children inherit the page's title-block materials and measures their
-    canvas's enclosing-cuboid volume.  The whole flattening is one scan and
-    one shuffle: windows partitioned by ``(result dir, Page)`` spread the
-    page materials, the canvas window reuses that partitioning, and each
-    file emits its page, canvas and measure rows through one ``inline``.
+    canvas's enclosing-cuboid volume.  Page materials and canvas volumes are
+    partial aggregates (one row per page or canvas, combined map-side), and
+    the measure files are joined to them; so however many files one page or
+    canvas holds, no task has to buffer the whole group, and adaptive
+    execution splits a skewed join partition.
     """
     parsed = parse_paths(files.select("path", "body")).withColumn("kind", _file_kind())
     title = F.when((F.col("kind") == "title") & _is_valid("title"),
@@ -98,20 +99,18 @@ def flatten_drawings(files: DataFrame) -> DataFrame:
     measures = F.when((F.col("kind") == "measure") & _is_valid("measure"),
                       F.from_json("body", MEASURE_SCHEMA))
     slim = parsed.select(
-        "path", "result_dir_full_path", "name", "Page", "Sheet", "Canvas", "Sectional",
+        "result_dir_full_path", "name", "Page", "Sheet", "Canvas", "Sectional",
         *[F.try_element_at(cats, F.lit(i + 1)).alias(f"m{i + 1}") for i in range(3)],
         volume.alias("volume"), measures.alias("measures"),
     ).where(F.col("Page").isNotNull())
 
-    page_w = Window.partitionBy("result_dir_full_path", "Page")
-    canvas_w = Window.partitionBy("result_dir_full_path", "Page", "Sheet", "Canvas")
-    spread = slim.select(
-        "*",
-        *[F.max(f"m{i}").over(page_w).alias(f"page_m{i}") for i in (1, 2, 3)],
-        F.max("volume").over(canvas_w).alias("canvas_volume"),
-        F.row_number().over(page_w.orderBy("path")).alias("page_rank"),
-        F.row_number().over(canvas_w.orderBy("path")).alias("canvas_rank"),
-    )
+    page_key = ["result_dir_full_path", "name", "Page"]
+    canvas_key = page_key + ["Sheet", "Canvas"]
+    pages = slim.groupBy(*page_key).agg(
+        *[F.max(f"m{i}").alias(f"page_m{i}") for i in (1, 2, 3)])
+    canvases = slim.where(F.col("Canvas").isNotNull()).groupBy(*canvas_key).agg(
+        F.max("volume").alias("canvas_volume"))
+    measure_files = slim.where(F.size("measures") > 0).select(*canvas_key, "Sectional", "measures")
 
     def row(kind, sheet, canvas, sectional, item, vol, measure=None):
         size = measure["label"]["size"] if measure is not None else None
@@ -135,15 +134,15 @@ def flatten_drawings(files: DataFrame) -> DataFrame:
         )
 
     none = F.lit(None)
-    page_row = F.when(F.col("page_rank") == 1, F.array(row("page", none, none, none, none, none)))
-    canvas_row = F.when(F.col("Canvas").isNotNull() & (F.col("canvas_rank") == 1), F.array(
-        row("canvas", F.col("Sheet"), F.col("Canvas"), none, none, F.col("canvas_volume"))))
-    measure_rows = F.transform(F.col("measures"), lambda m, i: row(
-        "measure", F.col("Sheet"), F.col("Canvas"), F.col("Sectional"), i,
-        F.col("canvas_volume"), m))
-    rows = F.concat(F.coalesce(page_row, F.array()), F.coalesce(canvas_row, F.array()),
-                    F.coalesce(measure_rows, F.array()))
-    return spread.select(F.inline(rows))
+    page_rows = pages.select(F.inline(F.array(row("page", none, none, none, none, none))))
+    canvas_rows = canvases.join(pages, page_key).select(F.inline(F.array(
+        row("canvas", F.col("Sheet"), F.col("Canvas"), none, none, F.col("canvas_volume")))))
+    measure_rows = (measure_files.join(pages, page_key)
+                    .join(canvases, canvas_key, "left")
+                    .select(F.inline(F.transform(F.col("measures"), lambda m, i: row(
+                        "measure", F.col("Sheet"), F.col("Canvas"), F.col("Sectional"), i,
+                        F.col("canvas_volume"), m)))))
+    return page_rows.unionByName(canvas_rows).unionByName(measure_rows)
 
 
 def summarize_drawings(flat: DataFrame) -> DataFrame:
