@@ -193,3 +193,14 @@ def tolerance_bands(t: str | Column) -> dict[str, Column]:
         "001": (t >= 0.01) & (t < 0.1),
         "0001": t < 0.01,
     }
+
+
+def parse_float_set(text: str | Column) -> Column:
+    """Text such as ``[1.0, 2.5]`` to a sorted ``array<double>`` of distinct values.
+
+    For sets stored as text (for example by an export that wrote them with
+    ``render_set``): ``[]`` gives an empty array and malformed text gives null.
+    """
+    parsed = F.from_json(F.trim(col_(text)), "array<double>")
+    ok = F.trim(col_(text)).rlike(r"^\[.*\]$") & F.try_parse_json(F.trim(col_(text))).isNotNull()
+    return F.when(ok, F.array_sort(F.array_distinct(parsed)))

@@ -121,7 +121,15 @@ def referenced_bid_ids(quotes: DataFrame) -> DataFrame:
     return quotes.select(F.explode(F.concat("bids", "chosen_bids")).alias("bid_id")).distinct()
 
 
-def duplicate_quote_check(quotes: DataFrame, log=None) -> DataFrame:
+def duplicate_quote_check(quotes: DataFrame) -> DataFrame:
     """Projects named by more than one quote, with the number of quotes."""
     return (quotes.where(F.col("project").isNotNull()).groupBy("project")
             .agg(F.count("*").alias("num_quotes")).where(F.col("num_quotes") > 1))
+
+
+def warn_duplicate_quotes(duplicates: DataFrame, log) -> int:
+    """Log how many projects have several quotes (one aggregate; rows stay on the cluster)."""
+    stats = duplicates.agg(F.count("*").alias("projects"), F.max("num_quotes").alias("most")).first()
+    if stats["projects"]:
+        log.warning("%d projects have more than one quote (at most %d)", stats["projects"], stats["most"])
+    return stats["projects"]

@@ -164,10 +164,9 @@ def run_source_query(spark: SparkSession, root: str,
 # -- checks -------------------------------------------------------------------------
 
 def duplicate_quote_check(spark: SparkSession, root: str) -> DataFrame:
-    """Projects with more than one quote; logs a warning per offending project."""
+    """Projects with more than one quote; logs how many there are."""
     out = reports.duplicate_quote_check(Marketplace(spark, root).quotes)
-    for r in out.collect():
-        log.warning("project %s has %d quotes", r["project"], r["num_quotes"])
+    reports.warn_duplicate_quotes(out, log)
     return out
 
 
@@ -266,7 +265,6 @@ def prepare_marketplace_tables(spark: SparkSession, root: str, output: str | Non
     for name, df in m.reports().items():
         store(name, df)
     duplicates = store("duplicate_quote_check", reports.duplicate_quote_check(m.quotes))
-    for r in duplicates.collect():
-        log.warning("project %s has %d quotes", r["project"], r["num_quotes"])
+    reports.warn_duplicate_quotes(duplicates, log)
     rows = [(name, spark.read.parquet(path).count()) for name, path in written.items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")

@@ -92,3 +92,8 @@ def test_tolerance_bands_are_disjoint(spark):
             assert flags == (False, False, False)
         else:
             assert flags == (v >= 0.1, 0.01 <= v < 0.1, v < 0.01)
+
+
+def test_parse_float_set(spark):
+    got = _one(spark, ["[1.0, 2.5, 1.0]", "[]", " [3] ", "[1.0, x]", "1.0", None], c.parse_float_set("v"))
+    assert got == [[1.0, 2.5], [], [3.0], None, None, None]
