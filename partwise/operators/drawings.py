@@ -83,11 +83,13 @@ def flatten_drawings(files: DataFrame) -> DataFrame:
     """One row per Page directory, per Canvas directory and per measure element.
 
     Children inherit the page's title-block materials and measures their
-    canvas's enclosing-cuboid volume.  Page materials and canvas volumes are
-    partial aggregates (one row per page or canvas, combined map-side), and
-    the measure files are joined to them; so however many files one page or
-    canvas holds, no task has to buffer the whole group, and adaptive
-    execution splits a skewed join partition.
+    canvas's enclosing-cuboid volume.  One partial aggregate per canvas
+    (page-level files form their own group) gives both: it is combined
+    map-side, read once more for the page rows, and the measure files are
+    joined to it.  However many files one page or canvas holds, no task has
+    to buffer the whole group, and adaptive execution splits a skewed join
+    partition.  The files are scanned twice: for the aggregate and for the
+    measures.
     """
     parsed = parse_paths(files.select("path", "body")).withColumn("kind", _file_kind())
     title = F.when((F.col("kind") == "title") & _is_valid("title"),
@@ -106,10 +108,11 @@ def flatten_drawings(files: DataFrame) -> DataFrame:
 
     page_key = ["result_dir_full_path", "name", "Page"]
     canvas_key = page_key + ["Sheet", "Canvas"]
-    pages = slim.groupBy(*page_key).agg(
+    groups = slim.groupBy(*canvas_key).agg(
+        *[F.max(f"m{i}").alias(f"m{i}") for i in (1, 2, 3)], F.max("volume").alias("canvas_volume"))
+    pages = groups.groupBy(*page_key).agg(
         *[F.max(f"m{i}").alias(f"page_m{i}") for i in (1, 2, 3)])
-    canvases = slim.where(F.col("Canvas").isNotNull()).groupBy(*canvas_key).agg(
-        F.max("volume").alias("canvas_volume"))
+    canvases = groups.where(F.col("Canvas").isNotNull()).select(*canvas_key, "canvas_volume")
     measure_files = slim.where(F.size("measures") > 0).select(*canvas_key, "Sectional", "measures")
 
     def row(kind, sheet, canvas, sectional, item, vol, measure=None):

@@ -90,13 +90,29 @@ def name_features(part_names: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
-def part_features(parts: DataFrame, summary: DataFrame) -> DataFrame:
+def part_names(posts: DataFrame, postmeta: DataFrame) -> DataFrame:
+    """Distinct current names of part posts, read from the ``name`` attribute rows only.
+
+    Equal to the distinct non-null ``name`` values of ``part_table``, but
+    the ``meta_key = 'name'`` filter reaches the Parquet scan, so building
+    the name-keyed features does not pivot every part attribute a second
+    time.
+    """
+    typed = posts.where(F.col("post_type") == "part").select(F.col("ID").alias("post_id"))
+    return (postmeta.where(F.col("meta_key") == "name").join(typed, "post_id", "left_semi")
+            .groupBy("post_id").agg(F.max_by("meta_value", "meta_id").alias("name"))
+            .where(F.col("name").isNotNull()).select("name").distinct())
+
+
+def part_features(parts: DataFrame, summary: DataFrame, names: DataFrame | None = None) -> DataFrame:
     """The part rows with every drawing-match feature (parts with no match get the defaults).
 
-    No match: count 0, found 0, sets and means null, consistency 0 (null for
-    a null or empty name), volume 0 with bucket '[0-1)' and log -999999.
+    ``names`` may give the distinct part names (see ``part_names``); by
+    default they are taken from ``parts``.  No match: count 0, found 0,
+    sets and means null, consistency 0 (null for a null or empty name),
+    volume 0 with bucket '[0-1)' and log -999999.
     """
-    feats = name_features(parts.select("name"), summary)
+    feats = name_features(names if names is not None else parts.select("name"), summary)
     joined = parts.join(feats, "name", "left")
     found = F.col("num_werk_results").isNotNull()
     vmax = F.coalesce(F.col("_vmax"), F.lit(0.0))
@@ -130,9 +146,9 @@ def price_training_table(enriched: DataFrame) -> DataFrame:
                           & (F.col("unit_price") > 0))
 
 
-def prefix_pairs(parts: DataFrame, summary: DataFrame) -> DataFrame:
+def prefix_pairs(parts: DataFrame, summary: DataFrame, names: DataFrame | None = None) -> DataFrame:
     """Every (part post, drawing name) pair where the drawing name starts with the part name."""
-    names = parts.select("name").distinct()
+    names = (names if names is not None else parts.select("name")).distinct()
     drawings = summary.select(F.col("name").alias("drawing_name"))
     pairs = prefix_matches(names, "name", drawings, "drawing_name")
     return parts.select("post_id", "name").join(pairs, "name").select(

@@ -54,7 +54,11 @@ class Marketplace:
 
     @cached_property
     def enriched_parts(self) -> DataFrame:
-        return parts.part_features(self.parts, self.drawing_summary)
+        return parts.part_features(self.parts, self.drawing_summary, self.part_names)
+
+    @cached_property
+    def part_names(self) -> DataFrame:
+        return parts.part_names(self.posts, self.postmeta)
 
     @cached_property
     def price_training(self) -> DataFrame:

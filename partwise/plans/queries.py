@@ -90,7 +90,7 @@ def price_training_table(spark: SparkSession, root: str) -> DataFrame:
 
 def part_prefix_matches(spark: SparkSession, root: str) -> DataFrame:
     m = _m(spark, root)
-    return parts.prefix_pairs(m.parts, m.drawing_summary)
+    return parts.prefix_pairs(m.parts, m.drawing_summary, m.part_names)
 
 
 def drawing_coverage_by_month(spark: SparkSession, root: str) -> DataFrame:

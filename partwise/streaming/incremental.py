@@ -102,37 +102,61 @@ def _bucket(c: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(c)), F.lit(buckets)).cast("int")
 
 
+def _touched_buckets(batch_log: DataFrame) -> list[int]:
+    """The bucket numbers a logged batch wrote; at most the bucket count, so safe to collect."""
+    return sorted(r["bucket"] for r in batch_log.select("bucket").distinct().collect())
+
+
+def _latest_versions(spark: SparkSession, versions_dir: str, key: str) -> DataFrame:
+    """Per key, the batch id of its newest recomputation."""
+    return spark.read.parquet(versions_dir).groupBy(key).agg(F.max("batch_id").alias("batch_id"))
+
+
 def drawing_ingest_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                           buckets: int = DEFAULT_BUCKETS, available_now: bool = True,
                           max_files: int | None = None):
     """Keep the flat drawing table current as files arrive, late files included.
 
-    Arriving files are logged by result-directory bucket; the flat rows of
-    every bucket touched by the batch are recomputed from the log and
-    replace that bucket (dynamic partition overwrite), so a drawing whose
-    files arrive in several batches still yields each row once.
+    Arriving files are logged by result-directory bucket.  Each batch
+    recomputes only the result directories it touched, from all their
+    logged files (a re-delivered path keeps its newest copy), reading just
+    the touched buckets of the log, and writes those rows as its own slice
+    together with a version row per touched directory.  Readers take each
+    directory's rows from its newest version, so a drawing whose files
+    arrive over several batches still yields each row once.  A replayed
+    batch overwrites its own slice, so restarts are exactly-once.
     """
     files = _read(spark, source_dir, DRAWING_FILES_SCHEMA, max_files)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        this_log = f"{table_dir}/files/batch_id={batch_id}"
         keyed = drawings.parse_paths(batch).select(
-            "path", "body", "modified_at", _bucket("result_dir_full_path", buckets).alias("bucket"))
-        keyed.write.mode("overwrite").partitionBy("bucket").parquet(f"{table_dir}/files/batch_id={batch_id}")
-        touched = [r["bucket"] for r in keyed.select("bucket").distinct().collect()]
+            "path", "body", "modified_at", "result_dir_full_path",
+            _bucket("result_dir_full_path", buckets).alias("bucket"))
+        keyed.write.mode("overwrite").partitionBy("bucket").parquet(this_log)
+        logged_now = spark.read.parquet(this_log)
+        touched = _touched_buckets(logged_now)
         if not touched:
             return
-        logged = spark.read.parquet(f"{table_dir}/files").where(F.col("bucket").isin(touched))
-        flat = drawings.flatten_drawings(logged.select("path", "body"))
-        (flat.withColumn("bucket", _bucket("result_dir_full_path", buckets))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(f"{table_dir}/flat"))
+        dirs = logged_now.select("result_dir_full_path").distinct()
+        history = (spark.read.parquet(f"{table_dir}/files").where(F.col("bucket").isin(touched))
+                   .join(dirs, "result_dir_full_path", "left_semi"))
+        newest = history.groupBy("path").agg(
+            F.max_by("body", F.struct("batch_id", "modified_at")).alias("body"))
+        flat = drawings.flatten_drawings(newest)
+        flat.write.mode("overwrite").parquet(f"{table_dir}/flat/batch_id={batch_id}")
+        dirs.write.mode("overwrite").parquet(f"{table_dir}/versions/batch_id={batch_id}")
 
     writer = files.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
     return _run(writer, available_now)
 
 
 def flat_drawing_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{table_dir}/flat").select(*[c for c, _ in drawings.FLAT_COLUMNS])
+    """Each result directory's rows from its newest recomputation."""
+    latest = _latest_versions(spark, f"{table_dir}/versions", "result_dir_full_path")
+    flat = spark.read.parquet(f"{table_dir}/flat")
+    return flat.join(latest, ["result_dir_full_path", "batch_id"]).select(
+        *[c for c, _ in drawings.FLAT_COLUMNS])
 
 
 # -- monthly bid success -------------------------------------------------------------
@@ -142,10 +166,12 @@ def bid_success_stream(spark: SparkSession, posts_dir: str, meta_dir: str, table
                        max_files: int | None = None):
     """Keep a bid fact table current as posts and attribute rows arrive, in any order.
 
-    Both streams are logged by post-id bucket; each batch recomputes the bid
-    rows of the touched buckets from the logs (latest attribute per key,
-    bid posts only) and replaces those buckets.  ``monthly_bid_success_table``
-    aggregates the fact table, so late bids land in their own month.
+    Both streams are logged by post-id bucket.  Each batch recomputes the
+    facts of the posts it touched (latest attribute per key, newest post
+    row, bid posts only) from the touched buckets of the logs, and writes
+    them as its own slice with a version row per touched post, so a post
+    that stops being a bid drops out.  ``monthly_bid_success_table``
+    aggregates each post's newest facts, so late bids land in their month.
     """
     posts = _read(spark, posts_dir, POSTS_SCHEMA, max_files).select(
         F.lit("post").alias("kind"), F.col("ID").alias("post_id"), "post_type", "post_status",
@@ -158,14 +184,19 @@ def bid_success_stream(spark: SparkSession, posts_dir: str, meta_dir: str, table
     events = posts.unionByName(meta)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        this_log = f"{table_dir}/log/batch_id={batch_id}"
         keyed = batch.withColumn("bucket", _bucket("post_id", buckets))
-        keyed.write.mode("overwrite").partitionBy("kind", "bucket").parquet(f"{table_dir}/log/batch_id={batch_id}")
-        touched = [r["bucket"] for r in keyed.select("bucket").distinct().collect()]
+        keyed.write.mode("overwrite").partitionBy("kind", "bucket").parquet(this_log)
+        logged_now = spark.read.parquet(this_log)
+        touched = _touched_buckets(logged_now)
         if not touched:
             return
-        log = spark.read.parquet(f"{table_dir}/log").where(F.col("bucket").isin(touched))
-        bid_posts = log.where((F.col("kind") == "post") & (F.col("post_type") == "bid")) \
-            .groupBy("post_id").agg(F.max_by(F.struct("post_status", "post_date"), "batch_id").alias("p"))
+        ids = logged_now.select("post_id").distinct()
+        log = (spark.read.parquet(f"{table_dir}/log").where(F.col("bucket").isin(touched))
+               .join(ids, "post_id", "left_semi"))
+        newest_post = log.where(F.col("kind") == "post").groupBy("post_id").agg(
+            F.max_by(F.struct("post_type", "post_status", "post_date"), "batch_id").alias("p"))
+        bid_posts = newest_post.where(F.col("p.post_type") == "bid")
         attrs = log.where((F.col("kind") == "meta") & F.col("meta_key").isNotNull() & (F.col("meta_key") != "")
                           & ~F.col("meta_key").startswith("_"))
         wide = attrs.groupBy("post_id").agg(*[
@@ -174,17 +205,22 @@ def bid_success_stream(spark: SparkSession, posts_dir: str, meta_dir: str, table
             "post_id", to_int_or("manufacturer", None, "bigint").alias("manufacturer"),
             F.when(F.col("bid_parts_0_won") == "1", 1).otherwise(0).alias("is_chosen"),
             F.col("p.post_date").alias("post_date"),
-        ).withColumns(calendar_parts("post_date", "post_date")) \
-            .withColumn("bucket", _bucket("post_id", buckets))
-        (facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(f"{table_dir}/bids"))
+        ).withColumns(calendar_parts("post_date", "post_date"))
+        facts.write.mode("overwrite").parquet(f"{table_dir}/bids/batch_id={batch_id}")
+        ids.write.mode("overwrite").parquet(f"{table_dir}/versions/batch_id={batch_id}")
 
     writer = events.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
     return _run(writer, available_now)
 
 
+def bid_fact_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each post's bid facts from its newest recomputation."""
+    latest = _latest_versions(spark, f"{table_dir}/versions", "post_id")
+    return spark.read.parquet(f"{table_dir}/bids").join(latest, ["post_id", "batch_id"]).drop("batch_id")
+
+
 def monthly_bid_success_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return monthly_bid_success(spark.read.parquet(f"{table_dir}/bids"))
+    return monthly_bid_success(bid_fact_table(spark, table_dir))
 
 
 # -- request scoring -----------------------------------------------------------------
