@@ -8,10 +8,11 @@ DataFrame of ``(path, body)`` rows, one per file, however it was listed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from partwise.functions.columns import null_nan, render_set, tolerance_bands
+from partwise.sources.tables import spread
 
 TITLE_BLOCK = "TitleBlock.json"
 DIMENSIONS = "External_Dimensions.json"
@@ -83,15 +84,17 @@ def flatten_drawings(files: DataFrame) -> DataFrame:
     """One row per Page directory, per Canvas directory and per measure element.
 
     Children inherit the page's title-block materials and measures their
-    canvas's enclosing-cuboid volume.  One partial aggregate per canvas
-    (page-level files form their own group) gives both: it is combined
-    map-side, read once more for the page rows, and the measure files are
-    joined to it.  However many files one page or canvas holds, no task has
-    to buffer the whole group, and adaptive execution splits a skewed join
-    partition.  The files are scanned twice: for the aggregate and for the
-    measures.
+    canvas's enclosing-cuboid volume.  The files are first reduced by one
+    partial aggregate per canvas (page-level files form their own group),
+    combined map-side, so however many files a page or canvas holds, no task
+    buffers them.  Page materials are spread over those canvas rows with a
+    window, which holds one row per canvas, not per file.  Page and canvas
+    rows come from that table; the measure files are joined to it on the
+    canvas, and adaptive execution splits a skewed join partition.  Both
+    branches read the same aggregate, so its shuffle is reused: the files
+    are scanned twice (aggregate and measures) and parsed once per kind.
     """
-    parsed = parse_paths(files.select("path", "body")).withColumn("kind", _file_kind())
+    parsed = parse_paths(spread(files.select("path", "body"), "path")).withColumn("kind", _file_kind())
     title = F.when((F.col("kind") == "title") & _is_valid("title"),
                    F.from_json("body", TITLE_SCHEMA))
     cats = title["material"]["material_category"]
@@ -110,10 +113,11 @@ def flatten_drawings(files: DataFrame) -> DataFrame:
     canvas_key = page_key + ["Sheet", "Canvas"]
     groups = slim.groupBy(*canvas_key).agg(
         *[F.max(f"m{i}").alias(f"m{i}") for i in (1, 2, 3)], F.max("volume").alias("canvas_volume"))
-    pages = groups.groupBy(*page_key).agg(
-        *[F.max(f"m{i}").alias(f"page_m{i}") for i in (1, 2, 3)])
-    canvases = groups.where(F.col("Canvas").isNotNull()).select(*canvas_key, "canvas_volume")
-    measure_files = slim.where(F.size("measures") > 0).select(*canvas_key, "Sectional", "measures")
+    page_w = Window.partitionBy(*page_key)
+    info = groups.select(
+        *canvas_key, "canvas_volume",
+        *[F.max(f"m{i}").over(page_w).alias(f"page_m{i}") for i in (1, 2, 3)],
+        F.row_number().over(page_w.orderBy("Sheet", "Canvas")).alias("page_rank"))
 
     def row(kind, sheet, canvas, sectional, item, vol, measure=None):
         size = measure["label"]["size"] if measure is not None else None
@@ -137,15 +141,19 @@ def flatten_drawings(files: DataFrame) -> DataFrame:
         )
 
     none = F.lit(None)
-    page_rows = pages.select(F.inline(F.array(row("page", none, none, none, none, none))))
-    canvas_rows = canvases.join(pages, page_key).select(F.inline(F.array(
-        row("canvas", F.col("Sheet"), F.col("Canvas"), none, none, F.col("canvas_volume")))))
-    measure_rows = (measure_files.join(pages, page_key)
-                    .join(canvases, canvas_key, "left")
-                    .select(F.inline(F.transform(F.col("measures"), lambda m, i: row(
-                        "measure", F.col("Sheet"), F.col("Canvas"), F.col("Sectional"), i,
-                        F.col("canvas_volume"), m)))))
-    return page_rows.unionByName(canvas_rows).unionByName(measure_rows)
+    page_row = F.when(F.col("page_rank") == 1, F.array(row("page", none, none, none, none, none)))
+    canvas_row = F.when(F.col("Canvas").isNotNull(), F.array(
+        row("canvas", F.col("Sheet"), F.col("Canvas"), none, none, F.col("canvas_volume"))))
+    head_rows = info.select(F.inline(F.concat(F.coalesce(page_row, F.array()),
+                                              F.coalesce(canvas_row, F.array()))))
+    # No filter here: other files have null measures and yield no rows, and an
+    # unfiltered branch shares the files' shuffle with the aggregate branch.
+    measure_files = slim.select(*canvas_key, "Sectional", "measures")
+    measure_rows = measure_files.join(info.drop("page_rank"), canvas_key).select(
+        F.inline(F.transform(F.col("measures"), lambda m, i: row(
+            "measure", F.col("Sheet"), F.col("Canvas"), F.col("Sectional"), i,
+            F.col("canvas_volume"), m))))
+    return head_rows.unionByName(measure_rows)
 
 
 def summarize_drawings(flat: DataFrame) -> DataFrame:

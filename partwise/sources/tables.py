@@ -38,5 +38,21 @@ class TableSet:
         return name in self._frames
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-repartition a scan that has fewer partitions than the session has cores.
+
+    An unsplittable input (one file of one row group) is scanned by a single
+    task, so a CPU-heavy step right after the scan (JSON parsing) would use
+    one core.  Such an input is spread by a hash of ``key`` before that step;
+    an input with enough splits, as any large one has, is returned unchanged
+    and costs no shuffle.  Hashing a unique key keeps the spread even and
+    repeatable on retry.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def tables(spark: SparkSession, root: str) -> TableSet:
     return TableSet(spark, root)
