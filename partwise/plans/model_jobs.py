@@ -24,6 +24,7 @@ _SPLITS: dict[tuple[str, str], DataFrame] = {}
 
 
 def label_features(spark: SparkSession, root: str) -> DataFrame:
+    """Price training rows as key, price label and the model's categorical features."""
     return feat.select_label_features(Marketplace(spark, root).price_training)
 
 
@@ -53,11 +54,13 @@ def _splits(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def category_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """The model's input vocabulary: distinct training values per feature as indexed input names."""
     train, _ = _splits(spark, root)
     return feat.vocabulary_frame(spark, feat.category_vocabulary(train))
 
 
 def encode_features(spark: SparkSession, root: str) -> DataFrame:
+    """Every training row encoded against the training vocabulary as sorted active input indexes."""
     train, _ = _splits(spark, root)
     vocab = feat.category_vocabulary(train)
     return feat.encode_features(label_features(spark, root), vocab)
@@ -94,16 +97,24 @@ def _requests(spark: SparkSession, root: str, kind: str) -> DataFrame:
 
 
 def score_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Feature requests scored with the stored model: predicted price, active input names and the
+    model's features.
+    """
     model, _ = stored_model(spark, root)
     return score_feature_requests(model, _requests(spark, root, "features"))
 
 
 def score_from_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Measure-list requests: tolerances counted per band, the counts bucketed and a price
+    predicted.
+    """
     model, _ = stored_model(spark, root)
     return score_measure_requests(model, _requests(spark, root, "measures"))
 
 
 def score_from_title_block(spark: SparkSession, root: str) -> DataFrame:
+    """Title-block requests: match count and level-1 material set derived, then a price predicted.
+    """
     model, _ = stored_model(spark, root)
     return score_title_block_requests(model, _requests(spark, root, "title_block"))
 
@@ -117,6 +128,7 @@ def evaluate_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evaluation_histograms(spark: SparkSession, root: str) -> DataFrame:
+    """Hold-out predictions and error ratios counted in 100 equal-width bins each."""
     return histograms(evaluate_model(spark, root))
 
 

@@ -57,10 +57,14 @@ def drawing_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drawing_file_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Drawing JSON files that do not parse or have the wrong top-level shape, with the reason."""
     return drawings.quarantine_files(_m(spark, root).t["drawing_files"])
 
 
 def hidden_drawing_report(spark: SparkSession, root: str) -> DataFrame:
+    """Drawings below a directory starting with '_', which file listing skips, with their file
+    counts.
+    """
     return drawings.hidden_drawings(_m(spark, root).t["drawing_files"]).select(
         "result_dir_full_path", "name", "file_count")
 
@@ -68,18 +72,30 @@ def hidden_drawing_report(spark: SparkSession, root: str) -> DataFrame:
 # -- parts ----------------------------------------------------------------------------
 
 def part_table(spark: SparkSession, root: str) -> DataFrame:
+    """Typed part posts: price and quantity sentinels (-1), 'None' for a missing coc, price and
+    quantity buckets.
+    """
     return select_columns(_m(spark, root).parts, PART_COLUMNS)
 
 
 def part_match_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per part: drawings its name prefixes (count, found flag, sorted names), first match's
+    materials and a material consistency flag.
+    """
     return select_columns(_m(spark, root).enriched_parts, ["post_id"] + parts.MATCH_COLUMNS)
 
 
 def part_mean_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per part: unweighted means of the matched drawings' size counts, tolerances, band counts and
+    pages, with exponential bucket labels.
+    """
     return select_columns(_m(spark, root).enriched_parts, ["post_id"] + parts.MEAN_COLUMNS)
 
 
 def part_volume_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per part: the largest enclosing-cuboid volume over matched drawings, its bucket, logarithm
+    and cube root, and the volume sets.
+    """
     return select_columns(_m(spark, root).enriched_parts, ["post_id"] + parts.VOLUME_COLUMNS)
 
 
@@ -89,16 +105,23 @@ def price_training_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def part_prefix_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Every (part post, drawing name) pair where the drawing name starts with the part name
+    (literal, case-sensitive).
+    """
     m = _m(spark, root)
     return parts.prefix_pairs(m.parts, m.drawing_summary, m.part_names)
 
 
 def drawing_coverage_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per part creation month: parts, parts with a matched drawing and the coverage percentage."""
     m = _m(spark, root)
     return reports.drawing_coverage_by_month(m.enriched_parts.select("post_id", "found_werk"), m.posts)
 
 
 def price_by_material(spark: SparkSession, root: str) -> DataFrame:
+    """Per first-match level-1 material set of the training table: part count and mean, minimum and
+    maximum unit price.
+    """
     return reports.price_by_material(_m(spark, root).price_training)
 
 
@@ -121,18 +144,26 @@ def entity_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quote_table(spark: SparkSession, root: str) -> DataFrame:
+    """Typed quotes with decoded bid lists, competing and winning manufacturers and candidate
+    counts; test agencies removed.
+    """
     return select_columns(_m(spark, root).quotes, QUOTE_COLUMNS)
 
 
 def bid_table(spark: SparkSession, root: str) -> DataFrame:
+    """Typed bids with manufacturer, chosen flag, status and calendar parts of the bid date."""
     return select_columns(_m(spark, root).bids, BID_COLUMNS)
 
 
 def project_table(spark: SparkSession, root: str) -> DataFrame:
+    """Typed projects: creation and approval dates, elapsed days, requirements, part count, total
+    part quantity and quote flag.
+    """
     return select_columns(_m(spark, root).projects, PROJECT_COLUMNS)
 
 
 def project_bins(spark: SparkSession, root: str) -> DataFrame:
+    """Per project, interval labels for its part count and total part quantity."""
     return _m(spark, root).projects.select(
         "post_id",
         interval_label("num_distinct_parts", PART_COUNT_EDGES).alias("num_distinct_parts_binned"),
@@ -141,31 +172,50 @@ def project_bins(spark: SparkSession, root: str) -> DataFrame:
 
 
 def manufacturer_table(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned manufacturer profiles with capability defaults, post name and date, participation
+    count and vendor status; test accounts removed.
+    """
     return select_columns(_m(spark, root).manufacturers, MANUFACTURER_COLUMNS)
 
 
 def agency_table(spark: SparkSession, root: str) -> DataFrame:
+    """Agency posts with their name and decoded engineer lists."""
     return _m(spark, root).agencies.select("post_id", "agency_name", "engineers")
 
 
 def user_entity_roles(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: the manufacturer and agency they belong to and whether they are a vendor, from
+    user attributes.
+    """
     return _m(spark, root).user_roles
 
 
 def decoded_id_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Every id-list attribute (bids, chosen bids, engineers, certifications) decoded into an
+    integer list.
+    """
     return attributes.decoded_id_lists(_m(spark, root).postmeta)
 
 
 def repeated_attribute_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Post attribute keys that occur in more than one attribute row, with the count and the
+    winning (latest) row.
+    """
     return attributes.repeated_attribute_keys(_m(spark, root).postmeta)
 
 
 def attribute_key_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Per post type, the visible attribute keys and how many posts carry each; it fixes the wide
+    tables' columns.
+    """
     m = _m(spark, root)
     return attributes.attribute_key_inventory(m.posts, m.postmeta)
 
 
 def manufacturer_country_iso(spark: SparkSession, root: str) -> DataFrame:
+    """Each manufacturer's raw country text and its standardized two-letter code (null when
+    unknown).
+    """
     return _m(spark, root).t["wp_manufacturers"].select(
         "post_id", "country", country_iso("country").alias("country_iso"))
 
@@ -173,10 +223,15 @@ def manufacturer_country_iso(spark: SparkSession, root: str) -> DataFrame:
 # -- pairs --------------------------------------------------------------------------
 
 def project_manufacturer_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Dense quote-by-manufacturer table, labelled 1 where the manufacturer competed on the quote.
+    """
     return _m(spark, root).pairs()
 
 
 def active_manufacturer_pairs(spark: SparkSession, root: str, thresholds=(1, 4)) -> DataFrame:
+    """Quote-manufacturer pairs of manufacturers whose bid count reaches each threshold, with that
+    count.
+    """
     m = _m(spark, root)
     cols = ["threshold", "post_id_quote", "post_id_project", "post_id_manuf", "is_manuf_bid",
             "manuf_num_bids"]
@@ -188,12 +243,18 @@ def active_manufacturer_pairs(spark: SparkSession, root: str, thresholds=(1, 4))
 
 
 def capability_labeled_pairs(spark: SparkSession, root: str, threshold: int = 4) -> DataFrame:
+    """Active pairs at one threshold, the bid label forced to 0 where the manufacturer lacks a
+    required capability.
+    """
     return pairs.capability_labeled_pairs(_m(spark, root).active_pairs(threshold)).select(
         "post_id_quote", "post_id_project", "post_id_manuf", "req_milling", "req_turning",
         "cnc_milling", "cnc_turning", "is_manuf_bid", "manuf_num_bids")
 
 
 def agency_manufacturer_bids(spark: SparkSession, root: str) -> DataFrame:
+    """Per agency and manufacturer, quotes of the agency's projects the manufacturer competed on;
+    zero pairs included.
+    """
     m = _m(spark, root)
     return pairs.agency_manufacturer_bids(m.quotes, m.projects, m.manufacturers)
 
@@ -201,59 +262,84 @@ def agency_manufacturer_bids(spark: SparkSession, root: str) -> DataFrame:
 # -- reports --------------------------------------------------------------------------
 
 def monthly_bid_success(spark: SparkSession, root: str) -> DataFrame:
+    """Per bid month and manufacturer: lost, won and total bids and the success percentage."""
     return reports.monthly_bid_success(_m(spark, root).bids)
 
 
 def monthly_project_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per project creation month: projects, projects with a quote, approved projects and the
+    conversion percentages.
+    """
     return reports.monthly_project_funnel(_m(spark, root).projects)
 
 
 def monthly_new_manufacturers(spark: SparkSession, root: str) -> DataFrame:
+    """Number of manufacturers per creation month; undated ones under '0-0'."""
     return reports.monthly_new_manufacturers(_m(spark, root).manufacturers)
 
 
 def success_by_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Per number of competing candidates: quotes with and without a chosen bid and the success
+    percentage.
+    """
     return reports.success_by_candidates(_m(spark, root).quotes)
 
 
 def agency_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Per agency: projects, projects with a quote, approved projects and conversion percentages."""
     return reports.agency_conversion(_m(spark, root).projects)
 
 
 def manufacturer_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Per manufacturer: quotes competed on, quotes won, win percentage, country code and vendor
+    status.
+    """
     m = _m(spark, root)
     return reports.manufacturer_scorecard(m.manufacturers, m.quotes)
 
 
 def quote_response_times(spark: SparkSession, root: str) -> DataFrame:
+    """Per quote: number of bid posts and hours from the quote's creation to its first bid."""
     m = _m(spark, root)
     return reports.quote_response_times(m.quotes, m.posts)
 
 
 def referenced_bid_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct bid ids named by any quote's bid or chosen-bid list."""
     return reports.referenced_bid_ids(_m(spark, root).quotes)
 
 
 def duplicate_quote_check(spark: SparkSession, root: str) -> DataFrame:
+    """Projects named by more than one quote, with the number of quotes."""
     return reports.duplicate_quote_check(_m(spark, root).quotes)
 
 
 # -- purchase orders --------------------------------------------------------------
 
 def po_prices_by_memo(spark: SparkSession, root: str) -> DataFrame:
+    """Per purchase-order memo: rate minimum, maximum, count and mean, quantity range and
+    currencies in line order.
+    """
     return _m(spark, root).po_by_memo.select("memo", *purchasing.STAT_COLUMNS, "Currencies")
 
 
 def po_prices_by_item(spark: SparkSession, root: str) -> DataFrame:
+    """Per purchase-order item number: euro rate minimum, maximum, count and mean and quantity
+    range.
+    """
     return _m(spark, root).po_by_item.select("item_number", *purchasing.STAT_COLUMNS)
 
 
 def po_group_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Each purchase-order line with its memo group's rate statistics and currency list."""
     m = _m(spark, root)
     return purchasing.po_group_stats(m.t["po_lines"], m.po_by_memo)
 
 
 def part_po_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Parts with purchase-order price summaries attached by memo (= part name) and by item number
+    (= part id).
+    """
     return _m(spark, root).part_po_prices.select(
         "post_id", "name", "unit_price", "memo_average_Rate", "memo_min_Rate", "memo_max_Rate",
         "memo_num_duplicates", "item_average_Rate", "item_min_Rate", "item_max_Rate",
@@ -261,6 +347,7 @@ def part_po_prices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def po_price_training_table(spark: SparkSession, root: str) -> DataFrame:
+    """Matched parts with positive volume and a known mean purchase-order rate for their name."""
     m = _m(spark, root)
     return purchasing.po_price_training_table(m.enriched_parts, m.po_by_memo).select(
         "post_id", "name", "unit_price", "max_enclosing_cuboid_volume", "average_Rate", "min_Rate",
@@ -268,5 +355,6 @@ def po_price_training_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_vs_po_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per part with a positive quoted price and a positive memo mean rate, the ratio of the two."""
     return purchasing.price_vs_po_rate(_m(spark, root).part_po_prices)
 

@@ -60,6 +60,9 @@ def summarize_drawings(spark: SparkSession, root: str, output: str | None = None
 
 
 def drawing_file_quarantine(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Drawing files set aside because their content is not valid JSON of their kind, written next
+    to the flat table.
+    """
     out = _out(spark, output, "drawings")
     drawings.quarantine_files(TableSet(spark, root)["drawing_files"]) \
         .write.mode("overwrite").parquet(f"{out}/werk_quarantine.parquet")
@@ -145,7 +148,9 @@ def _source_database(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def scan_source_table(spark: SparkSession, root: str, table: str = "wp_posts",
                       url: str | None = None, properties: dict | None = None) -> DataFrame:
-    """A whole source table: over JDBC when a URL is given, else from the folder standing in for it."""
+    """A whole source table: over JDBC when a URL is given, else from the folder standing in for
+    it.
+    """
     if url:
         return database.scan_jdbc_table(spark, url, table, properties)
     return _source_database(spark, root)[table]
@@ -171,6 +176,9 @@ def duplicate_quote_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_contract_audit(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Audit each source table: declared columns present, row count, null and repeated keys, non-
+    numeric ids.
+    """
     source = TableSet(spark, root)
     return quality.audit_tables(spark, {t: source[t] for t in quality.DECLARED_COLUMNS}, strict=strict)
 
