@@ -62,21 +62,26 @@ def _cut(df: DataFrame, k: int, max_collect: int = 50_000, rows: int | None = No
         return picked[k - 1] if k <= len(picked) else None
 
 
-def train_test_split(df: DataFrame, seed: int = SPLIT_SEED, test_fraction: float = TEST_FRACTION) -> DataFrame:
-    """Each row's split: exactly ceil(test_fraction * n) rows are 'test'.
-
-    Membership depends only on ``post_id`` and the seed: rows are ordered by
-    an md5 hash of ``seed:post_id`` and the first ceil(0.2 n) are 'test'.
+def train_test_split(df: DataFrame, seed: int = SPLIT_SEED, test_fraction: float = TEST_FRACTION,
+                     key: str = "post_id") -> DataFrame:
+    """The input rows with a ``split`` column: exactly ceil(test_fraction * n) rows are 'test'.
+
+    Membership depends only on the key and the seed: rows are ordered by an
+    md5 hash of ``seed:key`` (ties by key) and the first ceil(0.2 n) are
+    'test'.  The hashed input is checkpointed once, so counting, finding the
+    cut and labelling all read the same rows without recomputing the input.
     """
-    hashed = df.select("post_id", split_hash("post_id", seed).alias("h")).checkpoint(eager=True)
+    hashed = df.withColumn("__h", split_hash(key, seed)).checkpoint(eager=True)
     n = hashed.count()
     k = math.ceil(round(test_fraction * n, 9))
-    cut = _cut(hashed, k, rows=n)
+    cut = _cut(hashed.select(F.col("__h").alias("h"), F.col(key).alias("post_id")), k, rows=n)
     if cut is None:
-        return hashed.select("post_id", F.lit("train").alias("split"))
-    ch, ck = cut
-    is_test = (F.col("h") < ch) | ((F.col("h") == ch) & (F.col("post_id") <= ck))
-    return hashed.select("post_id", F.when(is_test, "test").otherwise("train").alias("split"))
+        split = F.lit("train")
+    else:
+        ch, ck = cut
+        is_test = (F.col("__h") < ch) | ((F.col("__h") == ch) & (F.col(key) <= ck))
+        split = F.when(is_test, "test").otherwise("train")
+    return hashed.select(*df.columns, split.alias("split"))
 
 
 def category_vocabulary(train_rows: DataFrame, features: Sequence[str] = DEFAULT_FEATURES,

@@ -42,9 +42,7 @@ def labelled_splits(spark: SparkSession, root: str) -> DataFrame:
     """Label-feature rows with their split, checkpointed once per session and tables."""
     key = (spark.sparkContext.applicationId, root)
     if key not in _SPLITS:
-        rows = label_features(spark, root).checkpoint(eager=True)
-        split = feat.train_test_split(rows.select("post_id"))
-        _SPLITS[key] = rows.join(split, "post_id").checkpoint(eager=True)
+        _SPLITS[key] = feat.train_test_split(label_features(spark, root))
     return _SPLITS[key]
 
 
@@ -139,9 +137,7 @@ def price_model_job(spark: SparkSession, root: str, output: str | None = None) -
     below ``output`` (a new folder under the shared folder by default).
     """
     output = output or run_dir(spark, "price-model")
-    rows = label_features(spark, root)
-    split = feat.train_test_split(rows.select("post_id"))
-    joined = rows.join(split, "post_id")
+    joined = feat.train_test_split(label_features(spark, root))
     joined.where(F.col("split") == "train").drop("split").write.mode("overwrite").parquet(
         f"{output}/part_price_training_table_80")
     joined.where(F.col("split") == "test").drop("split").write.mode("overwrite").parquet(
