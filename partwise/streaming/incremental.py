@@ -74,7 +74,7 @@ def attribute_upsert_stream(spark: SparkSession, source_dir: str, table_dir: str
     Each micro-batch reduces its rows to the latest per key and writes them
     as that batch's slice of the stored table; readers take the highest
     ``meta_id`` per key across slices (see ``current_attributes``), and
-    ``compact_attributes`` folds the slices into one.
+    ``compact_attributes`` writes that current state as one table.
     """
     meta = _read(spark, source_dir, POSTMETA_SCHEMA, max_files).where(
         F.col("meta_key").isNotNull() & (F.col("meta_key") != ""))
@@ -96,6 +96,16 @@ def current_attributes(spark: SparkSession, table_dir: str) -> DataFrame:
     ).select("post_id", "meta_key", "meta_id", "meta_value")
 
 
+def compact_attributes(spark: SparkSession, table_dir: str, output: str) -> str:
+    """Write the current value per (post, key) as one table at ``output``.
+
+    Readers of the compacted table skip the per-slice aggregation; the
+    slices stay where the stream wrote them.
+    """
+    current_attributes(spark, table_dir).write.mode("errorifexists").parquet(output)
+    return output
+
+
 # -- drawing files ---------------------------------------------------------------------
 
 def _bucket(c: str, buckets: int):

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from partwise.operators import prefix_join
 
@@ -39,3 +41,17 @@ def test_distinct_lengths_bound(spark, bound):
     df = spark.createDataFrame([(n,) for n in ["a", "bb", "ccc", None]], "n string")
     got = prefix_join.distinct_lengths(df, "n", bound)
     assert got == (None if bound < 3 else [1, 2, 3])
+
+
+# Short names from a tiny alphabet make many overlapping prefixes and repeats.
+_names = st.lists(st.one_of(st.none(), st.text(alphabet="ab-+ ", max_size=4)), max_size=12)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(names=_names, drawings=_names)
+def test_random_names_match_brute_force(spark, names, drawings):
+    left = spark.createDataFrame([(n,) for n in names], "name string").distinct()
+    right = spark.createDataFrame([(d, i) for i, d in enumerate(drawings)], "dname string, i int")
+    out = prefix_join.prefix_matches(left, "name", right, "dname")
+    got = Counter((r["name"], r["dname"]) for r in out.collect())
+    assert got == _brute(names, drawings)

@@ -43,6 +43,8 @@ def test_attribute_upsert_takes_highest_meta_id(spark, tmp_path):
     inc.attribute_upsert_stream(spark, f"{src}/*", table, ck)
     got = _rows(inc.current_attributes(spark, table), ["post_id", "meta_key", "meta_id", "meta_value"])
     assert got == Counter([(1, "name", 7, "new"), (1, "unit_price", 6, "3"), (2, "name", 9, "n2")])
+    compacted = inc.compact_attributes(spark, table, f"{tmp_path}/compacted")
+    assert _rows(spark.read.parquet(compacted), ["post_id", "meta_key", "meta_id", "meta_value"]) == got
 
 
 def test_drawing_stream_equals_batch_flattening(spark, smallest, tmp_path):
