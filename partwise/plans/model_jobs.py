@@ -125,6 +125,11 @@ def evaluate_model(spark: SparkSession, root: str) -> DataFrame:
                     test.select("post_id", F.col("part_price_label").alias("unit_price")))
 
 
+def model_error_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Hold-out mean squared error, row count and count of non-positive predictions."""
+    return evaluation_summary(evaluate_model(spark, root))
+
+
 def evaluation_histograms(spark: SparkSession, root: str) -> DataFrame:
     """Hold-out predictions and error ratios counted in 100 equal-width bins each."""
     return histograms(evaluate_model(spark, root))

@@ -91,3 +91,13 @@ def test_error_ratio_and_histograms(spark):
     h = {(r["series"], r["bin"]): r["count"] for r in histograms(ev, bins=10).collect()}
     assert len(h) == 20 and sum(v for (s, _), v in h.items() if s == "ratio") == len(values)
     assert h[("prediction", 1)] == 2 and h[("prediction", 6)] == 1 and h[("prediction", 10)] == 3
+
+
+def test_evaluation_summary_matches_numpy(spark):
+    from partwise.ml.price_model import evaluation_summary
+    actual = [10.0, 20.0, 5.0, 7.5]
+    predicted = [12.0, -1.0, 0.0, 7.5]
+    df = spark.createDataFrame(list(zip(actual, predicted)), "actual double, prediction double")
+    row = evaluation_summary(df).first()
+    assert math.isclose(row["mean_squared_error"], float(np.mean((np.array(actual) - np.array(predicted)) ** 2)))
+    assert row["rows"] == 4 and row["non_positive_predictions"] == 2
