@@ -100,23 +100,26 @@ def audit_tables(spark: SparkSession, tables: Mapping[str, DataFrame],
 
 
 def search_id(tables: Mapping[str, DataFrame], value: int, ignore: Sequence[str] = ()) -> DataFrame:
-    """Rows mentioning an id: key columns equal to it (text compared as integers) or id lists containing it."""
+    """Rows mentioning an id: key columns equal to it (text compared as integers) or id lists containing it.
+
+    Each table is read once: every row gets the names of the columns that
+    mention the id, and only rows with at least one are kept.
+    """
     scalar = ("post_id", "agency", "project", "ID")
     lists = ("competing_manufacturers", "bids", "chosen_bids")
     frames = []
     for name, df in tables.items():
         if name in ignore:
             continue
-        for c in scalar:
-            if c in df.columns:
-                frames.append(df.where(F.col(c).cast("string").try_cast("bigint") == value)
-                              .select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"),
-                                      F.col("post_id").cast("bigint").alias("post_id")))
-        for c in lists:
-            if c in df.columns:
-                frames.append(df.where(F.array_contains(F.array_compact(c), F.lit(value)))
-                              .select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"),
-                                      F.col("post_id").cast("bigint").alias("post_id")))
+        checks = [F.when(F.col(c).cast("string").try_cast("bigint") == value, F.lit(c))
+                  for c in scalar if c in df.columns]
+        checks += [F.when(F.array_contains(F.array_compact(c), F.lit(value)), F.lit(c))
+                   for c in lists if c in df.columns]
+        if not checks:
+            continue
+        hits = df.select(F.col("post_id").cast("bigint").alias("post_id"),
+                         F.explode(F.array_compact(F.array(*checks))).alias("column_name"))
+        frames.append(hits.select(F.lit(name).alias("table_name"), "column_name", "post_id"))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

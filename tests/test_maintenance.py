@@ -55,3 +55,20 @@ def test_catalog_round_trip(spark, tmp_path):
     assert sorted(found) == ["a", "nested/b"]
     listing = {r.table_name: r.row_count for r in catalog.catalog_listing(spark, found, origin).collect()}
     assert listing == {"a": 1, "nested/b": 2}
+
+
+def test_search_id_and_text(spark):
+    quotes = spark.createDataFrame(
+        [(5, "7", 9, [7, None], []), (6, None, 7, None, [7]), (7, "x", 1, [1], [2]), (8, "8", 8, [], [])],
+        "post_id bigint, agency string, project bigint, bids array<bigint>, chosen_bids array<bigint>")
+    parts = spark.createDataFrame([(7, "P7"), (9, None)], "post_id bigint, name string")
+    found = quality.search_id({"quotes": quotes, "parts": parts}, 7)
+    got = sorted(tuple(r) for r in found.collect())
+    want = sorted([("quotes", "agency", 5), ("quotes", "bids", 5), ("quotes", "project", 6),
+                   ("quotes", "chosen_bids", 6), ("quotes", "post_id", 7), ("parts", "post_id", 7)])
+    assert got == want
+    text = {(r.table_name, r.column_name, r.value): r.row_count
+            for r in quality.search_text({"parts": parts, "quotes": quotes}, "7").collect()}
+    assert text == {("parts", "post_id", "7"): 1, ("parts", "name", "P7"): 1, ("quotes", "post_id", "7"): 1,
+                    ("quotes", "agency", "7"): 1, ("quotes", "project", "7"): 1,
+                    ("quotes", "bids", "[7, null]"): 1, ("quotes", "chosen_bids", "[7]"): 1}
