@@ -101,3 +101,53 @@ def test_evaluation_summary_matches_numpy(spark):
     row = evaluation_summary(df).first()
     assert math.isclose(row["mean_squared_error"], float(np.mean((np.array(actual) - np.array(predicted)) ** 2)))
     assert row["rows"] == 4 and row["non_positive_predictions"] == 2
+
+
+def _toy_model():
+    """A made-up model over the default tolerance-bucket features with fixed random weights."""
+    from partwise.ml.network import init_weights
+    feats = list(features.DEFAULT_FEATURES)
+    values = ["[0-1)", "[1-2)", "[2-4)"]
+    vocab = [(f, v, f"{f}_{v}", i) for i, (f, v) in enumerate((f, v) for f in feats for v in values)]
+    params = init_weights(len(vocab), [4], seed=3)
+    return PriceModel("toy", feats, vocab, params, NetworkSettings(layer_widths=[4]), 100.0, 10.0)
+
+
+def _numpy_score(model, active):
+    from partwise.ml.network import dense_inputs, forward
+    pred, _ = forward(model.params, dense_inputs([active], model.n_inputs))
+    return float(pred[0] * model.label_std + model.label_mean)
+
+
+def test_score_measure_requests_brute_force(spark):
+    from partwise.ml.price_model import score_measure_requests
+    model = _toy_model()
+    # Made-up requests: tolerances in every band, a missing side, an empty list and broken JSON.
+    bodies = {
+        1: '{"part_name": "P1", "measures": [{"measure_name": "a", "upper_tolerance": "0.2", "lower_tolerance": "0"},'
+           ' {"measure_name": "b", "upper_tolerance": 0.05, "lower_tolerance": 0.0},'
+           ' {"measure_name": "c", "upper_tolerance": 0.005, "lower_tolerance": 0},'
+           ' {"measure_name": "d", "upper_tolerance": null, "lower_tolerance": 0}]}',
+        2: '{"part_name": "P2", "measures": []}',
+        3: '{"part_name": ',
+    }
+    reqs = spark.createDataFrame(list(bodies.items()), "request_id bigint, body string")
+    got = {r.request_id: r for r in score_measure_requests(model, reqs).collect()}
+    assert (got[1].count_01, got[1].count_001, got[1].count_0001) == (1, 1, 1)
+    assert (got[2].count_01, got[2].count_001, got[2].count_0001) == (0, 0, 0)
+    assert got[3].prediction is None and got[3].count_01 is None
+    assert math.isclose(got[1].prediction, _numpy_score(model, [1, 4, 7]), rel_tol=1e-9)
+    assert math.isclose(got[2].prediction, _numpy_score(model, [0, 3, 6]), rel_tol=1e-9)
+
+
+def test_score_feature_requests_names_active_inputs(spark):
+    from partwise.ml.price_model import score_feature_requests
+    model = _toy_model()
+    f1, f2, f3 = features.DEFAULT_FEATURES
+    bodies = {1: f'{{"{f1}": "[2-4)", "{f3}": "[0-1)", "unknown": "x"}}', 2: f'{{"{f2}": "nope"}}', 3: "[1, 2]"}
+    reqs = spark.createDataFrame(list(bodies.items()), "request_id bigint, body string")
+    got = {r.request_id: r for r in score_feature_requests(model, reqs).collect()}
+    assert got[1].active_inputs == [f"{f1}_[2-4)", f"{f3}_[0-1)"]
+    assert math.isclose(got[1].prediction, _numpy_score(model, [2, 6]), rel_tol=1e-9)
+    assert got[2].active_inputs == [] and math.isclose(got[2].prediction, _numpy_score(model, []), rel_tol=1e-9)
+    assert got[3].prediction is None and got[3].features == list(features.DEFAULT_FEATURES)
