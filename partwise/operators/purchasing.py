@@ -4,6 +4,8 @@ One memo (a standard bushing) carries about a tenth of all lines, so every
 per-memo aggregate here is partial-aggregation friendly.  The ordered
 currency list is built in two levels: first per (memo, line-id chunk),
 sorting at most one chunk per task, then per memo over the chunk strings.
+A memo with no currency at all gets a null list, like every aggregate over
+no values.
 """
 
 from __future__ import annotations
@@ -24,14 +26,15 @@ def _rate_stats(df: DataFrame, key: str, rate: str, currencies: bool, order: str
         F.sum(rate).alias("s"), F.min("quantity").alias("qmn"), F.max("quantity").alias("qmx"),
         *([F.array_join(F.transform(F.array_sort(F.collect_list(
             F.when(F.col("currency").isNotNull(), F.struct(F.col(order), F.col("currency"))))),
-            lambda x: x["currency"]), ", ").alias("cur")] if currencies else []))
+            lambda x: x["currency"]), ", ").alias("cur"),
+           F.count("currency").alias("nc")] if currencies else []))
     out = level1.groupBy(key).agg(
         F.min("mn").alias("min_Rate"), F.max("mx").alias("max_Rate"),
         F.sum("n").cast("bigint").alias("num_duplicates"),
         F.try_divide(F.sum("s"), F.sum("n")).alias("average_Rate"),
         F.min("qmn").alias("min_Quantity"), F.max("qmx").alias("max_Quantity"),
-        *([F.array_join(F.transform(F.array_sort(F.collect_list(
-            F.when(F.col("cur") != "", F.struct("chunk", "cur")))), lambda x: x["cur"]), ", ")
+        *([F.when(F.sum("nc") > 0, F.array_join(F.transform(F.array_sort(F.collect_list(
+            F.when(F.col("nc") > 0, F.struct("chunk", "cur")))), lambda x: x["cur"]), ", "))
            .alias("Currencies")] if currencies else []))
     return out
 
