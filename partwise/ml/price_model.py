@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from partwise.functions.columns import exponential_label, tolerance_bands
 from partwise.ml.features import (
-    DEFAULT_FEATURES, active_indexes, category_vocabulary, encode_features, vocabulary_frame,
+    DEFAULT_FEATURES, active_indexes, category_vocabulary, vocabulary_frame,
 )
 from partwise.ml.network import (
     NetworkSettings, fit, params_from_rows, params_to_rows, predict_column, training_cells,
@@ -109,7 +109,9 @@ def train_price_model(train_rows: DataFrame, name: str, features: Sequence[str]
         raise ValueError("no training rows")
     std = stats["std"] if stats["std"] and stats["std"] > 0 else 1.0
     vocab = category_vocabulary(train_rows, features)
-    encoded = encode_features(train_rows, vocab).join(train_rows.select("post_id", label), "post_id")
+    cols = set(train_rows.columns)
+    encoded = train_rows.select(label, active_indexes(vocab, lambda f: F.col(f) if f in cols else None)
+                                .alias("active"))
     parts = partitions or max(1, min(train_rows.sparkSession.sparkContext.defaultParallelism, 8))
     cells = training_cells(encoded, label, parts).persist()
     try:
