@@ -137,6 +137,13 @@ def evaluate(predictions: DataFrame, actual: DataFrame) -> DataFrame:
                          error_ratio(F.col("actual"), F.col("prediction")).alias("ratio"))
 
 
+def evaluate_rows(model: "PriceModel", rows: DataFrame, label: str = "part_price_label") -> DataFrame:
+    """Score labelled hold-out rows and compare in the same pass (no join back to the labels)."""
+    scored = model.transform(rows)
+    return scored.select("post_id", F.col(label).cast("double").alias("actual"), "prediction",
+                         error_ratio(F.col(label).cast("double"), F.col("prediction")).alias("ratio"))
+
+
 def evaluation_summary(evaluated: DataFrame) -> DataFrame:
     """Hold-out mean squared error, row count and count of non-positive predictions."""
     return evaluated.agg(

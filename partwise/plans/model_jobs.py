@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from partwise.ml import features as feat
 from partwise.ml.price_model import (
-    PriceModel, evaluate, evaluation_summary, histograms, score_feature_requests,
+    PriceModel, evaluate_rows, evaluation_summary, histograms, score_feature_requests,
     score_measure_requests, score_title_block_requests, train_price_model,
 )
 from partwise.plans.marketplace import Marketplace
@@ -121,8 +121,7 @@ def evaluate_model(spark: SparkSession, root: str) -> DataFrame:
     """Per hold-out part: actual, predicted price and capped error ratio."""
     model, _ = stored_model(spark, root)
     _, test = _splits(spark, root)
-    return evaluate(model.transform(test).select("post_id", "prediction"),
-                    test.select("post_id", F.col("part_price_label").alias("unit_price")))
+    return evaluate_rows(model, test)
 
 
 def model_error_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -152,8 +151,7 @@ def price_model_job(spark: SparkSession, root: str, output: str | None = None) -
     model = train_price_model(train, DEFAULT_MODEL_NAME)
     model.save(spark, f"{output}/models")
     model = PriceModel.load(spark, f"{output}/models", DEFAULT_MODEL_NAME)
-    m = Marketplace(spark, root)
-    evaluated = evaluate(model.transform(test).select("post_id", "prediction"), m.price_training)
+    evaluated = evaluate_rows(model, test)
     evaluated.write.mode("overwrite").parquet(f"{output}/evaluation")
     evaluated = spark.read.parquet(f"{output}/evaluation")
     histograms(evaluated).write.mode("overwrite").parquet(f"{output}/evaluation_histograms")
