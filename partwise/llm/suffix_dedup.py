@@ -28,10 +28,15 @@ from pyspark.sql.types import LongType, StringType, StructType
 
 GRAM = 16
 #: Bytes of text hashed at once, and runs packed into one set of blocks.
-PIECE_BYTES, BLOCK_RUNS = 1 << 20, 100_000
+PIECE_BYTES, BLOCK_RUNS = 1 << 20, 150_000
 NULL_ID = np.iinfo(np.int64).max
 
 
+def zstd() -> pa.Codec:
+    """The blocks are the largest thing shuffled, so they are worth a slower compression level."""
+    return pa.Codec("zstd", 6)
+
+
 def anchored_runs(data: np.ndarray, valid: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of windows with a common anchor: first window, last window, anchor.
 
@@ -104,7 +109,7 @@ def suffix_blocks(splitters: np.ndarray, length: int) -> Callable:
         for rows in np.split(order, cuts):
             places = np.stack([doc[rows], key[rows], anchor[rows]])
             reach = np.stack([back[rows], ahead[rows]]).astype(np.uint8)
-            packed = [pa.compress(x.tobytes(), codec="zstd", asbytes=True)
+            packed = [zstd().compress(x.tobytes(), asbytes=True)
                       for x in (places, reach, context[rows])]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([int(bucket[rows[0]])], pa.int32()), pa.array([len(rows)], pa.int32()),
@@ -171,7 +176,7 @@ def repeated_spans(length: int) -> Callable:
         blocks = []
         for batch in batches:
             for runs, places, reach, context in zip(*(batch[c].to_pylist() for c in ("runs", "places", "reach", "context"))):
-                unpack = [np.frombuffer(pa.decompress(x, n, codec="zstd"), dtype=t).reshape(shape) for x, n, t, shape in (
+                unpack = [np.frombuffer(zstd().decompress(x, n), dtype=t).reshape(shape) for x, n, t, shape in (
                     (places, 24 * runs, np.int64, (3, runs)), (reach, 2 * runs, np.uint8, (2, runs)),
                     (context, width * runs, np.uint8, (runs, width)))]
                 blocks.append(unpack)
@@ -255,7 +260,8 @@ def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for text, starts, ends in zip(*(batch[c].to_pylist() for c in ("text", "starts", "ends"))):
             raw = (text or "").encode()
             kept, count, runs = removed(raw, list(zip(starts or [], ends or [])))
-            values = (len(raw), count, runs, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore"))
+            values = (len(raw), count, runs, hashlib.sha256(kept).hexdigest(),
+                      None if text is None else kept.decode(errors="ignore"))
             for column, value in zip(out, values):
                 column.append(value)
         yield pa.RecordBatch.from_arrays(
@@ -273,8 +279,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, bucket_bytes: i
     the first occurrence of everything stays.
 
     Returns ``document`` (a struct of the input's columns other than the text), ``n_bytes``,
-    ``n_removed``, ``n_spans``, ``kept_sha256`` and ``kept_text``, where a character cut in two is
-    left out.
+    ``n_removed``, ``n_spans``, ``kept_sha256`` and ``kept_text`` (null for null), where a character
+    cut in two is left out.
 
     ``bucket_bytes`` is the text whose suffixes one task sorts; the task needs about eight times
     as much memory.
