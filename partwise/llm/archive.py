@@ -36,11 +36,13 @@ def write_archive(pages: DataFrame, path: str, min_bytes: int = 0, id_column: st
     body = F.coalesce(pages[body_column], F.lit("")).cast("binary")
     rows = pages.select(pages[id_column].alias("page_id"), F.coalesce(pages[url_column], F.lit("")).alias("url"),
                         body.alias("payload"), F.sha2(body, 256).alias("digest"))
-    # The owner of a payload comes from small rows; only owners then carry payload bytes.
-    owners = rows.groupBy("digest").agg(F.min("page_id").alias("owner"))
-    owned = rows.select("page_id", "digest", "payload").alias("r").join(
-        owners.alias("o"), (F.col("r.digest") == F.col("o.digest")) & F.col("r.page_id").eqNullSafe(F.col("o.owner")))
-    owned.select("r.digest", "owner", "payload").dropDuplicates(["digest"]).write.parquet(f"{path}/payloads")
+    # The owner of a payload comes from small rows; payload bytes are then shuffled once, by page, so
+    # a payload that very many pages share does not meet in one task.
+    page = F.struct(F.col("page_id").isNull().alias("unknown"), "page_id")
+    owners = rows.groupBy("digest").agg(F.min(page).alias("page"))
+    owned = rows.select("digest", page.alias("page"), "payload").join(owners, ["digest", "page"])
+    owned.dropDuplicates(["digest", "page"]).select("digest", F.col("page.page_id").alias("owner"), "payload") \
+        .write.parquet(f"{path}/payloads")
 
     addressed = spark.read.parquet(f"{path}/payloads").select(
         "digest", "owner", F.octet_length("payload").alias("bytes"), base32_sha1(F.col("payload")).alias("sha1"))
