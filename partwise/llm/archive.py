@@ -10,15 +10,18 @@ BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 def base32_sha1(data: Column) -> Column:
     """Upper-case base32 of the SHA-1 of ``data``: 32 letters, no padding."""
-    digest = F.sha1(data)
 
-    def letter(i: Column) -> Column:
-        # Five hex digits hold four letters of five bits.
-        twenty = F.conv(F.substring(digest, (F.floor(i / 4) * 5 + 1).cast("int"), F.lit(5)), 16, 10).cast("int")
-        shift = F.element_at(F.array(F.lit(32768), F.lit(1024), F.lit(32), F.lit(1)), (i % 4 + 1).cast("int"))
-        return F.substring(F.lit(BASE32), (F.floor(twenty / shift) % 32 + 1).cast("int"), F.lit(1))
+    def letters(digest: Column) -> Column:
+        def letter(i: Column) -> Column:
+            # Five hex digits hold four letters of five bits.
+            twenty = F.conv(F.substring(digest, (F.floor(i / 4) * 5 + 1).cast("int"), F.lit(5)), 16, 10).cast("int")
+            shift = F.element_at(F.array(F.lit(32768), F.lit(1024), F.lit(32), F.lit(1)), (i % 4 + 1).cast("int"))
+            return F.substring(F.lit(BASE32), (F.floor(twenty / shift) % 32 + 1).cast("int"), F.lit(1))
 
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(31)), letter), "")
+        return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(31)), letter), "")
+
+    # As the element of an array, the digest is computed once and not for every letter.
+    return F.element_at(F.transform(F.array(F.sha1(data)), letters), 1)
 
 
 def write_archive(pages: DataFrame, path: str, min_bytes: int = 0, id_column: str = "page_id",
