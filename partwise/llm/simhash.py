@@ -10,10 +10,9 @@ down and drops a node, with everything below it, as soon as they exceed the limi
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -24,6 +23,8 @@ from partwise.llm.storage import stored
 
 #: Shingles hashed at once, and children of an index node.
 HASHED_AT_ONCE, FAN_OUT = 1 << 16, 8
+#: Largest group that is compared without an index.
+LEAF = 32
 #: Fingerprints searched together, which bounds the memory of a search.
 SEARCHED_AT_ONCE = 4096
 
@@ -82,28 +83,54 @@ def close_pairs(prints: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray,
         yield query[ahead], node[ahead]
 
 
-def linked_prints(group: pd.DataFrame, max_bits: int) -> pd.DataFrame:
-    """Links inside one group of fingerprints, thinned to one per fingerprint and search block."""
-    prints = group["print"].to_numpy().view(np.uint64)
-    prints = prints[np.argsort(gray_rank(prints))]
-    root = np.arange(len(prints))
+def linked_prints(max_bits: int) -> Callable:
+    """A task that links the fingerprints of each of its groups.
 
-    def top(x: np.ndarray) -> np.ndarray:
-        while (root[x] != x).any():
-            x = root[x]
-        return x
+    Links are thinned to one per fingerprint: to the smallest position it reaches in its group.
+    """
 
-    for a, b in close_pairs(prints, max_bits):
-        # Union by smaller index until both ends of every pair meet.
-        while len(a):
-            a, b = top(a), top(b)
-            apart = a != b
-            a, b = np.minimum(a, b)[apart], np.maximum(a, b)[apart]
-            np.minimum.at(root, b, a)
-    ends = top(np.arange(len(prints)))
-    linked = ends != np.arange(len(prints))
-    signed = prints.view(np.int64)
-    return pd.DataFrame({"a": signed[linked], "b": signed[ends[linked]]})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = list(batches)
+        if not sum(map(len, found)):
+            return
+        table = pa.Table.from_batches(found)
+        prints, block, bits = (table[c].to_numpy() for c in table.column_names)
+        prints = prints.view(np.uint64)
+        order = np.lexsort((gray_rank(prints), bits, block))
+        prints, block, bits = prints[order], block[order], bits[order]
+        starts = np.flatnonzero(np.r_[True, (np.diff(block) != 0) | (np.diff(bits) != 0)])
+        sizes = np.diff(np.r_[starts, len(prints)])
+        group = np.repeat(np.arange(len(starts)), sizes)
+        root = np.arange(len(prints))
+
+        def top(x: np.ndarray) -> np.ndarray:
+            while (root[x] != x).any():
+                x = root[x]
+            return x
+
+        def join(a: np.ndarray, b: np.ndarray) -> None:
+            # Union by smaller position until both ends of every pair meet.
+            while len(a):
+                a, b = top(a), top(b)
+                apart = a != b
+                a, b = np.minimum(a, b)[apart], np.maximum(a, b)[apart]
+                np.minimum.at(root, b, a)
+
+        # A group of few fingerprints is a single leaf: its members are compared side by side.
+        leaf = (sizes <= LEAF)[group]
+        for step in range(1, min(LEAF, sizes.max(initial=1))):
+            a = np.flatnonzero(leaf[:-step] & (group[:-step] == group[step:]))
+            a = a[np.bitwise_count(prints[a] ^ prints[a + step]) <= max_bits]
+            join(a, a + step)
+        for k in np.flatnonzero(sizes > LEAF):
+            for a, b in close_pairs(prints[starts[k]:starts[k] + sizes[k]], max_bits):
+                join(a + starts[k], b + starts[k])
+        ends = top(np.arange(len(prints)))
+        linked = ends != np.arange(len(prints))
+        signed = prints.view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(signed[linked]), pa.array(signed[ends[linked]])], ["a", "b"])
+
+    return run
 
 
 def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3, id_column: str = "doc_id",
@@ -136,7 +163,8 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3, id_colum
         F.lit((1 << (64 - i * width if i == max_bits else width)) - 1 if blocks > 1 else -1)).alias("bits"))
         for i in range(blocks)]
     filed = distinct.select("print", F.explode(F.array(*keys)).alias("key"))
-    links = filed.groupBy("key").applyInPandas(lambda group: linked_prints(group, max_bits), "a long, b long")
+    links = filed.select("print", "key.block", "key.bits").repartition("block", "bits").mapInArrow(
+        linked_prints(max_bits), "a long, b long")
     groups = stored(connected_components(links, "simhash-links"), "simhash-groups")
     named = distinct.join(groups, F.col("print") == F.col("node"), "left").select(
         "print", "first_id", F.coalesce("component", "print").alias("component"))
