@@ -49,7 +49,8 @@ def source_targets(totals: DataFrame, weights: Sequence[float], max_repeats: int
 
 
 def fair_queue(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int = 3, seed: int = 11,
-               id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
+               id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
+               carry: Sequence[str] | None = None) -> DataFrame:
     """Place every document in a weighted fair queue of its source and say how often the mix takes it.
 
     The documents of a source are shuffled by a hash and repeated up to ``max_repeats`` times.  A
@@ -57,7 +58,7 @@ def fair_queue(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeat
     source's weight.  The budget, all words of the corpus, is spent at one common virtual time;
     copies that lie for more than half before it are taken whole.
 
-    Returns ``document`` (a struct of the input's columns, so no name can clash), ``size``,
+    Returns ``document`` (a struct of the columns in ``carry``, by default all), ``size``,
     ``source_size``, ``weight``, ``target`` and ``finish_times``, one per copy taken.  Null and
     empty texts have size 0; a null source is a source of its own; repeated rows queue separately.
 
@@ -65,7 +66,7 @@ def fair_queue(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeat
     so a source with a third of all rows is spread over many tasks.
     """
     rows = docs.select(
-        F.struct(*[docs[c] for c in docs.columns]).alias("document"),
+        F.struct(*[docs[c] for c in carry or docs.columns]).alias("document"),
         docs[source_column].alias("source"),
         word_count(docs[text_column]).alias("size"),
         F.xxhash64(F.lit(seed), docs[id_column], docs[text_column]).alias("shuffled"),
