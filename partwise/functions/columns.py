@@ -111,7 +111,7 @@ def decode_id_list(text: str | Column) -> Column:
 
 def token_count(text: str | Column) -> Column:
     """Number of comma-separated tokens; '' gives 1 and null gives 0."""
-    return F.coalesce(F.size(F.split(col_(text), ",", -1)), F.lit(0)).cast("int")
+    return F.when(col_(text).isNull(), 0).otherwise(F.size(F.split(col_(text), ",", -1))).cast("int")
 
 
 def to_int_or(c: str | Column, default: int | None, dtype: str = "int") -> Column:

@@ -18,6 +18,8 @@ from partwise.ml.network import (
     NetworkSettings, fit, params_from_rows, params_to_rows, predict_column, training_cells,
 )
 
+#: Shares of the training rows that are trained side by side; raise it for large inputs.
+TRAINING_PARTITIONS = 8
 RATIO_CAP = 10.0
 
 SETTINGS_SCHEMA = ("model_name string, model_inputs array<string>, list_of_relu_layer_widths array<int>, "
@@ -100,8 +102,11 @@ class PriceModel:
 
 def train_price_model(train_rows: DataFrame, name: str, features: Sequence[str] = DEFAULT_FEATURES,
                       label: str = "part_price_label", settings: NetworkSettings | None = None,
-                      partitions: int | None = None) -> PriceModel:
-    """Fit the network on labelled feature rows; empty input is an error."""
+                      partitions: int = TRAINING_PARTITIONS) -> PriceModel:
+    """Fit the network on labelled feature rows; empty input is an error.
+
+    The weights depend on ``partitions``, which are trained side by side, and not on the cluster.
+    """
     settings = settings or NetworkSettings()
     stats = train_rows.agg(F.count("*").alias("n"), F.avg(label).alias("mean"),
                            F.stddev_pop(label).alias("std")).collect()[0]
@@ -112,8 +117,7 @@ def train_price_model(train_rows: DataFrame, name: str, features: Sequence[str]
     cols = set(train_rows.columns)
     encoded = train_rows.select(label, active_indexes(vocab, lambda f: F.col(f) if f in cols else None)
                                 .alias("active"))
-    parts = partitions or max(1, min(train_rows.sparkSession.sparkContext.defaultParallelism, 8))
-    cells = training_cells(encoded, label, parts).persist()
+    cells = training_cells(encoded, label, partitions).persist()
     try:
         params = fit(cells, len(vocab), settings, float(stats["mean"]), float(std))
     finally:

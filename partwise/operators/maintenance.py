@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_ONE_HOT_VALUES = 1000
-
 
 def new_key_rows(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Batch rows whose key is not yet in the target (all of them, repeats within the batch too).
@@ -51,17 +49,15 @@ def write_version(df: DataFrame, table_root: str, version: str) -> str:
 
 
 def one_hot_columns(df: DataFrame, column: str, prefix: str | None = None,
-                    max_values: int = MAX_ONE_HOT_VALUES) -> DataFrame:
+                    values: Sequence | None = None) -> DataFrame:
     """One boolean column per distinct non-null value (``<prefix>_<value>`` or the bare value).
 
-    The distinct values are found by one bounded aggregation; null rows are
-    false everywhere.  Values colliding with existing column names get a
+    ``values`` fixes the columns; by default they are the column's distinct
+    values, found by one aggregation.  Null rows are false everywhere.  Values colliding with existing column names get a
     ``_value`` suffix.
     """
-    values = [r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct()
-              .limit(max_values + 1).collect()]
-    if len(values) > max_values:
-        raise ValueError(f"{column} has more than {max_values} distinct values")
+    if values is None:
+        values = [r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect()]
     taken = {c.lower() for c in df.columns}
     cols = []
     for v in sorted(values, key=lambda s: str(s).encode("utf-8")):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from partwise.functions.columns import (
     QUANTITY_EDGES, cube_root, exponential_label, interval_label, log_log_volume, log_volume,
-    price_bucket, truncated_long,
+    null_nan, price_bucket, truncated_long,
 )
 from partwise.operators.attributes import pivot_posts
 from partwise.operators.prefix_join import prefix_matches
@@ -41,7 +41,7 @@ def part_table(posts: DataFrame, postmeta: DataFrame) -> DataFrame:
     or ''.  ``price_bucket`` counts price edges <= the price.
     """
     wide = pivot_posts(posts, postmeta, "part", PART_KEYS)
-    price = F.coalesce(F.trim("unit_price").try_cast("double"), F.lit(-1.0))
+    price = F.coalesce(null_nan(F.trim("unit_price").try_cast("double")), F.lit(-1.0))
     quantity = F.coalesce(truncated_long("quantity"), F.lit(-1).cast("bigint"))
     coc = F.when(F.col("coc").isNull() | (F.col("coc") == ""), F.lit("None")).otherwise(F.col("coc"))
     return wide.select(

@@ -128,8 +128,9 @@ def duplicate_quote_check(quotes: DataFrame) -> DataFrame:
 
 
 def warn_duplicate_quotes(duplicates: DataFrame, log) -> int:
-    """Log how many projects have several quotes (one aggregate; rows stay on the cluster)."""
-    stats = duplicates.agg(F.count("*").alias("projects"), F.max("num_quotes").alias("most")).first()
-    if stats["projects"]:
-        log.warning("%d projects have more than one quote (at most %d)", stats["projects"], stats["most"])
-    return stats["projects"]
+    """Log a warning per project with several quotes; rows are fetched one partition at a time."""
+    projects = 0
+    for row in duplicates.toLocalIterator():
+        log.warning("project %s has %d quotes", row["project"], row["num_quotes"])
+        projects += 1
+    return projects

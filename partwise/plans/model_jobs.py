@@ -7,6 +7,8 @@ evaluation jobs of one session reuse the stored model of the same tables.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,12 @@ from partwise.ml.price_model import (
 )
 from partwise.plans.marketplace import Marketplace
 from partwise.session import run_dir
+from partwise.sources.tables import files_state
 
 DEFAULT_MODEL_NAME = "part_price"
-_STORED: dict[tuple[str, str, str], str] = {}
-_SPLITS: dict[tuple[str, str], DataFrame] = {}
+log = logging.getLogger(__name__)
+_STORED: dict[tuple[str, str, int, str], str] = {}
+_SPLITS: dict[tuple[str, str, int], DataFrame] = {}
 
 
 def label_features(spark: SparkSession, root: str) -> DataFrame:
@@ -34,13 +38,26 @@ def select_label_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:
-    """'train' or 'test' per training row, exactly ceil(0.2 n) test rows, seed 42."""
-    return labelled_splits(spark, root).select("post_id", "split")
+    """'train' or 'test' per training row, exactly ceil(0.2 n) test rows, seed 42.
+
+    Both sets are also written as tables, below a new folder of the shared folder.
+    """
+    rows, output = labelled_splits(spark, root), run_dir(spark, "price-split")
+    write_splits(rows, output)
+    log.info("train and test tables written below %s", output)
+    return rows.select("post_id", "split")
+
+
+def write_splits(rows: DataFrame, output: str) -> None:
+    """Write the 80% and the 20% table below ``output``."""
+    for split, share in (("train", 80), ("test", 20)):
+        rows.where(F.col("split") == split).drop("split").write.mode("overwrite").parquet(
+            f"{output}/part_price_training_table_{share}")
 
 
 def labelled_splits(spark: SparkSession, root: str) -> DataFrame:
-    """Label-feature rows with their split, checkpointed once per session and tables."""
-    key = (spark.sparkContext.applicationId, root)
+    """Label-feature rows with their split, checkpointed once per session and state of the tables."""
+    key = (spark.sparkContext.applicationId, root, files_state(spark, root))
     if key not in _SPLITS:
         _SPLITS[key] = feat.train_test_split(label_features(spark, root))
     return _SPLITS[key]
@@ -66,7 +83,7 @@ def encode_features(spark: SparkSession, root: str) -> DataFrame:
 
 def stored_model(spark: SparkSession, root: str, name: str = DEFAULT_MODEL_NAME) -> tuple[PriceModel, str]:
     """The model trained on these tables, training and storing it on first use."""
-    key = (spark.sparkContext.applicationId, root, name)
+    key = (spark.sparkContext.applicationId, root, files_state(spark, root), name)
     if key not in _STORED:
         train, _ = _splits(spark, root)
         model = train_price_model(train, name)
@@ -118,10 +135,21 @@ def score_from_title_block(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evaluate_model(spark: SparkSession, root: str) -> DataFrame:
-    """Per hold-out part: actual, predicted price and capped error ratio."""
+    """Per hold-out part: actual, predicted price and capped error ratio.
+
+    The rows are stored once; their mean squared error and the number of predictions that are not
+    positive are logged and written beside them.
+    """
     model, _ = stored_model(spark, root)
     _, test = _splits(spark, root)
-    return evaluate_rows(model, test)
+    output = run_dir(spark, "price-evaluation")
+    evaluate_rows(model, test).write.parquet(f"{output}/evaluation")
+    evaluated = spark.read.parquet(f"{output}/evaluation")
+    evaluation_summary(evaluated).write.parquet(f"{output}/evaluation_summary")
+    summary = spark.read.parquet(f"{output}/evaluation_summary").first()
+    log.info("hold-out mean squared error %s, %s of %s predictions not positive", summary["mean_squared_error"],
+             summary["non_positive_predictions"], summary["rows"])
+    return evaluated
 
 
 def model_error_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -141,11 +169,7 @@ def price_model_job(spark: SparkSession, root: str, output: str | None = None) -
     below ``output`` (a new folder under the shared folder by default).
     """
     output = output or run_dir(spark, "price-model")
-    joined = feat.train_test_split(label_features(spark, root))
-    joined.where(F.col("split") == "train").drop("split").write.mode("overwrite").parquet(
-        f"{output}/part_price_training_table_80")
-    joined.where(F.col("split") == "test").drop("split").write.mode("overwrite").parquet(
-        f"{output}/part_price_training_table_20")
+    write_splits(feat.train_test_split(label_features(spark, root)), output)
     train = spark.read.parquet(f"{output}/part_price_training_table_80")
     test = spark.read.parquet(f"{output}/part_price_training_table_20")
     model = train_price_model(train, DEFAULT_MODEL_NAME)

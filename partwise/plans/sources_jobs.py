@@ -169,8 +169,10 @@ def run_source_query(spark: SparkSession, root: str,
 # -- checks -------------------------------------------------------------------------
 
 def duplicate_quote_check(spark: SparkSession, root: str) -> DataFrame:
-    """Projects with more than one quote; logs how many there are."""
-    out = reports.duplicate_quote_check(Marketplace(spark, root).quotes)
+    """Projects with more than one quote; logs a warning for each."""
+    path = run_dir(spark, "duplicate-quotes")
+    reports.duplicate_quote_check(Marketplace(spark, root).quotes).write.parquet(path)
+    out = spark.read.parquet(path)
     reports.warn_duplicate_quotes(out, log)
     return out
 

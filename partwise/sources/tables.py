@@ -39,20 +39,20 @@ class TableSet:
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-repartition a scan that has fewer partitions than the session has cores.
-
-    An unsplittable input (one file of one row group) is scanned by a single
-    task, so a CPU-heavy step right after the scan (JSON parsing) would use
-    one core.  Such an input is spread by a hash of ``key`` before that step;
-    an input with enough splits, as any large one has, is returned unchanged
-    and costs no shuffle.  Hashing a unique key keeps the spread even and
-    repeatable on retry.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key)
-
+    """Deal the rows of a scan by a hash of a unique key, before a CPU-heavy step such as JSON parsing.
 
-def tables(spark: SparkSession, root: str) -> TableSet:
-    return TableSet(spark, root)
+    The work is then even whether the input came as one unsplittable file or as many.
+    """
+    return df.repartition(key)
+
+
+def files_state(spark: SparkSession, root: str) -> int:
+    """A number that changes when a file of any table below ``root`` is added, removed or rewritten."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    state = []
+    for table in SOURCE_TABLES:
+        folder = path(f"{root.rstrip('/')}/{table}.parquet")
+        fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        if fs.exists(folder):
+            state += [(f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(folder)]
+    return hash(tuple(sorted(state)))

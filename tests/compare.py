@@ -24,7 +24,7 @@ def canon(v):
         return None
     if isinstance(v, float):
         if math.isnan(v):
-            return None
+            return "NaN"
         return float(f"{v:.9g}")
     if isinstance(v, (list, tuple)):
         return tuple(canon(x) for x in v)

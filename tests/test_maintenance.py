@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import logging
+
 import pytest
 
-from partwise.operators import maintenance, quality
+from partwise.operators import maintenance, quality, reports
 from partwise.sources import catalog
+from partwise.sources.tables import files_state
 
 SCHEMA = "k bigint, v string"
 
@@ -32,8 +35,24 @@ def test_one_hot_columns(spark):
     got = {r.k: (r.k_value, r.milling, r.turning) for r in out.collect()}
     assert got == {1: (False, True, False), 2: (False, False, True), 3: (False, False, False),
                    4: (True, False, False)}
-    with pytest.raises(ValueError):
-        maintenance.one_hot_columns(df, "v", max_values=2)
+    assert maintenance.one_hot_columns(df, "v", values=["turning"]).columns == ["k", "v", "turning"]
+    many = spark.createDataFrame([(i, f"v{i}") for i in range(1001)], SCHEMA)
+    assert len(maintenance.one_hot_columns(many, "v").columns) == 1003
+
+
+def test_a_warning_for_each_project_with_several_quotes(spark, caplog):
+    quotes = spark.createDataFrame([(1, 7), (2, 7), (3, 8), (4, 9), (5, 9), (6, 9), (7, None)], "post_id long, project long")
+    found = reports.warn_duplicate_quotes(reports.duplicate_quote_check(quotes), logging.getLogger("quotes"))
+    assert found == 2
+    assert sorted(r.getMessage() for r in caplog.records) == ["project 7 has 2 quotes", "project 9 has 3 quotes"]
+
+
+def test_rewritten_tables_are_noticed(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "wp_posts.parquet"))
+    before = files_state(spark, str(tmp_path))
+    assert before == files_state(spark, str(tmp_path))
+    spark.range(4).write.mode("overwrite").parquet(str(tmp_path / "wp_posts.parquet"))
+    assert before != files_state(spark, str(tmp_path))
 
 
 def test_audit_counts_violations(spark):
