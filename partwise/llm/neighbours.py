@@ -14,9 +14,9 @@ from partwise.llm.storage import row_blocks
 from partwise.session import run_dir
 
 #: Hash tables, projections per table, and buckets visited per table.
-TABLES, PROJECTIONS, PROBES = 8, 6, 60
+TABLES, PROJECTIONS, PROBES = 8, 6, 50
 #: Width of a bucket, in units of the root mean square length of the vectors.
-WIDTH = 2.0
+WIDTH = 1.75
 #: Queries answered in one pass over the vectors; bounds what is sent to the tasks.
 QUERIES_PER_PASS = 8192
 
