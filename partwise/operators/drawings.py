@@ -22,8 +22,9 @@ MEASURES = "Measure.json"
 # so that quoted numbers ("10.5") and plain numbers parse alike.
 TITLE_SCHEMA = "struct<material: struct<material_category: array<string>>>"
 DIMENSION_SCHEMA = "struct<enclosing_cuboid: struct<depth: string, height: string, width: string>>"
-MEASURE_SCHEMA = ("array<struct<label: struct<size: struct<nominal_size: string>, "
-                  "size_tolerance: struct<deviation_lower: string, deviation_upper: string>>>>")
+MEASURE_SCHEMA = ("struct<label: struct<size: struct<nominal_size: string>, "
+                  "size_tolerance: struct<deviation_lower: string, deviation_upper: string>>>")
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 FLAT_COLUMNS = [
     ("row_kind", "string"), ("name", "string"), ("result_dir_full_path", "string"),
@@ -34,7 +35,8 @@ FLAT_COLUMNS = [
     ("size_tolerance_deviation_lower", "double"), ("size_tolerance_deviation_upper", "double"),
     ("tolerance", "double"),
 ]
-FLAT_SCHEMA = ", ".join(f"{n} {t}" for n, t in FLAT_COLUMNS)
+#: How the directories below a result directory start, from the top down.
+LEVELS = ("Page", "Sheet", "Canvas", "Sectional")
 
 _RESULT_DIR = r"^((?:[^/]*/)*?[^/]*Results)/(.*)$"
 
@@ -48,36 +50,53 @@ def parse_paths(files: DataFrame) -> DataFrame:
 
     The result directory is the first path component ending in ``Results``;
     the drawing name is that component up to ``.pdf-Results``, or all of it.
-    Files outside any result directory get a null ``result_dir_full_path``.
+    Files outside any result directory are left out.  A directory that does
+    not start as its level's name does is null, and so are those below it.
     """
     rdir = F.regexp_extract("path", _RESULT_DIR, 1)
     rest = F.split(F.regexp_extract("path", _RESULT_DIR, 2), "/")
     component = F.regexp_extract(rdir, r"([^/]*)$", 1)
     stem = F.regexp_extract(component, r"^(.*?)\.pdf-Results", 1)
     depth = F.size(rest) - 1
-    dirs = [F.when(depth > i, F.get(rest, i)) for i in range(4)]
+    dirs, named = [], F.lit(True)
+    for i, level in enumerate(LEVELS):
+        named = named & (depth > i) & F.get(rest, i).startswith(level)
+        dirs.append(F.when(named, F.get(rest, i)).alias(level))
     return files.select(
         "*",
         F.when(rdir != "", rdir).alias("result_dir_full_path"),
         F.when(component.contains(".pdf-Results"), stem).otherwise(component).alias("name"),
-        dirs[0].alias("Page"), dirs[1].alias("Sheet"), dirs[2].alias("Canvas"),
-        dirs[3].alias("Sectional"),
+        *dirs,
         F.element_at(rest, -1).alias("file_name"),
         depth.alias("depth"),
     ).where(F.col("result_dir_full_path").isNotNull())
 
 
+def drawing_names(files: DataFrame) -> DataFrame:
+    """Distinct names of the drawings with at least one page, from the paths alone."""
+    return parse_paths(files.select("path")).where(F.col("Page").isNotNull()).select("name").distinct()
+
+
 def _file_kind():
     f, d = F.col("file_name"), F.col("depth")
     return (F.when((f == TITLE_BLOCK) & (d == 1), "title")
-            .when((f == DIMENSIONS) & (d == 3), "dims")
-            .when((f == MEASURES) & (d == 4), "measure"))
+            .when((f == DIMENSIONS) & (d == 3) & F.col("Canvas").isNotNull(), "dims")
+            .when((f == MEASURES) & (d == 4) & F.col("Sectional").isNotNull(), "measure"))
+
+
+def _is_json():
+    """The body is one JSON value and nothing else.
+
+    Parsing stops at the end of the first value, so the body is read as the
+    first of two list items: text after it then breaks the list or adds items.
+    """
+    items = F.from_json(F.concat(F.lit("["), "body", F.lit('\n, "end"]')), "array<string>", STRICT_JSON)
+    return F.coalesce((F.size(items) == 2) & (F.element_at(items, -1) == "end"), F.lit(False))
 
 
-def _is_valid(kind: str):
-    """Body parses as JSON and has the shape its kind needs (array or object)."""
-    opener = r"^\s*\[" if kind == "measure" else r"^\s*\{"
-    return F.try_parse_json("body").isNotNull() & F.col("body").rlike(opener)
+def _has_shape(is_list):
+    """The body starts as a list where ``is_list``, else as an object."""
+    return F.when(is_list, F.col("body").rlike(r"^\s*\[")).otherwise(F.col("body").rlike(r"^\s*\{"))
 
 
 def flatten_drawings(files: DataFrame) -> DataFrame:
@@ -90,19 +109,19 @@ def flatten_drawings(files: DataFrame) -> DataFrame:
     buffers them.  Page materials are spread over those canvas rows with a
     window, which holds one row per canvas, not per file.  Page and canvas
     rows come from that table; the measure files are joined to it on the
-    canvas, and adaptive execution splits a skewed join partition.  Both
-    branches read the same aggregate, so its shuffle is reused: the files
-    are scanned twice (aggregate and measures) and parsed once per kind.
+    canvas, and adaptive execution splits a skewed join partition.
     """
     parsed = parse_paths(spread(files.select("path", "body"), "path")).withColumn("kind", _file_kind())
-    title = F.when((F.col("kind") == "title") & _is_valid("title"),
-                   F.from_json("body", TITLE_SCHEMA))
-    cats = title["material"]["material_category"]
-    dims = F.when((F.col("kind") == "dims") & _is_valid("dims"),
-                  F.from_json("body", DIMENSION_SCHEMA))["enclosing_cuboid"]
+    valid = _is_json() & _has_shape(F.col("kind") == "measure")
+
+    def content(kind, schema):
+        return F.when((F.col("kind") == kind) & valid, F.from_json("body", schema))
+
+    cats = content("title", TITLE_SCHEMA)["material"]["material_category"]
+    dims = content("dims", DIMENSION_SCHEMA)["enclosing_cuboid"]
     volume = _number(dims["depth"]) * _number(dims["height"]) * _number(dims["width"])
-    measures = F.when((F.col("kind") == "measure") & _is_valid("measure"),
-                      F.from_json("body", MEASURE_SCHEMA))
+    # Each measure is parsed by itself, so that a misshapen one costs no other.
+    measures = F.transform(content("measure", "array<string>"), lambda m: F.from_json(m, MEASURE_SCHEMA))
     slim = parsed.select(
         "result_dir_full_path", "name", "Page", "Sheet", "Canvas", "Sectional",
         *[F.try_element_at(cats, F.lit(i + 1)).alias(f"m{i + 1}") for i in range(3)],
@@ -146,12 +165,14 @@ def flatten_drawings(files: DataFrame) -> DataFrame:
         row("canvas", F.col("Sheet"), F.col("Canvas"), none, none, F.col("canvas_volume"))))
     head_rows = info.select(F.inline(F.concat(F.coalesce(page_row, F.array()),
                                               F.coalesce(canvas_row, F.array()))))
-    # No filter here: other files have null measures and yield no rows, and an
-    # unfiltered branch shares the files' shuffle with the aggregate branch.
-    measure_files = slim.select(*canvas_key, "Sectional", "measures")
-    measure_rows = measure_files.join(info.drop("page_rank"), canvas_key).select(
+    # No filter here: other files have null measures and yield no rows.  The keys are compared as one
+    # struct, which is never null: no filter then reaches the files from the join either, and all
+    # branches share one scan and shuffle of them.
+    key = F.struct(*canvas_key).alias("canvas_key")
+    measure_files = slim.select(key, "Sectional", "measures")
+    measure_rows = measure_files.join(info.withColumn("canvas_key", key), "canvas_key").select(
         F.inline(F.transform(F.col("measures"), lambda m, i: row(
-            "measure", F.col("Sheet"), F.col("Canvas"), F.col("Sectional"), i,
+            "measure", F.col("Sheet"), F.col("Canvas"), measure_files["Sectional"], i,
             F.col("canvas_volume"), m))))
     return head_rows.unionByName(measure_rows)
 
@@ -183,10 +204,7 @@ def quarantine_files(files: DataFrame) -> DataFrame:
     name = F.element_at(F.split("path", "/"), -1)
     kinds = files.select("path", "body", name.alias("file_name")).where(
         F.col("file_name").isin(TITLE_BLOCK, DIMENSIONS, MEASURES))
-    parsed = F.try_parse_json("body").isNotNull()
-    opener = F.when(F.col("file_name") == MEASURES, F.col("body").rlike(r"^\s*\[")) \
-        .otherwise(F.col("body").rlike(r"^\s*\{"))
-    reason = F.when(~parsed | F.col("body").isNull(), "unparsable").when(~opener, "wrong_shape")
+    reason = F.when(~_is_json(), "unparsable").when(~_has_shape(F.col("file_name") == MEASURES), "wrong_shape")
     return kinds.select("path", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 

@@ -2,8 +2,8 @@
 
 The dense table is every (quote, manufacturer) pair, so its size is quotes
 times manufacturers.  Manufacturer profiles are a small, slowly growing
-table, so the product broadcasts them after checking their count; beyond
-the bound it falls back to a shuffled Cartesian product.  Everything that
+table, so the product broadcasts them if the caller says, having counted
+them, that they are few; else it is a shuffled Cartesian product.  Everything that
 only needs the pairs labelled 1 (per-manufacturer bid sums, per-agency
 counts) is computed from the sparse (quote, manufacturer) edges instead of
 summing over the product.
@@ -11,11 +11,14 @@ summing over the product.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partwise.functions.columns import country_iso
 
+#: Manufacturers up to which callers should let them be broadcast.
 MAX_BROADCAST_MANUFACTURERS = 200_000
 
 PAIR_COLUMNS = ["post_id_quote", "post_id_project", "post_id_manuf", "agency", "country",
@@ -35,11 +38,9 @@ def _manufacturer_side(manufacturers: DataFrame) -> DataFrame:
                                 country_iso("country").alias("country"), "cnc_milling", "cnc_turning")
 
 
-def _product(left: DataFrame, manufacturers: DataFrame, bound: int) -> DataFrame:
-    """Left rows times manufacturer rows, broadcasting the manufacturers when their count allows."""
-    n = manufacturers.count()
-    right = F.broadcast(manufacturers) if n <= bound else manufacturers
-    return left.crossJoin(right)
+def _product(left: DataFrame, manufacturers: DataFrame, few: bool) -> DataFrame:
+    """Left rows times manufacturer rows, the manufacturers broadcast where they are few."""
+    return left.crossJoin(F.broadcast(manufacturers) if few else manufacturers)
 
 
 def manufacturer_edges(qp: DataFrame, manufacturers: DataFrame) -> DataFrame:
@@ -51,10 +52,10 @@ def manufacturer_edges(qp: DataFrame, manufacturers: DataFrame) -> DataFrame:
 
 
 def project_manufacturer_pairs(quotes: DataFrame, projects: DataFrame, manufacturers: DataFrame,
-                               bound: int = MAX_BROADCAST_MANUFACTURERS) -> DataFrame:
+                               few: bool) -> DataFrame:
     """Dense quote-by-manufacturer table; ``is_manuf_bid`` 1 where the manufacturer competed."""
     qp = quoted_projects(quotes, projects)
-    pairs = _product(qp, _manufacturer_side(manufacturers), bound)
+    pairs = _product(qp, _manufacturer_side(manufacturers), few)
     return pairs.select(
         *PAIR_COLUMNS[:-1],
         F.coalesce(F.array_contains("competing_manufacturers", F.col("post_id_manuf")), F.lit(False))
@@ -67,19 +68,20 @@ def manufacturer_bid_sums(quotes: DataFrame, projects: DataFrame, manufacturers:
     return edges.groupBy("post_id_manuf").agg(F.count("*").alias("manuf_num_bids"))
 
 
-def active_manufacturer_pairs(quotes: DataFrame, projects: DataFrame, manufacturers: DataFrame,
-                              threshold: int = 4, bound: int = MAX_BROADCAST_MANUFACTURERS) -> DataFrame:
-    """Pairs of manufacturers whose bid sum reaches ``threshold``, with that sum.
+def active_manufacturer_pairs(quotes: DataFrame, projects: DataFrame, manufacturers: DataFrame, few: bool,
+                              thresholds: Sequence[int] = (4,)) -> DataFrame:
+    """Pairs of manufacturers whose bid sum reaches a threshold, with that sum; once per threshold reached.
 
     The sums come from the sparse edges, and inactive manufacturers are
     removed before the product is formed.
     """
-    sums = manufacturer_bid_sums(quotes, projects, manufacturers).where(
-        F.col("manuf_num_bids") >= threshold)
+    reached = F.filter(F.array(*[F.lit(t).cast("bigint") for t in thresholds]), lambda t: t <= F.col("manuf_num_bids"))
+    sums = manufacturer_bid_sums(quotes, projects, manufacturers).select(
+        "post_id_manuf", "manuf_num_bids", F.explode(reached).alias("threshold"))
     active = _manufacturer_side(manufacturers).join(sums, "post_id_manuf", "inner")
-    pairs = _product(quoted_projects(quotes, projects), active, bound)
+    pairs = _product(quoted_projects(quotes, projects), active, few)
     return pairs.select(
-        F.lit(threshold).cast("bigint").alias("threshold"),
+        "threshold",
         *PAIR_COLUMNS[:-1],
         F.coalesce(F.array_contains("competing_manufacturers", F.col("post_id_manuf")), F.lit(False))
         .cast("int").alias("is_manuf_bid"),
@@ -94,7 +96,7 @@ def capability_labeled_pairs(active: DataFrame) -> DataFrame:
 
 
 def agency_manufacturer_bids(quotes: DataFrame, projects: DataFrame, manufacturers: DataFrame,
-                             bound: int = MAX_BROADCAST_MANUFACTURERS) -> DataFrame:
+                             few: bool) -> DataFrame:
     """Per agency and manufacturer, quotes competed on; every pair present, zeros included.
 
     Counts come from the sparse edges; the agency-by-manufacturer grid is
@@ -104,6 +106,6 @@ def agency_manufacturer_bids(quotes: DataFrame, projects: DataFrame, manufacture
     counts = manufacturer_edges(qp, manufacturers).groupBy("agency", "post_id_manuf") \
         .agg(F.count("*").alias("num_bids"))
     grid = _product(qp.select("agency").distinct(),
-                    manufacturers.select(F.col("post_id").alias("post_id_manuf")), bound)
+                    manufacturers.select(F.col("post_id").alias("post_id_manuf")), few)
     return grid.join(counts, ["agency", "post_id_manuf"], "left").select(
         "agency", "post_id_manuf", F.coalesce("num_bids", F.lit(0)).cast("bigint").alias("num_bids"))

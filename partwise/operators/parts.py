@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,36 +35,42 @@ TRAINING_COLUMNS = ["post_id", "name", "unit_price", "quantity", "price_bucket",
                     "first_material_category_level_1_set"]
 
 
-def part_table(posts: DataFrame, postmeta: DataFrame) -> DataFrame:
+def part_table(posts: DataFrame, postmeta: DataFrame, more_keys: Sequence[str] = ()) -> DataFrame:
     """Typed part posts with price/quantity sentinels and their buckets.
 
     ``unit_price``: -1.0 when null, '' or unparsable.  ``quantity``: numeric
     text truncated toward zero, -1 when missing.  ``coc``: 'None' when null
-    or ''.  ``price_bucket`` counts price edges <= the price.
+    or ''.  ``price_bucket`` counts price edges <= the price.  Attributes
+    named in ``more_keys`` are added as text.
     """
-    wide = pivot_posts(posts, postmeta, "part", PART_KEYS)
+    more_keys = [k for k in more_keys if k not in PART_KEYS]
+    wide = pivot_posts(posts, postmeta, "part", [*PART_KEYS, *more_keys])
     price = F.coalesce(null_nan(F.trim("unit_price").try_cast("double")), F.lit(-1.0))
     quantity = F.coalesce(truncated_long("quantity"), F.lit(-1).cast("bigint"))
     coc = F.when(F.col("coc").isNull() | (F.col("coc") == ""), F.lit("None")).otherwise(F.col("coc"))
     return wide.select(
         "post_id", "name", price.alias("unit_price"), quantity.alias("quantity"),
-        coc.alias("coc"), "material", "machining_process", "cad_name", "status", "type",
+        coc.alias("coc"), "material", "machining_process", "cad_name", "status", "type", *more_keys,
     ).withColumns({
         "price_bucket": price_bucket("unit_price"),
         "quantity_bucket": interval_label("quantity", QUANTITY_EDGES),
     })
 
 
-def name_features(part_names: DataFrame, summary: DataFrame) -> DataFrame:
+def name_features(part_names: DataFrame, summary: DataFrame, drawings: DataFrame | None = None) -> DataFrame:
     """Drawing-match features per distinct part name (names with at least one match).
 
-    The prefix join pairs each name with the summaries of the drawings it
-    prefixes; all features are then one aggregation over those pairs, keyed
-    by the part name, so repeated part names cost nothing extra.
+    The prefix join pairs each name with the names of the drawings it
+    prefixes, and their summaries are attached to the pairs found; all
+    features are then one aggregation over those pairs, keyed by the part
+    name, so repeated part names cost nothing extra.  ``drawings`` may give
+    the summary's names where they are cheaper to get (see
+    ``drawings.drawing_names``).
     """
     names = part_names.select("name").distinct()
-    matches = prefix_matches(names, "name", summary.withColumnRenamed("name", "name_drawing"),
-                             "name_drawing")
+    summary = summary.withColumnRenamed("name", "name_drawing")
+    drawn = summary.select("name_drawing") if drawings is None else drawings.select(F.col("name").alias("name_drawing"))
+    matches = prefix_matches(names, "name", drawn, "name_drawing").join(summary, "name_drawing")
     mats = F.struct(*[F.col(f"material_category_level_{k}_set").alias(f"l{k}") for k in (1, 2, 3)])
     vol_max = F.coalesce(F.array_max("enclosing_cuboid_volumes_set"), F.lit(0.0))
     agg = matches.groupBy("name").agg(
@@ -104,15 +112,17 @@ def part_names(posts: DataFrame, postmeta: DataFrame) -> DataFrame:
             .where(F.col("name").isNotNull()).select("name").distinct())
 
 
-def part_features(parts: DataFrame, summary: DataFrame, names: DataFrame | None = None) -> DataFrame:
+def part_features(parts: DataFrame, summary: DataFrame, names: DataFrame | None = None,
+                  drawings: DataFrame | None = None) -> DataFrame:
     """The part rows with every drawing-match feature (parts with no match get the defaults).
 
-    ``names`` may give the distinct part names (see ``part_names``); by
-    default they are taken from ``parts``.  No match: count 0, found 0,
+    ``names`` may give the distinct part names (see ``part_names``) and
+    ``drawings`` the distinct drawing names; by default they are taken from
+    ``parts`` and ``summary``.  No match: count 0, found 0,
     sets and means null, consistency 0 (null for a null or empty name),
     volume 0 with bucket '[0-1)' and log -999999.
     """
-    feats = name_features(names if names is not None else parts.select("name"), summary)
+    feats = name_features(names if names is not None else parts.select("name"), summary, drawings)
     joined = parts.join(feats, "name", "left")
     found = F.col("num_werk_results").isNotNull()
     vmax = F.coalesce(F.col("_vmax"), F.lit(0.0))
@@ -146,10 +156,19 @@ def price_training_table(enriched: DataFrame) -> DataFrame:
                           & (F.col("unit_price") > 0))
 
 
-def prefix_pairs(parts: DataFrame, summary: DataFrame, names: DataFrame | None = None) -> DataFrame:
-    """Every (part post, drawing name) pair where the drawing name starts with the part name."""
-    names = (names if names is not None else parts.select("name")).distinct()
-    drawings = summary.select(F.col("name").alias("drawing_name"))
-    pairs = prefix_matches(names, "name", drawings, "drawing_name")
+def prefix_pairs(parts: DataFrame, names: DataFrame, drawings: DataFrame) -> DataFrame:
+    """Every (part post, drawing name) pair where the drawing name starts with the part name.
+
+    ``names`` and ``drawings`` hold the distinct part and drawing names.
+    """
+    pairs = prefix_matches(names, "name", drawings.select(F.col("name").alias("drawing_name")), "drawing_name")
     return parts.select("post_id", "name").join(pairs, "name").select(
         "post_id", F.col("name").alias("part_name"), "drawing_name")
+
+
+def covered_parts(parts: DataFrame, names: DataFrame, drawings: DataFrame) -> DataFrame:
+    """Per part post, whether any drawing name starts with its name (``found_werk`` 1 or 0)."""
+    found = prefix_matches(names, "name", drawings.select(F.col("name").alias("drawing_name")), "drawing_name") \
+        .select("name").distinct().withColumn("found", F.lit(1))
+    return parts.select("post_id", "name").join(found, "name", "left").select(
+        "post_id", F.coalesce("found", F.lit(0)).alias("found_werk"))

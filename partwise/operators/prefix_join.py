@@ -2,10 +2,8 @@
 
 A ``startswith`` condition would plan as a nested-loop join.  Instead each
 drawing name is cut at the lengths that part names actually have, and the
-cuts are equi-joined with the distinct part names, so the join is a hash or
-sort-merge join on the prefix text.  The number of distinct name lengths is
-bounded by the longest name; it is checked, and beyond the bound every
-prefix length is used instead (still linear in the drawing names' length).
+cuts are equi-joined with the part names, so the join is a hash or
+sort-merge join on the prefix text.
 """
 
 from __future__ import annotations
@@ -13,37 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_LITERAL_LENGTHS = 4096
 
+def prefix_matches(names: DataFrame, name_col: str, drawings: DataFrame, drawing_col: str) -> DataFrame:
+    """Pairs ``(name, drawing name)`` where the drawing name starts with the name.
 
-def distinct_lengths(names: DataFrame, column: str, bound: int = MAX_LITERAL_LENGTHS) -> list[int] | None:
-    """Distinct character lengths of a name column, or None if more than ``bound``."""
-    rows = (names.select(F.length(column).alias("n")).distinct()
-            .limit(bound + 1).collect())
-    lengths = sorted(r["n"] for r in rows if r["n"] is not None)
-    return lengths if len(rows) <= bound else None
-
-
-def prefix_matches(names: DataFrame, name_col: str, drawings: DataFrame, drawing_col: str,
-                   lengths: list[int] | None = None) -> DataFrame:
-    """Rows ``(name, drawing columns...)`` where drawing_col starts with name_col.
-
-    ``names`` should hold distinct names; null and empty names match nothing.
-    Matching is literal and case-sensitive with no word boundary.  Every
-    column of ``drawings`` is carried through, so callers aggregate matched
-    drawing features without a second join.
+    Both sides should hold distinct names; null and empty names match nothing.
+    Matching is literal and case-sensitive with no word boundary.  Only the
+    two names go through the join: attach other columns to its result.
     """
-    keyed = names.where(F.col(name_col).isNotNull() & (F.col(name_col) != "")) \
-        .select(F.col(name_col).alias("__name"))
-    if lengths is None:
-        lengths = distinct_lengths(keyed, "__name")
-    dlen = F.length(drawing_col)
-    if lengths is not None:
-        cut = F.filter(F.array(*[F.lit(n) for n in lengths] or [F.lit(None).cast("int")]),
-                       lambda n: n <= dlen)
-    else:
-        cut = F.sequence(F.lit(1), dlen)
-    prefixes = drawings.where(F.col(drawing_col).isNotNull()).select(
-        "*", F.explode(cut).alias("__len")
-    ).select("*", F.substring(drawing_col, 1, F.col("__len")).alias("__name")).drop("__len")
-    return prefixes.join(keyed, "__name", "inner").withColumnRenamed("__name", name_col)
+    keyed = names.where(F.col(name_col) != "").select(F.col(name_col).alias("prefix"))
+    # One row, however many names: as many numbers as the longest name has characters, at most.
+    lengths = keyed.agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    cuts = (drawings.where(F.col(drawing_col).isNotNull()).select(F.col(drawing_col).alias("whole"))
+            .join(F.broadcast(lengths))
+            .select("whole", F.explode("lengths").alias("length"))
+            .where(F.col("length") <= F.length("whole"))
+            .select("whole", F.expr("left(whole, length)").alias("prefix")))
+    return cuts.join(keyed, "prefix").select(F.col("prefix").alias(name_col), F.col("whole").alias(drawing_col))

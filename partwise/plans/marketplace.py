@@ -34,6 +34,12 @@ class Marketplace:
             return self._summary
         return drawings.summarize_drawings(self.flat_drawings)
 
+    @cached_property
+    def drawing_names(self) -> DataFrame:
+        if self._summary is not None:
+            return self._summary.select("name")
+        return drawings.drawing_names(self.t["drawing_files"])
+
     # -- posts ----------------------------------------------------------------
     @cached_property
     def posts(self) -> DataFrame:
@@ -54,7 +60,7 @@ class Marketplace:
 
     @cached_property
     def enriched_parts(self) -> DataFrame:
-        return parts.part_features(self.parts, self.drawing_summary, self.part_names)
+        return parts.part_features(self.parts, self.drawing_summary, self.part_names, self.drawing_names)
 
     @cached_property
     def part_names(self) -> DataFrame:
@@ -105,11 +111,22 @@ class Marketplace:
                                          self.po_by_memo, self.po_by_item)
 
     # -- pairs ------------------------------------------------------------------
+    @cached_property
+    def few_manufacturers(self) -> bool:
+        """Whether the manufacturers may be broadcast, judged by the rows of their source table."""
+        return self.t["wp_manufacturers"].count() <= pairs.MAX_BROADCAST_MANUFACTURERS
+
     def pairs(self) -> DataFrame:
-        return pairs.project_manufacturer_pairs(self.quotes, self.projects, self.manufacturers)
+        return pairs.project_manufacturer_pairs(self.quotes, self.projects, self.manufacturers,
+                                                self.few_manufacturers)
+
+    def active_pairs(self, *thresholds: int) -> DataFrame:
+        return pairs.active_manufacturer_pairs(self.quotes, self.projects, self.manufacturers,
+                                               self.few_manufacturers, thresholds or (4,))
 
-    def active_pairs(self, threshold: int = 4) -> DataFrame:
-        return pairs.active_manufacturer_pairs(self.quotes, self.projects, self.manufacturers, threshold)
+    def agency_bids(self) -> DataFrame:
+        return pairs.agency_manufacturer_bids(self.quotes, self.projects, self.manufacturers,
+                                              self.few_manufacturers)
 
     # -- reports ----------------------------------------------------------------
     def reports(self) -> dict[str, DataFrame]:

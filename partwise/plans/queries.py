@@ -109,13 +109,13 @@ def part_prefix_matches(spark: SparkSession, root: str) -> DataFrame:
     (literal, case-sensitive).
     """
     m = _m(spark, root)
-    return parts.prefix_pairs(m.parts, m.drawing_summary, m.part_names)
+    return parts.prefix_pairs(m.parts, m.part_names, m.drawing_names)
 
 
 def drawing_coverage_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Per part creation month: parts, parts with a matched drawing and the coverage percentage."""
     m = _m(spark, root)
-    return reports.drawing_coverage_by_month(m.enriched_parts.select("post_id", "found_werk"), m.posts)
+    return reports.drawing_coverage_by_month(parts.covered_parts(m.parts, m.part_names, m.drawing_names), m.posts)
 
 
 def price_by_material(spark: SparkSession, root: str) -> DataFrame:
@@ -232,14 +232,8 @@ def active_manufacturer_pairs(spark: SparkSession, root: str, thresholds=(1, 4))
     """Quote-manufacturer pairs of manufacturers whose bid count reaches each threshold, with that
     count.
     """
-    m = _m(spark, root)
-    cols = ["threshold", "post_id_quote", "post_id_project", "post_id_manuf", "is_manuf_bid",
-            "manuf_num_bids"]
-    out = None
-    for t in thresholds:
-        df = m.active_pairs(t).select(*cols)
-        out = df if out is None else out.unionByName(df)
-    return out
+    return _m(spark, root).active_pairs(*thresholds).select(
+        "threshold", "post_id_quote", "post_id_project", "post_id_manuf", "is_manuf_bid", "manuf_num_bids")
 
 
 def capability_labeled_pairs(spark: SparkSession, root: str, threshold: int = 4) -> DataFrame:
@@ -255,8 +249,7 @@ def agency_manufacturer_bids(spark: SparkSession, root: str) -> DataFrame:
     """Per agency and manufacturer, quotes of the agency's projects the manufacturer competed on;
     zero pairs included.
     """
-    m = _m(spark, root)
-    return pairs.agency_manufacturer_bids(m.quotes, m.projects, m.manufacturers)
+    return _m(spark, root).agency_bids()
 
 
 # -- reports --------------------------------------------------------------------------

@@ -12,8 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partwise.operators import drawings, maintenance, parts, quality, reports
-from partwise.operators.attributes import pivot_posts
+from partwise.operators import drawings, maintenance, pairs, parts, quality, reports
 from partwise.plans.marketplace import Marketplace, select_columns
 from partwise.plans.queries import FLAT_COLUMNS, SUMMARY_COLUMNS
 from partwise.session import run_dir
@@ -73,13 +72,12 @@ def drawing_file_quarantine(spark: SparkSession, root: str, output: str | None =
 
 def _publishable_parts(m: Marketplace) -> DataFrame:
     """Enriched parts with every declared part attribute and post column."""
-    keys = [c for c, _ in database.PART_ATTRIBUTE_COLUMNS if c not in ("unit_price", "quantity", "coc")]
+    typed = parts.part_table(m.posts, m.postmeta, [c for c, _ in database.PART_ATTRIBUTE_COLUMNS])
     posts = database.null_zero_dates(m.posts).select(
         F.col("ID").alias("post_id"), "post_author", "post_date", "post_date_gmt", "post_title",
         "post_status", "post_modified_gmt")
-    attrs = pivot_posts(m.posts, m.postmeta, "part", keys).drop(
-        *[c for c in parts.PART_KEYS if c not in ("unit_price", "quantity", "coc")])
-    return m.enriched_parts.join(attrs, "post_id", "left").join(posts, "post_id", "left")
+    enriched = parts.part_features(typed, m.drawing_summary, m.part_names, m.drawing_names)
+    return enriched.join(posts, "post_id", "left")
 
 
 def price_training_table(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
@@ -268,10 +266,9 @@ def prepare_marketplace_tables(spark: SparkSession, root: str, output: str | Non
     store("pm_project_manufacturer", m.pairs())
     for t in (1, 4):
         store(f"pam_project_active_manufacturer_th_{t}", m.active_pairs(t))
-    from partwise.operators import pairs as pair_ops
     store("pam_project_active_manufacturer_th_4_label_reqs",
-          pair_ops.capability_labeled_pairs(spark.read.parquet(written["pam_project_active_manufacturer_th_4"])))
-    store("ac_agency_manufacturer", pair_ops.agency_manufacturer_bids(m.quotes, m.projects, m.manufacturers))
+          pairs.capability_labeled_pairs(spark.read.parquet(written["pam_project_active_manufacturer_th_4"])))
+    store("ac_agency_manufacturer", m.agency_bids())
     for name, df in m.reports().items():
         store(name, df)
     duplicates = store("duplicate_quote_check", reports.duplicate_quote_check(m.quotes))

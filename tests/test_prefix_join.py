@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import Counter
 
-import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -20,27 +19,18 @@ def _brute(names, drawings):
     return Counter((n, d) for n in set(names) if n for d in drawings if d is not None and d.startswith(n))
 
 
-def _spark_pairs(spark, **kw):
-    names = spark.createDataFrame([(n,) for n in NAMES], "name string").distinct()
-    drawings = spark.createDataFrame([(d, i) for i, d in enumerate(DRAWINGS)], "dname string, i int")
-    out = prefix_join.prefix_matches(names, "name", drawings, "dname", **kw)
-    return Counter((r["name"], r["dname"]) for r in out.collect())
+def _spark_pairs(spark, names, drawings):
+    left = spark.createDataFrame([(n,) for n in names], "name string").distinct()
+    right = spark.createDataFrame([(d,) for d in drawings], "dname string")
+    return Counter((r["name"], r["dname"]) for r in prefix_join.prefix_matches(left, "name", right, "dname").collect())
 
 
 def test_matches_brute_force(spark):
-    assert _spark_pairs(spark) == _brute(NAMES, DRAWINGS)
-
+    assert _spark_pairs(spark, NAMES, DRAWINGS) == _brute(NAMES, DRAWINGS)
 
-def test_every_length_fallback(spark, monkeypatch):
-    monkeypatch.setattr(prefix_join, "distinct_lengths", lambda *a, **k: None)
-    assert _spark_pairs(spark) == _brute(NAMES, DRAWINGS)
 
-
-@pytest.mark.parametrize("bound", [1, 100])
-def test_distinct_lengths_bound(spark, bound):
-    df = spark.createDataFrame([(n,) for n in ["a", "bb", "ccc", None]], "n string")
-    got = prefix_join.distinct_lengths(df, "n", bound)
-    assert got == (None if bound < 3 else [1, 2, 3])
+def test_no_names_match_nothing(spark):
+    assert not _spark_pairs(spark, [], DRAWINGS) and not _spark_pairs(spark, NAMES, [])
 
 
 # Short names from a tiny alphabet make many overlapping prefixes and repeats.
@@ -50,8 +40,4 @@ _names = st.lists(st.one_of(st.none(), st.text(alphabet="ab-+ ", max_size=4)), m
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(names=_names, drawings=_names)
 def test_random_names_match_brute_force(spark, names, drawings):
-    left = spark.createDataFrame([(n,) for n in names], "name string").distinct()
-    right = spark.createDataFrame([(d, i) for i, d in enumerate(drawings)], "dname string, i int")
-    out = prefix_join.prefix_matches(left, "name", right, "dname")
-    got = Counter((r["name"], r["dname"]) for r in out.collect())
-    assert got == _brute(names, drawings)
+    assert _spark_pairs(spark, names, drawings) == _brute(names, drawings)

@@ -41,6 +41,6 @@ def test_pairs_without_broadcast_equal_broadcast(spark, smallest):
     def rows(df):
         return Counter(tuple(r[c] for c in cols) for r in df.select(*cols).collect())
 
-    broadcast = pairs.project_manufacturer_pairs(m.quotes, m.projects, m.manufacturers)
-    shuffled = pairs.project_manufacturer_pairs(m.quotes, m.projects, m.manufacturers, bound=0)
+    broadcast = pairs.project_manufacturer_pairs(m.quotes, m.projects, m.manufacturers, few=True)
+    shuffled = pairs.project_manufacturer_pairs(m.quotes, m.projects, m.manufacturers, few=False)
     assert rows(broadcast) == rows(shuffled) == rows(q.project_manufacturer_pairs(spark, smallest))
