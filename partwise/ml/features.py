@@ -30,18 +30,17 @@ def split_hash(key: str | Column, seed: int = SPLIT_SEED) -> Column:
                   16, 10).cast("bigint")
 
 
-def _cut(df: DataFrame, k: int, max_collect: int = 50_000, rows: int | None = None) -> tuple[int, int] | None:
+def _cut(df: DataFrame, k: int, max_collect: int = 50_000) -> tuple[int, int] | None:
     """The (hash, key) of the k-th row (1-based) in (hash, key) order, without a global sort.
 
     Rounds of 4096-bucket histograms over the hash narrow the range until
     the bucket holding the k-th row is small enough to read; only bucket
     counts and that last bucket (at most ``max_collect`` pairs) reach the
-    driver.  ``rows``, the row count when known, lets a small input skip
-    the histograms.
+    driver.
     """
     if k <= 0:
         return None
-    lo, width, size = 0, 1 << 60, rows
+    lo, width, size = 0, 1 << 60, None
     while True:
         window = df.where((F.col("h") >= lo) & (F.col("h") < lo + width))
         if width > 4096 and (size is None or size > max_collect):
@@ -74,7 +73,7 @@ def train_test_split(df: DataFrame, seed: int = SPLIT_SEED, test_fraction: float
     hashed = df.withColumn("__h", split_hash(key, seed)).checkpoint(eager=True)
     n = hashed.count()
     k = math.ceil(round(test_fraction * n, 9))
-    cut = _cut(hashed.select(F.col("__h").alias("h"), F.col(key).alias("post_id")), k, rows=n)
+    cut = _cut(hashed.select(F.col("__h").alias("h"), F.col(key).alias("post_id")), k)
     if cut is None:
         split = F.lit("train")
     else:

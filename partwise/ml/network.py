@@ -10,7 +10,6 @@ driver averages the returned weights by row count (federated averaging,
 McMahan et al. 2017).  Only weights cross to the driver.
 """
 
-import json
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -192,7 +191,3 @@ def params_from_rows(rows) -> list[np.ndarray]:
         params.append(np.asarray([w[i] for i in range(len(w))], dtype=float))
         params.append(np.asarray(layers[(layer, "b")][0], dtype=float))
     return params
-
-
-def settings_json(features_values: dict[str, list[str]]) -> str:
-    return json.dumps(features_values, ensure_ascii=False, sort_keys=False)

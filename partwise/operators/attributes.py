@@ -9,14 +9,16 @@ table with one column per requested key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partwise.functions.columns import decode_id_list
+from partwise.functions.columns import decode_id_list, null_nan, truncated_long
 
 ID_LIST_KEYS = ("bids", "chosen_bids", "engineers", "certifications")
+WHOLE_NUMBER_KEYS = ("quantity",)
+DECIMAL_KEYS = ("unit_price", "target_price")
 
 
 def visible_key(key: str = "meta_key"):
@@ -80,7 +82,43 @@ def decoded_id_lists(postmeta: DataFrame, keys: Sequence[str] = ID_LIST_KEYS) ->
     return current.select("post_id", "meta_key", decode_id_list("meta_value").alias("ids"))
 
 
-def entity_tables(posts: DataFrame, postmeta: DataFrame,
-                  keys_by_type: dict[str, Sequence[str]]) -> dict[str, DataFrame]:
-    """One wide text table per post type, for the given keys of each type."""
-    return {t: pivot_posts(posts, postmeta, t, keys) for t, keys in keys_by_type.items()}
+def posts_with_attributes(posts: DataFrame, postmeta: DataFrame) -> DataFrame:
+    """Posts of a known type that have visible attributes, with the current ones as a map of text."""
+    attributes = current_attributes(postmeta).groupBy("post_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("meta_key", "meta_value"))).alias("attributes"))
+    return posts.where(F.col("post_type").isNotNull()).withColumnRenamed("ID", "post_id").join(attributes, "post_id")
+
+
+def column_names(keys: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
+    """A column name for each key: the key itself, with ``_`` appended while the name is taken.
+
+    Names differing in case only count as equal, as they do in stored tables.
+    """
+    used, names = {t.lower() for t in taken}, {}
+    for key in sorted(keys):
+        name = key
+        while name.lower() in used:
+            name += "_"
+        used.add(name.lower())
+        names[key] = name
+    return names
+
+
+def typed_attribute(key: str) -> Column:
+    """An attribute of ``posts_with_attributes`` in its type; text that doesn't parse gives null."""
+    text = F.col("attributes")[key]
+    if key in ID_LIST_KEYS:
+        return decode_id_list(text)
+    if key in WHOLE_NUMBER_KEYS:
+        return truncated_long(text)
+    if key in DECIMAL_KEYS:
+        return null_nan(F.trim(text).try_cast("double"))
+    return text
+
+
+def entity_table(typed_posts: DataFrame, post_type: str, keys: Iterable[str]) -> DataFrame:
+    """Wide table of one post type: ``post_id``, the posts' own columns and a typed column per key."""
+    own = [c for c in typed_posts.columns if c not in ("attributes", "post_type")]
+    names = column_names(keys, own)
+    return typed_posts.where(F.col("post_type") == post_type).select(
+        *own, *[typed_attribute(key).alias(name) for key, name in names.items()])

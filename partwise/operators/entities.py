@@ -20,7 +20,6 @@ TEST_MANUFACTURERS = (437, 590, 708, 1268, 24840)
 QUOTE_KEYS = ("agency", "project", "bids", "chosen_bids")
 BID_KEYS = ("manufacturer", "bid_parts_0_won", "bid_parts_0_price")
 AGENCY_KEYS = ("engineers",)
-MANUFACTURER_POST_KEYS = ("certifications", "cnc_turning_notes")
 
 CAPABILITY_TEXT_COLUMNS = (
     "conventional_milling", "conventional_turning", "sheet_metal_press_break",

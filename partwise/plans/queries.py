@@ -127,22 +127,6 @@ def price_by_material(spark: SparkSession, root: str) -> DataFrame:
 
 # -- posts and entities -----------------------------------------------------------
 
-def entity_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Every post type's wide attribute table, stacked with a ``post_type`` column.
-
-    The keys per type are found by one aggregation over the attribute rows.
-    """
-    m = _m(spark, root)
-    inventory = attributes.attribute_key_inventory(m.posts, m.postmeta) \
-        .groupBy("post_type").agg(F.array_sort(F.collect_list("meta_key")).alias("keys")).collect()
-    frames = [attributes.pivot_posts(m.posts, m.postmeta, r["post_type"], r["keys"])
-              .withColumn("post_type", F.lit(r["post_type"])) for r in inventory]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
 def quote_table(spark: SparkSession, root: str) -> DataFrame:
     """Typed quotes with decoded bid lists, competing and winning manufacturers and candidate
     counts; test agencies removed.

@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partwise.operators import drawings, maintenance, pairs, parts, quality, reports
+from partwise.operators import attributes, drawings, maintenance, pairs, parts, quality, reports
 from partwise.plans.marketplace import Marketplace, select_columns
 from partwise.plans.queries import FLAT_COLUMNS, SUMMARY_COLUMNS
 from partwise.session import run_dir
@@ -113,6 +113,29 @@ def publish_declared_tables(spark: SparkSession, root: str, output: str | None =
     return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int")
 
 
+def entity_tables(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write one wide typed table per post type (``wp_type_<type>``); list them with rows and columns.
+
+    The attributes are read and shuffled once, into a table that holds them
+    as maps; each post type's table is cut from its part of that.
+    """
+    out = _out(spark, output, "entities")
+    t = TableSet(spark, root)
+    typed = attributes.posts_with_attributes(database.null_zero_dates(t["wp_posts"]), t["wp_postmeta"])
+    typed.write.mode("overwrite").partitionBy("post_type").parquet(f"{out}/posts_with_attributes")
+    # The schema is given, as types that look like numbers would be read as such.
+    typed = spark.read.schema(typed.schema).parquet(f"{out}/posts_with_attributes")
+    keys = typed.select("post_type", F.explode(F.map_keys("attributes")).alias("key")) \
+        .groupBy("post_type").agg(F.collect_set("key").alias("keys")).orderBy("post_type").collect()
+    rows = []
+    for post_type, names in keys:
+        path = f"{out}/wp_type_{post_type}.parquet"
+        attributes.entity_table(typed, post_type, names).write.mode("overwrite").parquet(path)
+        written = spark.read.parquet(path)
+        rows.append((f"wp_type_{post_type}", written.count(), written.columns))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, columns array<string>")
+
+
 # -- sources ----------------------------------------------------------------------
 
 def snapshot_source_tables(spark: SparkSession, root: str, output: str | None = None,
