@@ -200,10 +200,11 @@ def duplicate_quote_check(spark: SparkSession, root: str) -> DataFrame:
 
 def table_contract_audit(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
     """Audit each source table: declared columns present, row count, null and repeated keys, non-
-    numeric ids.
+    numeric ids.  An absent table misses all its columns.
     """
     source = TableSet(spark, root)
-    return quality.audit_tables(spark, {t: source[t] for t in quality.DECLARED_COLUMNS}, strict=strict)
+    stored = catalog.list_parquet_tables(spark, root)
+    return quality.audit_tables(spark, {t: source[t] for t in quality.DECLARED_COLUMNS if t in stored}, strict=strict)
 
 
 def distinct_keys(spark: SparkSession, root: str, table: str = "wp_postmeta",

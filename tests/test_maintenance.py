@@ -7,6 +7,7 @@ import logging
 import pytest
 
 from partwise.operators import maintenance, quality, reports
+from partwise.plans import sources_jobs
 from partwise.sources import catalog
 from partwise.sources.tables import files_state
 
@@ -91,3 +92,12 @@ def test_search_id_and_text(spark):
     assert text == {("parts", "post_id", "7"): 1, ("parts", "name", "P7"): 1, ("quotes", "post_id", "7"): 1,
                     ("quotes", "agency", "7"): 1, ("quotes", "project", "7"): 1,
                     ("quotes", "bids", "[7, null]"): 1, ("quotes", "chosen_bids", "[7]"): 1}
+
+
+def test_audit_reports_absent_tables(spark, tmp_path):
+    spark.createDataFrame([(1, "part")], "ID bigint, post_type string").write.parquet(f"{tmp_path}/wp_posts.parquet")
+    found = {(r.table_name, r.check): r.violations for r in sources_jobs.table_contract_audit(spark, str(tmp_path)).collect()}
+    assert found["wp_postmeta", "missing_columns"] == len(quality.DECLARED_COLUMNS["wp_postmeta"])
+    assert found["wp_posts", "empty"] == 0
+    with pytest.raises(quality.AuditFailed, match="wp_postmeta: absent"):
+        sources_jobs.table_contract_audit(spark, str(tmp_path), strict=True)
