@@ -20,6 +20,9 @@ TEST_MANUFACTURERS = (437, 590, 708, 1268, 24840)
 QUOTE_KEYS = ("agency", "project", "bids", "chosen_bids")
 BID_KEYS = ("manufacturer", "bid_parts_0_won", "bid_parts_0_price")
 AGENCY_KEYS = ("engineers",)
+MANUFACTURER_POST_KEYS = ("certifications", "cnc_turning_notes")
+MANUFACTURER_POST_COLUMNS = ("post_author", "post_title", "post_status", "post_date", "post_date_gmt",
+                             "post_modified_gmt")
 
 CAPABILITY_TEXT_COLUMNS = (
     "conventional_milling", "conventional_turning", "sheet_metal_press_break",
@@ -48,6 +51,15 @@ def bid_table(posts: DataFrame, postmeta: DataFrame) -> DataFrame:
     ).withColumns(calendar_parts("post_date", "post_date"))
 
 
+def quote_bids(posts: DataFrame, postmeta: DataFrame) -> DataFrame:
+    """Quotes with their agency, project and decoded bid lists; test agencies removed."""
+    wide = exclude_ids(pivot_posts(posts, postmeta, "quote", QUOTE_KEYS), "agency", TEST_AGENCIES)
+    return wide.select(
+        "post_id", "agency", to_int_or("project", None, "bigint").alias("project"),
+        decode_id_list("bids").alias("bids"), decode_id_list("chosen_bids").alias("chosen_bids"),
+    )
+
+
 def quote_table(posts: DataFrame, postmeta: DataFrame, bids: DataFrame) -> DataFrame:
     """Typed quotes with decoded bid lists resolved to manufacturers.
 
@@ -56,11 +68,7 @@ def quote_table(posts: DataFrame, postmeta: DataFrame, bids: DataFrame) -> DataF
     manufacturer with two bids appears twice).  Both lists come from one
     explode, one join with the bids and one aggregation per quote.
     """
-    wide = exclude_ids(pivot_posts(posts, postmeta, "quote", QUOTE_KEYS), "agency", TEST_AGENCIES)
-    quotes = wide.select(
-        "post_id", "agency", to_int_or("project", None, "bigint").alias("project"),
-        decode_id_list("bids").alias("bids"), decode_id_list("chosen_bids").alias("chosen_bids"),
-    )
+    quotes = quote_bids(posts, postmeta)
     listed = quotes.select(
         "post_id",
         F.explode(F.array_union(
@@ -197,3 +205,40 @@ def agency_table(posts: DataFrame, postmeta: DataFrame) -> DataFrame:
     wide = pivot_posts(posts, postmeta, "agency", AGENCY_KEYS, ["post_title"])
     return wide.select("post_id", F.coalesce("post_title", F.lit("")).alias("agency_name"),
                        decode_id_list(F.coalesce("engineers", F.lit(""))).alias("engineers"))
+
+
+def manufacturer_post_table(posts: DataFrame, postmeta: DataFrame) -> DataFrame:
+    """Manufacturer posts: decoded certifications, turning notes ('' if missing) and the post's own columns."""
+    wide = pivot_posts(posts, postmeta, "manufacturer", MANUFACTURER_POST_KEYS, MANUFACTURER_POST_COLUMNS)
+    return wide.select("post_id", decode_id_list("certifications").alias("certifications"),
+                       F.coalesce("cnc_turning_notes", F.lit("")).alias("cnc_turning_notes"),
+                       *MANUFACTURER_POST_COLUMNS)
+
+
+def bid_prices(posts: DataFrame, postmeta: DataFrame) -> DataFrame:
+    """Bid posts with a finite price above 0; only the price attribute rows are read."""
+    bids = posts.where(F.col("post_type") == "bid").select(F.col("ID").alias("bid"))
+    current = postmeta.where(F.col("meta_key") == "bid_parts_0_price").groupBy(F.col("post_id").alias("bid")).agg(
+        F.trim(F.max_by("meta_value", "meta_id")).try_cast("double").alias("price"))
+    return current.where((F.col("price") > 0) & (F.col("price") < float("inf"))).join(bids, "bid", "left_semi")
+
+
+def quote_price_competition(quotes: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per quote, the range of its bids' prices and the rank of the cheapest chosen bid among them.
+
+    The prices gathered per quote are never more than the bids its own row lists.
+    """
+    listed = quotes.select("post_id", "bids", "chosen_bids",
+                           F.explode(F.array_union("bids", "chosen_bids")).alias("bid")).select(
+        "post_id", "bid", F.array_contains("bids", F.col("bid")).alias("competes"),
+        F.array_contains("chosen_bids", F.col("bid")).alias("chosen"))
+    priced = listed.join(prices, "bid").groupBy("post_id").agg(
+        F.collect_list(F.when(F.col("competes"), F.col("price"))).alias("prices"),
+        F.min(F.when(F.col("chosen"), F.col("price"))).alias("winning_price"))
+    cheaper = F.size(F.filter("prices", lambda p: p < F.col("winning_price")))
+    return quotes.select("post_id").join(priced, "post_id", "left").select(
+        "post_id",
+        F.size(F.coalesce("prices", F.array().cast("array<double>"))).cast("bigint").alias("num_priced_bids"),
+        F.array_min("prices").alias("lowest_price"), F.array_max("prices").alias("highest_price"),
+        "winning_price",
+        F.when(F.col("winning_price").isNotNull(), cheaper + 1).cast("bigint").alias("winning_rank"))

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partwise.functions.columns import decode_id_list, to_int_or
+
+log = logging.getLogger(__name__)
+
 # Declared source columns; the first column of each table is its key.
 DECLARED_COLUMNS = {
     "wp_posts": ["ID", "post_author", "post_type", "post_title", "post_status", "post_date",
@@ -144,3 +149,64 @@ def search_text(tables: Mapping[str, DataFrame], text: str) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def check_required_tables(spark: SparkSession, tables: Mapping[str, DataFrame],
+                          required: Mapping[str, Sequence[str]] = DECLARED_COLUMNS, strict: bool = False) -> DataFrame:
+    """Whether each required table is there, has exactly its columns (in any order) and holds a row.
+
+    Logs an error for each table that isn't valid; ``strict`` raises then.
+    For an absent table the column lists and the row count are null.
+    """
+    rows = []
+    for name, columns in required.items():
+        if name not in tables:
+            rows.append((name, False, None, None, None, False))
+            log.error("required table %s is absent", name)
+            continue
+        held, count = set(tables[name].columns), tables[name].count()
+        missing, extra = sorted(set(columns) - held), sorted(held - set(columns))
+        valid = not missing and not extra and count > 0
+        rows.append((name, True, missing, extra, count, valid))
+        if not valid:
+            log.error("table %s: missing columns %s, extra columns %s, %d rows", name, missing, extra, count)
+    invalid = [r[0] for r in rows if not r[-1]]
+    if strict and invalid:
+        raise AuditFailed(f"invalid tables: {', '.join(invalid)}")
+    return spark.createDataFrame(rows, "table_name string, is_present boolean, missing_columns array<string>, "
+                                       "extra_columns array<string>, row_count bigint, is_valid boolean")
+
+
+def dangling_references(posts: DataFrame, references: Mapping[str, tuple[DataFrame, str | None]]) -> DataFrame:
+    """Distinct references whose target isn't a post of the named type (any type where that is None).
+
+    ``references`` maps a relation's name to its (source id, target id) rows
+    and the type.  All relations are checked in one anti-join with the posts.
+    """
+    stacked = None
+    for relation, (rows, post_type) in references.items():
+        part = rows.toDF("source_id", "target_id").where(F.col("target_id").isNotNull()).select(
+            F.lit(relation).alias("relation"), "source_id", "target_id", F.lit(post_type).cast("string").alias("wanted"))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    there = posts.select("ID", "post_type")
+    found = (F.col("target_id") == F.col("ID")) & (F.col("wanted").isNull() | (F.col("wanted") == F.col("post_type")))
+    return stacked.join(there, found, "left_anti").select("relation", "source_id", "target_id").distinct()
+
+
+def marketplace_references(quotes: DataFrame, bids: DataFrame, projects: DataFrame, roles: DataFrame,
+                           po_lines_eur: DataFrame, postmeta: DataFrame) -> dict[str, tuple[DataFrame, str | None]]:
+    """The references between marketplace records, for ``dangling_references``."""
+    def of_user(kind: str) -> DataFrame:
+        return roles.where(F.col("user_type") == kind).select("user_id", "user_type_post_id")
+
+    return {
+        "quote_project": (quotes.select("post_id", "project"), "project"),
+        "quote_bid": (quotes.select("post_id", F.explode(F.array_union("bids", "chosen_bids"))), "bid"),
+        "bid_manufacturer": (bids.select("post_id", "manufacturer"), "manufacturer"),
+        "project_agency": (projects.select("post_id", to_int_or("agency", None, "bigint")), "agency"),
+        "project_part": (projects.select("post_id", F.explode(decode_id_list("parts"))), "part"),
+        "user_manufacturer": (of_user("manufacturer"), "manufacturer"),
+        "user_agency": (of_user("agency"), "agency"),
+        "po_item": (po_lines_eur.select("line_id", "item_number"), "part"),
+        "attribute_post": (postmeta.select("meta_id", "post_id"), None),
+    }

@@ -79,6 +79,10 @@ class Marketplace:
     def quotes(self) -> DataFrame:
         return entities.quote_table(self.posts, self.postmeta, self.bids)
 
+    @cached_property
+    def quote_bids(self) -> DataFrame:
+        return entities.quote_bids(self.posts, self.postmeta)
+
     @cached_property
     def projects(self) -> DataFrame:
         return entities.project_table(self.t["wp_projects"], self.posts, self.t["wp_parts"], self.quotes)

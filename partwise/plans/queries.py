@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from partwise.functions.columns import (
     PART_COUNT_EDGES, TOTAL_QUANTITY_EDGES, country_iso, interval_label,
 )
-from partwise.operators import attributes, drawings, pairs, parts, purchasing, reports
+from partwise.operators import attributes, drawings, entities, pairs, parts, purchasing, quality, reports
 from partwise.plans.marketplace import Marketplace, select_columns
+from partwise.sources.database import null_zero_dates
 
 FLAT_COLUMNS = [c for c, _ in drawings.FLAT_COLUMNS]
 SUMMARY_COLUMNS = ["name", "number_of_rows", "number_of_pages", "number_of_nominal_sizes",
@@ -335,3 +336,21 @@ def price_vs_po_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per part with a positive quoted price and a positive memo mean rate, the ratio of the two."""
     return purchasing.price_vs_po_rate(_m(spark, root).part_po_prices)
 
+
+def manufacturer_post_table(spark: SparkSession, root: str) -> DataFrame:
+    """Typed manufacturer posts with decoded certifications, turning notes and the post's own columns."""
+    m = _m(spark, root)
+    return entities.manufacturer_post_table(null_zero_dates(m.posts), m.postmeta)
+
+
+def quote_price_competition(spark: SparkSession, root: str) -> DataFrame:
+    """Per quote, the range of bid prices and where the winning bid's price ranks among them."""
+    m = _m(spark, root)
+    return entities.quote_price_competition(m.quote_bids, entities.bid_prices(m.posts, m.postmeta))
+
+
+def dangling_references(spark: SparkSession, root: str) -> DataFrame:
+    """References between marketplace records whose target doesn't exist; joins would silently drop them."""
+    m = _m(spark, root)
+    return quality.dangling_references(m.posts, quality.marketplace_references(
+        m.quote_bids, m.bids, m.t["wp_projects"], m.user_roles, m.t["po_lines_eur"], m.postmeta))

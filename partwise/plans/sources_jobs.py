@@ -156,6 +156,12 @@ def ingest_po_files(spark: SparkSession, root: str, output: str | None = None) -
     return purchase_orders.ingest_exports(spark, exports, out)
 
 
+def ingest_csv_exports(spark: SparkSession, exports: str, output: str | None = None) -> DataFrame:
+    """Store each CSV export of a directory as a table of its own; returns all their lines with the table's name."""
+    return purchase_orders.stored_lines(
+        spark, purchase_orders.csv_directory_to_parquet(spark, exports, _out(spark, output, "csv-exports")))
+
+
 def scan_parquet_catalog(spark: SparkSession, root: str, extra_roots: tuple[str, ...] = ()) -> DataFrame:
     """Catalog of every Parquet table below the roots (later roots win), with row counts."""
     tables, origin = catalog.scan_parquet_catalog(spark, (root, *extra_roots))
@@ -207,6 +213,13 @@ def table_contract_audit(spark: SparkSession, root: str, strict: bool = False) -
     return quality.audit_tables(spark, {t: source[t] for t in quality.DECLARED_COLUMNS if t in stored}, strict=strict)
 
 
+def required_tables_check(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Check a folder of tables against the required ones before a run; ``strict`` aborts it if any is invalid."""
+    stored = catalog.list_parquet_tables(spark, root)
+    tables = {t: spark.read.parquet(stored[t]) for t in quality.DECLARED_COLUMNS if t in stored}
+    return quality.check_required_tables(spark, tables, strict=strict)
+
+
 def distinct_keys(spark: SparkSession, root: str, table: str = "wp_postmeta",
                   columns: tuple[str, ...] = ("meta_key",), date_column: str | None = None,
                   date: str | None = None) -> DataFrame:

@@ -6,6 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+from partwise.sources.catalog import _hadoop_fs
 
 PO_LINES_SCHEMA = "line_id bigint, memo string, rate double, quantity bigint, currency string"
 PO_LINES_EUR_SCHEMA = "line_id bigint, memo string, item_number bigint, rate_eur double, quantity bigint"
@@ -13,12 +16,24 @@ DECLARED = {"po_lines": PO_LINES_SCHEMA, "po_lines_eur": PO_LINES_EUR_SCHEMA}
 RATE_COLUMN = {"po_lines": "rate", "po_lines_eur": "rate_eur"}
 
 
+def read_csv_export(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
+    """One CSV export with a header row, text kept exactly and empty fields null.
+
+    Columns are matched to the declared ones by name; what isn't a number in
+    a number column gives null.  Without a schema every column stays text.
+    """
+    text = (spark.read.option("header", True).option("multiLine", True).option("quote", '"').option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(path))
+    types = {f.name: f.dataType for f in StructType.fromDDL(schema)} if schema else {}
+    return text.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).try_cast(types.get(c, StringType())).alias(c)
+                         for c in text.columns])
+
+
 def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """One export with the declared schema; CSV exports keep text byte for byte (no trimming)."""
+    """One export, CSV or Parquet, with the declared schema."""
     if path.endswith(".csv") or path.endswith("/csv"):
-        return (spark.read.schema(schema).option("header", True).option("multiLine", True)
-                .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
-                .option("ignoreTrailingWhiteSpace", False).csv(path))
+        return read_csv_export(spark, path, schema)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -36,19 +51,24 @@ def ingest_exports(spark: SparkSession, exports: Mapping[str, str], output: str)
     return spark.createDataFrame(rows, "table_name string, line_count bigint, null_rate_count bigint")
 
 
-def csv_directory_to_parquet(spark: SparkSession, input_dir: str, output: str) -> list[str]:
-    """Each ``.csv`` directly in ``input_dir`` (header row, inferred types) to ``<stem>.parquet``."""
-    from partwise.sources.catalog import _hadoop_fs
-
+def csv_directory_to_parquet(spark: SparkSession, input_dir: str, output: str,
+                             schemas: Mapping[str, str] = DECLARED) -> dict[str, str]:
+    """Each ``.csv`` file directly in ``input_dir`` to ``<stem>.parquet``, replacing an older one; name to path."""
     fs, base = _hadoop_fs(spark, input_dir)
-    written = []
+    written = {}
     for status in fs.listStatus(base):
         p = status.getPath()
         if status.isFile() and p.getName().endswith(".csv"):
             stem = p.getName()[:-4]
-            df = (spark.read.option("header", True).option("inferSchema", True)
-                  .option("multiLine", True).option("escape", '"').csv(p.toString()))
-            target = f"{output.rstrip('/')}/{stem}.parquet"
-            df.write.mode("overwrite").parquet(target)
-            written.append(target)
+            written[stem] = f"{output.rstrip('/')}/{stem}.parquet"
+            read_csv_export(spark, p.toString(), schemas.get(stem)).write.mode("overwrite").parquet(written[stem])
     return written
+
+
+def stored_lines(spark: SparkSession, stored: Mapping[str, str]) -> DataFrame:
+    """All lines of stored exports with their table's name; columns that a table lacks are null."""
+    lines = spark.createDataFrame([], "table_name string")
+    for name, path in stored.items():
+        lines = lines.unionByName(spark.read.parquet(path).select(F.lit(name).alias("table_name"), "*"),
+                                  allowMissingColumns=True)
+    return lines
