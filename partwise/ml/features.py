@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 DEFAULT_FEATURES = ("average_tolerance_01_bucketed", "average_tolerance_001_bucketed",
                     "average_tolerance_0001_bucketed")
+#: Features that may be added to the default ones.
+OPTIONAL_FEATURES = ("max_enclosing_cuboid_volume_bucketed", "average_number_of_nominal_sizes_bucketed",
+                     "first_material_category_level_1_set", "first_material_category_level_2_set",
+                     "quantity_bucket", "machining_process")
 SPLIT_SEED = 42
 TEST_FRACTION = 0.2
 MAX_VOCABULARY = 100_000
@@ -30,7 +34,7 @@ def split_hash(key: str | Column, seed: int = SPLIT_SEED) -> Column:
                   16, 10).cast("bigint")
 
 
-def _cut(df: DataFrame, k: int, max_collect: int = 50_000) -> tuple[int, int] | None:
+def row_at(df: DataFrame, k: int, max_collect: int = 50_000) -> tuple[int, int] | None:
     """The (hash, key) of the k-th row (1-based) in (hash, key) order, without a global sort.
 
     Rounds of 4096-bucket histograms over the hash narrow the range until
@@ -73,7 +77,7 @@ def train_test_split(df: DataFrame, seed: int = SPLIT_SEED, test_fraction: float
     hashed = df.withColumn("__h", split_hash(key, seed)).checkpoint(eager=True)
     n = hashed.count()
     k = math.ceil(round(test_fraction * n, 9))
-    cut = _cut(hashed.select(F.col("__h").alias("h"), F.col(key).alias("post_id")), k)
+    cut = row_at(hashed.select(F.col("__h").alias("h"), F.col(key).alias("post_id")), k)
     if cut is None:
         split = F.lit("train")
     else:

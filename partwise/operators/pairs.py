@@ -68,6 +68,12 @@ def manufacturer_bid_sums(quotes: DataFrame, projects: DataFrame, manufacturers:
     return edges.groupBy("post_id_manuf").agg(F.count("*").alias("manuf_num_bids"))
 
 
+def active_manufacturers(quotes: DataFrame, projects: DataFrame, manufacturers: DataFrame, threshold: int = 4) -> DataFrame:
+    """The manufacturers whose bid sum reaches a threshold, with their capabilities."""
+    sums = manufacturer_bid_sums(quotes, projects, manufacturers).where(F.col("manuf_num_bids") >= threshold)
+    return _manufacturer_side(manufacturers).join(sums, "post_id_manuf", "left_semi")
+
+
 def active_manufacturer_pairs(quotes: DataFrame, projects: DataFrame, manufacturers: DataFrame, few: bool,
                               thresholds: Sequence[int] = (4,)) -> DataFrame:
     """Pairs of manufacturers whose bid sum reaches a threshold, with that sum; once per threshold reached.

@@ -8,6 +8,7 @@ evaluation jobs of one session reuse the stored model of the same tables.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +18,16 @@ from partwise.ml.price_model import (
     PriceModel, evaluate_rows, evaluation_summary, histograms, score_feature_requests,
     score_measure_requests, score_title_block_requests, train_price_model,
 )
+from partwise.ml.recommend import mark_recent
+from partwise.ml.recommend import recommend_manufacturers as recommend
+from partwise.operators import estimates, pairs
 from partwise.plans.marketplace import Marketplace
 from partwise.session import run_dir
 from partwise.sources.tables import files_state
 
 DEFAULT_MODEL_NAME = "part_price"
+#: Models trained at the same time when feature sets are compared.
+TRAINED_TOGETHER = 4
 log = logging.getLogger(__name__)
 _STORED: dict[tuple[str, str, int, str], str] = {}
 _SPLITS: dict[tuple[str, str, int], DataFrame] = {}
@@ -180,3 +186,60 @@ def price_model_job(spark: SparkSession, root: str, output: str | None = None) -
     evaluated = spark.read.parquet(f"{output}/evaluation")
     histograms(evaluated).write.mode("overwrite").parquet(f"{output}/evaluation_histograms")
     return evaluation_summary(evaluated)
+
+
+def feature_sets() -> dict[str, tuple[str, ...]]:
+    """The default features, these with each optional one, and all of them."""
+    added = {name: (*feat.DEFAULT_FEATURES, name) for name in feat.OPTIONAL_FEATURES}
+    return {"default": feat.DEFAULT_FEATURES, **added, "all": feat.DEFAULT_FEATURES + feat.OPTIONAL_FEATURES}
+
+
+def compare_feature_sets(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Hold-out predictions of one model per feature set, all trained and tested on the same parts.
+
+    Each set's mean squared error is logged and written beside the predictions.
+    """
+    output = output or run_dir(spark, "feature-sets")
+    every = feature_sets()["all"]
+    rows = feat.train_test_split(feat.select_label_features(Marketplace(spark, root).price_training, every))
+    train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
+
+    def predict(name: str, features: tuple[str, ...]) -> None:
+        train_price_model(train, name, features).transform(test).select(
+            F.lit(name).alias("feature_set"), "post_id", F.col("part_price_label").alias("unit_price"), "prediction",
+        ).write.mode("overwrite").parquet(f"{output}/predictions/{name}")
+
+    with ThreadPoolExecutor(TRAINED_TOGETHER) as pool:
+        list(pool.map(predict, *zip(*feature_sets().items())))
+    predictions = spark.read.parquet(*[f"{output}/predictions/{name}" for name in feature_sets()])
+    predictions.groupBy("feature_set").agg(
+        F.avg(F.pow(F.col("unit_price") - F.col("prediction"), 2)).alias("mean_squared_error")) \
+        .write.mode("overwrite").parquet(f"{output}/errors")
+    for name, error in spark.read.parquet(f"{output}/errors").orderBy("mean_squared_error").collect():
+        log.info("features %s: hold-out mean squared error %s", name, error)
+    return predictions
+
+
+def estimate_project_prices(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Each project's total price from its parts' known prices and, where one is missing, the model's prediction.
+
+    The breakdown by part is written to the ``breakdown`` table below ``output``.
+    """
+    output = output or run_dir(spark, "project-prices")
+    model, _ = stored_model(spark, root)
+    m = Marketplace(spark, root)
+    own = m.posts.where(F.col("post_type") == "project").select(F.col("ID").alias("post_id"))
+    projects = m.t["wp_projects"].join(own, "post_id", "left_semi")
+    estimates.price_breakdown(projects, m.t["wp_parts"], model.transform(m.enriched_parts)) \
+        .write.mode("overwrite").parquet(f"{output}/breakdown")
+    log.info("price breakdown written to %s/breakdown", output)
+    return estimates.project_estimates(projects, spark.read.parquet(f"{output}/breakdown"))
+
+
+def recommend_manufacturers(spark: SparkSession, root: str) -> DataFrame:
+    """For each of the latest fifth of quotes, the ten manufacturers most likely to bid, learned from earlier ones."""
+    m = Marketplace(spark, root)
+    posted = m.posts.where(F.col("post_type") == "quote").select(
+        F.col("ID").alias("post_id_quote"), F.col("post_date").alias("posted"))
+    quotes = pairs.quoted_projects(m.quotes, m.projects).join(posted, "post_id_quote")
+    return recommend(mark_recent(quotes), pairs.active_manufacturers(m.quotes, m.projects, m.manufacturers))

@@ -39,8 +39,8 @@ def test_cut_by_histogram_rounds(spark):
         .select("post_id", features.split_hash("post_id").alias("h"))
     order = _md5_order(ids)
     for k in (1, 777, 5000):
-        assert features._cut(df, k, max_collect=16) == order[k - 1]
-    assert features._cut(df, 5001, max_collect=16) is None
+        assert features.row_at(df, k, max_collect=16) == order[k - 1]
+    assert features.row_at(df, 5001, max_collect=16) is None
 
 
 def _rows(spark, n, seed):
