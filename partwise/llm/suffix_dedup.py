@@ -7,7 +7,9 @@ only the suffixes that start at anchors are sorted.  Neighbouring windows mostly
 they travel together as one run with the bytes they cover.
 
 1. Runs are dealt to buckets by the leading bytes of their anchored suffix; the splitters are
-   quantiles of a sample, which affects balance only.
+   quantiles of a sample, which affects balance only.  Of runs that are equal throughout, a task
+   sends on the earliest alone; the others are repeats already.  A passage that very many
+   documents share thus costs its bucket one entry per block of runs, not one per document.
 2. A bucket sorts its suffixes with a multikey sort, eight bytes at a time, once to the right of
    the anchor and once to the left, and notes the common prefixes of neighbours.  Two windows
    are equal where both common prefixes are long enough.  Equal suffixes have equal leading
@@ -96,13 +98,62 @@ def pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[np.
         yield piece()
 
 
+def whole_repeats(doc: np.ndarray, key: np.ndarray, anchor: np.ndarray, back: np.ndarray, ahead: np.ndarray,
+                  context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs whose every window also starts earlier in an equal run, and runs to keep for the sort.
+
+    Rows that repeat a document's id and text are in neither: their spans are found with the first.
+    """
+    count, width = context.shape
+    padded = np.zeros((count, -(-width // 8) * 8), dtype=np.uint8)
+    padded[:, :width] = context
+    words = padded.view(np.uint64)
+    factors = np.random.default_rng(1).integers(1, 2 ** 63, words.shape[1], dtype=np.uint64) | np.uint64(1)
+    mixed = np.zeros(count, dtype=np.uint64)
+    for k, factor in enumerate(factors):
+        mixed = (mixed ^ words[:, k]) * factor
+        mixed ^= mixed >> np.uint64(32)
+    order = np.lexsort((key, anchor, doc, ahead, back, mixed))
+    new = np.r_[True, np.any([np.diff(x[order]) != 0 for x in (mixed, back, ahead)], axis=0)]
+    first = np.empty(count, dtype=np.int64)
+    first[order] = order[np.flatnonzero(new)][np.cumsum(new) - 1]
+    # The hash only proposes: a run is a repeat if its bytes are those of the first.
+    rows = np.flatnonzero(first != np.arange(count))
+    rows = rows[(words[rows] == words[first[rows]]).all(axis=1)]
+    same_place = (doc[rows] == doc[first[rows]]) & (anchor[rows] == anchor[first[rows]])
+    kept = np.ones(count, dtype=bool)
+    kept[rows[~same_place | (key[rows] == key[first[rows]])]] = False
+    return rows[~same_place], np.flatnonzero(kept)
+
+
+def joined_spans(doc: np.ndarray, key: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Spans of each text with those that meet made one, as four rows.  A later start has no earlier end."""
+    order = np.lexsort((end, start, key, doc))
+    doc, key, start, end = (x[order] for x in (doc, key, start, end))
+    new = np.r_[True, (np.diff(doc) != 0) | (np.diff(key) != 0) | (start[1:] > end[:-1])]
+    last = np.r_[new[1:], True]
+    return np.stack([doc[new], key[new], start[new], end[last]])
+
+
 def suffix_blocks(splitters: np.ndarray, length: int) -> Callable:
-    """A task that finds the runs of its texts and packs them, compressed, by bucket."""
+    """A task that finds the runs of its texts and packs them, compressed, by bucket.
+
+    Spans known to repeat already travel in a block without context, through any bucket.
+    """
     left, width = length - GRAM, 2 * length - GRAM
     column = np.arange(width)
+    names = ["bucket", "runs", "places", "reach", "context"]
 
     def pack(found: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
         lead, doc, key, anchor, back, ahead, context = (np.concatenate(x) for x in zip(*found))
+        repeats, kept = whole_repeats(doc, key, anchor, back, ahead, context)
+        if len(repeats):
+            spans = joined_spans(doc[repeats], key[repeats], (anchor - back)[repeats], (anchor + ahead)[repeats])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([int(spans[1, 0] % (len(splitters) + 1))], pa.int32()), pa.array([spans.shape[1]], pa.int32()),
+                 pa.array([zstd().compress(spans.tobytes(), asbytes=True)], pa.binary()),
+                 *[pa.array([None], pa.binary())] * 2], names)
+            lead, doc, key, anchor, back, ahead, context = (x[kept] for x in (lead, doc, key, anchor, back, ahead, context))
         bucket = np.searchsorted(splitters, lead, side="right")
         order = np.argsort(bucket, kind="stable")
         cuts = np.flatnonzero(np.diff(bucket[order])) + 1
@@ -113,7 +164,7 @@ def suffix_blocks(splitters: np.ndarray, length: int) -> Callable:
                       for x in (places, reach, context[rows])]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([int(bucket[rows[0]])], pa.int32()), pa.array([len(rows)], pa.int32()),
-                 *(pa.array([x], pa.binary()) for x in packed)], ["bucket", "runs", "places", "reach", "context"])
+                 *(pa.array([x], pa.binary()) for x in packed)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, count = [], 0
@@ -171,11 +222,16 @@ def multikey_sort(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def repeated_spans(length: int) -> Callable:
     """A task that sorts the suffixes of its bucket and yields the spans that also start earlier."""
     left, width = length - GRAM, 2 * length - GRAM
+    names = ["order_id", "text_key", "span_start", "span_end"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = []
         for batch in batches:
             for runs, places, reach, context in zip(*(batch[c].to_pylist() for c in ("runs", "places", "reach", "context"))):
+                if context is None:
+                    spans = np.frombuffer(zstd().decompress(places, 32 * runs), dtype=np.int64).reshape(4, runs)
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in spans], names)
+                    continue
                 unpack = [np.frombuffer(zstd().decompress(x, n), dtype=t).reshape(shape) for x, n, t, shape in (
                     (places, 24 * runs, np.int64, (3, runs)), (reach, 2 * runs, np.uint8, (2, runs)),
                     (context, width * runs, np.uint8, (runs, width)))]
@@ -222,7 +278,7 @@ def repeated_spans(length: int) -> Callable:
         hit = np.flatnonzero(farthest >= 0)
         yield pa.RecordBatch.from_arrays(
             [pa.array(doc[hit]), pa.array(key[hit]), pa.array(anchor[hit] - farthest[hit]),
-             pa.array(anchor[hit] - nearest[hit] + length)], ["order_id", "text_key", "span_start", "span_end"])
+             pa.array(anchor[hit] - nearest[hit] + length)], names)
 
     return run
 

@@ -6,7 +6,7 @@ import hashlib
 
 import numpy as np
 
-from partwise.llm.suffix_dedup import multikey_sort, remove_repeated_passages
+from partwise.llm.suffix_dedup import multikey_sort, remove_repeated_passages, suffix_blocks
 
 COLUMNS = "doc_id long, text string, source string"
 
@@ -49,6 +49,20 @@ def test_null_ids_repeated_rows_and_long_texts(spark, monkeypatch):
     assert spark_rows(remove_repeated_passages(spark.createDataFrame(long, COLUMNS))) == brute_force(long, 100)
 
 
+def test_a_passage_in_most_documents_is_sorted_once_per_block(spark):
+    shared = "".join(f"{i}; " for i in range(80))
+    rows = [(i, f"{i * i * i} {shared}{i}", "a") for i in range(300)] + [(None, shared, "a"), (7, shared, "b")]
+    df = spark.createDataFrame(rows, COLUMNS).repartition(3)
+    assert spark_rows(remove_repeated_passages(df)) == brute_force(rows, 100)
+    texts = df.selectExpr("doc_id as order_id", "xxhash64(text) as text_key", "text").where("doc_id is not null")
+    blocks = texts.mapInArrow(suffix_blocks(np.array([], np.uint64), 100),
+                              "bucket int, runs int, places binary, reach binary, context binary")
+    alone = texts.where("order_id = 0").mapInArrow(suffix_blocks(np.array([], np.uint64), 100), blocks.schema)
+    sorted_runs, own = (b.where("context is not null").selectExpr("sum(runs)").first()[0] for b in (blocks, alone))
+    # Only the few runs at a document's own edges of the passage are left beside the shared ones.
+    assert sorted_runs < 3 * own + 301 * 8
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], COLUMNS)).count() == 0
 
