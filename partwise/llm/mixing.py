@@ -91,10 +91,11 @@ def fair_queue(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeat
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: one row per copy taken, globally sorted by virtual finish time.
 
-    Columns are the input's, then ``mix_finish``; read in order, every stretch of the result holds
-    the sources in their target proportions.
+    Columns are the input's, then ``mix_finish``, which replaces an input column of that name; read in
+    order, every stretch of the result holds the sources in their target proportions.
     """
     queue = fair_queue(docs, **options)
     copies = queue.select("document", "shuffled", F.explode("finish_times").alias("mix_finish"))
     ordered = copies.repartitionByRange("mix_finish", "shuffled").sortWithinPartitions("mix_finish", "shuffled")
-    return ordered.select(*[F.col("document").getField(c).alias(c) for c in docs.columns], "mix_finish")
+    names = [c for c in docs.columns if c.lower() != "mix_finish"]
+    return ordered.select(*[F.col("document").getField(c).alias(c) for c in names], "mix_finish")
