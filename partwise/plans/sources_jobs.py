@@ -223,10 +223,13 @@ def required_tables_check(spark: SparkSession, root: str, strict: bool = False)
 def distinct_keys(spark: SparkSession, root: str, table: str = "wp_postmeta",
                   columns: tuple[str, ...] = ("meta_key",), date_column: str | None = None,
                   date: str | None = None) -> DataFrame:
-    """Distinct values (null kept) of a column tuple, optionally for one date."""
+    """Distinct values (null kept) of a column tuple, optionally for one date.
+
+    Text that is no date, such as the zero date, belongs to none.
+    """
     df = TableSet(spark, root)[table]
     if date_column and date is not None:
-        df = df.where(F.to_date(F.col(date_column)) == F.lit(date).cast("date"))
+        df = df.where(F.col(date_column).try_cast("date") == F.lit(date).cast("date"))
     return df.select(*columns).distinct()
 
 
