@@ -7,16 +7,18 @@ from collections.abc import Callable, Iterator
 
 import ahocorasick
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partwise.llm.storage import row_blocks
 from partwise.session import run_dir
 
-#: Letters of an item for each edit allowed.
+#: Letters of an item for each edit allowed; shorter items must stand unchanged, as whole words.
 LETTERS_PER_EDIT = 14
-#: Items with fewer words can't be told from ordinary text and are not searched for.
-LEAST_WORDS = 5
+#: Two letters inside one word.  Scripts written without blanks have a border between any two letters.
+INSIDE_WORD = regex.compile(
+    r"(?V1)[\w--[\p{Han}\p{Hiragana}\p{Katakana}\u30FC\uFF70\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]]{2}|.\p{M}")
 #: Items whose pieces are searched for in one pass over the documents.
 ITEMS_PER_PASS = 5000
 
@@ -26,6 +28,11 @@ def plain(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether a word border stands at both ends of this part of the text."""
+    return not any(0 < at < len(text) and INSIDE_WORD.fullmatch(text, at - 1, at + 1) for at in (start, end))
+
+
 def nearest(pattern: str, text: str) -> tuple[int, int]:
     """Fewest edits between the pattern and any substring of the text, and where the first such ends.
 
@@ -74,6 +81,11 @@ def item_search(items: dict[int, str]) -> Callable:
                 for item, places in starts.items():
                     wanted = items[item]
                     allowed = len(wanted) // LETTERS_PER_EDIT
+                    if not allowed:
+                        ends = (s + len(wanted) for s in sorted(places) if whole_words(text, s, s + len(wanted)))
+                        if (end := next(ends, None)) is not None:
+                            rows.append((doc, item, 0, end))
+                        continue
                     best, seen = None, -1
                     for start in sorted(places):
                         # One window holds every place whose distance is within the edits allowed.
@@ -103,8 +115,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     the edits allowed, so one piece must stand unharmed; each exact hit is verified by edit distance.
 
     Returns one row per document and item: ``doc_id``, ``item_id``, ``edits`` and ``match_end`` (a
-    position in the compared text), of the nearest place.  Null and very short items match
-    nothing; equal items are reported under each id.  The items are searched for in blocks of
+    position in the compared text), of the nearest place.  Items under 14 letters must stand
+    unchanged between word borders.  Null and blank items match nothing; equal items are reported under each id.  The items are searched for in blocks of
     bounded size, each in one pass over all documents and without a shuffle.
     """
     spark = docs.sparkSession
@@ -114,7 +126,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     result = "doc_id long, item_id long, edits int, match_end long"
     spark.createDataFrame([], result).write.parquet(path)
     for block in row_blocks(items, ITEMS_PER_PASS):
-        wanted = {i: plain(r.text) for i, r in enumerate(block) if len(plain(r.text).split()) >= LEAST_WORDS}
+        wanted = {i: text for i, r in enumerate(block) if (text := plain(r.text))}
         names = spark.createDataFrame([(i, block[i].item_id) for i in wanted], "item long, item_id long")
         found = texts.mapInArrow(item_search(wanted), "doc_id long, item long, edits int, match_end long")
         found.join(F.broadcast(names), "item").select("doc_id", "item_id", "edits", "match_end") \

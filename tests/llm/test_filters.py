@@ -66,7 +66,18 @@ def test_leaks_are_found_within_the_edits_allowed(spark, corpus):
     rows = corpus + [(900, f"x {item.upper()} y", "a"), (901, f"so {edited}, he said", "a"), (902, far, "a"), (903, item[:45], "b")]
     bench = spark.createDataFrame([(1, item), (2, None), (3, "word"), (4, item)], "item_id long, text string")
     got = decontaminate.find_leaks(spark.createDataFrame(rows, COLUMNS), bench).collect()
-    assert sorted((r.doc_id, r.item_id, r.edits) for r in got) == [(900, 1, 0), (900, 4, 0), (901, 1, 2), (901, 4, 2)]
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in got) == [
+        (next(doc for doc, text, _ in corpus if text == "word"), 3, 0), (900, 1, 0), (900, 4, 0), (901, 1, 2), (901, 4, 2)]
+
+
+def test_short_items_and_scripts_without_blanks(spark):
+    passage = "七艘小船在黎明前离开港口只有三艘带着鱼回来"
+    items = [(1, passage), (2, "港口"), (3, "เรือเล็ก"), (4, "Blue whale"), (5, " "), (6, "four small words here")]
+    rows = [(1, f"他说{passage}。", "a"), (2, "เห็นเรือเล็กเจ็ดลำ", "a"), (3, "the blue  WHALE, again", "a"), (4, "blue whales", "a"),
+            (5, "with four smal words here", "a"), (6, f"他说{passage.replace('黎', '天')}", "a"), (7, None, "a")]
+    got = decontaminate.find_leaks(spark.createDataFrame(rows, COLUMNS), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in got.collect()) == [
+        (1, 1, 0), (1, 2, 0), (2, 3, 0), (3, 4, 0), (5, 6, 1), (6, 1, 1), (6, 2, 0)]
 
 
 def test_severity_on_held_out_documents(spark, corpus):
