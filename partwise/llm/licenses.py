@@ -19,16 +19,23 @@ PHRASES = {
 }
 #: Notices that may be misspelt or reworded by a few letters, and the labels they give.
 NOTICES = {
+    "gnu general public license": "gpl",
     "under the gnu general public license": "gpl",
+    "terms of the gnu general public license": "gpl",
     "gnu lesser general public license": "lgpl",
     "gnu affero general public license": "agpl",
+    "apache license version": "apache",
+    "apache license 2 0": "apache",
     "under the apache license version": "apache",
+    "terms of the apache license": "apache",
     "under the mit license": "mit",
     "under the bsd license": "bsd",
     "mozilla public license": "mpl",
     "eclipse public license": "epl",
     "licensed under cc by": "cc-by",
     "creative commons attribution": "cc-by",
+    " apache license ": "apache",
+    " mit license ": "mit",
 }
 #: Letters of a notice for each error allowed.
 LETTERS_PER_ERROR = 10
@@ -52,6 +59,16 @@ def seeds(notice: str) -> list[tuple[bytes, int]]:
     return [(notice[a:b].encode(), a) for a, b in zip(cuts, cuts[1:])]
 
 
+def notice_pattern(notice: str) -> regex.Pattern:
+    """Finds the notice within its errors.
+
+    A notice between blanks is a short name: only its last word may be misspelt, so that "omit
+    license" and "mit Linse" are no MIT licence.
+    """
+    fixed, free, end = (f"{notice[:notice.rindex(' ', 0, -1)]} ", notice.split()[-1], " ") if notice[0] == " " else ("", notice, "")
+    return regex.compile(b"(?b)%b(?:%b){e<=%d}%b" % (fixed.encode(), free.encode(), len(notice) // LETTERS_PER_ERROR, end.encode()))
+
+
 def fuzzy_places(joined: bytes, notice: str, pattern: regex.Pattern) -> list[tuple[int, int, int]]:
     """Byte spans that match the notice within its errors, and the errors: (start, end, errors).
 
@@ -89,8 +106,7 @@ def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         schema = schema.add(name, kind)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        patterns: Mapping[str, regex.Pattern] = {
-            n: regex.compile(b"(?b)(?:%b){e<=%d}" % (n.encode(), len(n) // LETTERS_PER_ERROR)) for n in NOTICES}
+        patterns: Mapping[str, regex.Pattern] = {n: notice_pattern(n) for n in NOTICES}
         for batch in batches:
             rows = []
             for text in batch["text"].to_pylist():

@@ -40,6 +40,26 @@ def test_license_places_and_misspelt_notices(spark, corpus):
     assert got[902].labels == ""
 
 
+def test_misspelt_names_without_a_lead_in(spark):
+    # Notices made up for the test, with deliberate misspellings.
+    texts = {"under the terms of the GNU General Public Licence": "gpl", "GNU General Public Licence version 3": "gpl",
+             "Apache Licence 2.0": "apache", "the Apache Licence, Version 2.0": "apache", "Apache Licence": "apache",
+             "MIT Licence": "mit", "terms of the MIT Licence": "mit", "GNU Lesser General Public Licence": "lgpl",
+             "omit licence": "", "mit Linse": "", "terms of the MPL licence": ""}
+    rows = [(i, t, "a") for i, t in enumerate(texts)]
+    got = {r.doc_id: r for r in licenses.find_licenses(spark.createDataFrame(rows, COLUMNS)).collect()}
+    assert {t: got[i].labels for i, t in enumerate(texts)} == texts
+    assert {n.word for n in got[6].notices} == {3}
+
+
+def test_each_of_several_notices_is_listed():
+    # Misspelt on purpose.
+    for notice, text in (("mozilla public license", b" mozilla publik license mozilla public license "),
+                         (" mit license ", b" mit licence mit license mit licence ")):
+        found = licenses.fuzzy_places(text, notice, licenses.notice_pattern(notice))
+        assert [errors for *_, errors in found] == [1, 0, 1][:len(found)] and len(found) == text.count(notice.split()[0].encode())
+
+
 def edit_distance(pattern, text):
     row = [0] * (len(text) + 1)
     for i, a in enumerate(pattern, 1):
