@@ -87,7 +87,14 @@ def fuzzy_places(joined: bytes, notice: str, pattern: regex.Pattern) -> list[tup
             merged[-1][1] = max(b, merged[-1][1])
         else:
             merged.append([a, b])
-    return [(m.start(), m.end(), sum(m.fuzzy_counts)) for a, b in merged for m in pattern.finditer(joined, a, b)]
+    found, shared = [], notice.startswith(" ")
+    while merged:
+        a, b = merged.pop()
+        # The best match may stand behind others, so both sides of it are searched; names share blanks.
+        if m := pattern.search(joined, a, b):
+            found.append((m.start(), m.end(), sum(m.fuzzy_counts)))
+            merged += [[a, m.start() + shared], [m.end() - shared, b]]
+    return sorted(found)
 
 
 def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
