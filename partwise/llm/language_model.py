@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,10 @@ from partwise.llm.storage import stored
 
 #: Context restaurants, dishes they tell apart, and words whose counts are sent to every task.
 CONTEXTS, DISHES, KNOWN = 64, 16_384, 100_000
-#: Gibbs sweeps left out and used, and customers of each dish seated anew in a sweep.
+#: Gibbs sweeps left out and used, and how often all guests are seated anew in a sweep.
 BURN_IN, SAMPLES, MOVES = 3, 4, 20
+#: Guests of a dish up to which the chance of every number of tables is computed.
+EXACT = 64
 #: Words with equal counts that are seated on behalf of all such words.
 REPLICAS = 50
 #: Ends every text; no word holds a line break.
@@ -72,60 +75,81 @@ def count_pairs(known: dict[bytes, int], contexts: int, dishes: int) -> Callable
     return run
 
 
+@lru_cache(maxsize=4)
+def seatings(discount: float) -> np.ndarray:
+    """Logarithm of the weight of all ways to seat n guests of a dish at t tables, at [n, t]."""
+    ways = np.full((EXACT + 1, EXACT + 1), -np.inf)
+    ways[1, 1] = 0
+    for n in range(1, EXACT):
+        joins = np.log(np.maximum(n - discount * np.arange(1, EXACT + 1), discount / 2))
+        ways[n + 1, 1:] = np.logaddexp(ways[n, :-1], ways[n, 1:] + joins)
+    return ways
+
+
+def draw_tables(count: np.ndarray, weight: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
+    """Number of tables of each dish when all its guests are seated at once; ``weight`` is that of one table.
+
+    Up to ``EXACT`` guests the chances of all numbers are summed exactly.  Beyond, the tables are a
+    Poisson number of groups whose sizes add up to the guests: one large group, and others with
+    the mean and variance of the saddle point.  The work doesn't grow with the guests.
+    """
+    tables = np.ones(len(count), dtype=np.int64)
+    for low, high in ((2, 4), (5, 16), (17, EXACT)):
+        at = np.flatnonzero((count >= low) & (count <= high))
+        chance = seatings(discount)[count[at], 1:high + 1] + np.log(weight[at])[:, None] * np.arange(1, high + 1)
+        through = np.exp(chance - chance.max(axis=1, keepdims=True)).cumsum(axis=1)
+        tables[at] += (through < random.random((len(at), 1)) * through[:, -1:]).sum(axis=1)
+    at = np.flatnonzero(count > EXACT)
+    n, y = count[at].astype(np.float64), weight[at]
+    # Newton's method for x, where y * (1 - exp(x)) * exp((discount - 1) * x) = n.
+    x = np.minimum(np.log(y / n) / (1 - discount), -0.5 * n / np.maximum(y, n))
+    for _ in range(15):
+        x += (np.log(y / n) + np.log(-np.expm1(x)) - (1 - discount) * x) / (np.exp(x) / -np.expm1(x) + 1 - discount)
+    mean = -y * np.expm1(discount * x) / discount
+    spread = n + y * np.expm1(x) ** 2 * (1 - discount) * np.exp((discount - 2) * x)
+    tries = np.ceil(mean / np.clip(n * n / spread / mean, 1e-6, 1)).astype(np.int64)
+    tables[at] = np.minimum(1 + random.binomial(tries, np.minimum(mean / np.maximum(tries, 1), 1)), count[at])
+    return tables
+
+
 class Restaurant:
-    """Tables of one restaurant: each has a dish and a number of guests.
+    """Guests and tables of each dish in one restaurant.
 
     ``times`` says how many equal dishes a dish stands for.
     """
 
-    def __init__(self, count: np.ndarray, tables: tuple[np.ndarray, np.ndarray] | None, discount: float,
+    def __init__(self, count: np.ndarray, tables: np.ndarray | None, discount: float,
                  times: np.ndarray | None = None, strength: float = 1.0) -> None:
         self.count, self.discount, self.strength = count, discount, strength
         self.times = np.ones(len(count)) if times is None else times
-        # At first the guests of a dish share one table.
-        self.dish, self.guests = tables or (np.arange(len(count)), count.copy())
-
-    def tables_by_dish(self) -> np.ndarray:
-        return np.bincount(self.dish, minlength=len(self.count))
+        self.tables = None if tables is None else np.minimum(tables, count)
 
     def total_tables(self) -> float:
-        return float((self.tables_by_dish() * self.times).sum())
+        return float((self.tables * self.times).sum())
+
+    def seat(self, base: np.ndarray, pull: float, random: np.random.Generator) -> None:
+        self.tables = draw_tables(self.count, self.discount * pull * base, self.discount, random)
 
     def reseat(self, base: np.ndarray, random: np.random.Generator) -> None:
-        """One Gibbs move per dish: a random guest gets up and is seated given all the others."""
-        order = np.argsort(self.dish, kind="stable")
-        self.dish, self.guests = self.dish[order], self.guests[order]
-        first = np.r_[0, np.cumsum(self.count)[:-1]]
-
-        def table_of_guest(dishes: np.ndarray) -> np.ndarray:
-            guest = first[dishes] + (random.random(len(dishes)) * self.count[dishes]).astype(np.int64)
-            return np.searchsorted(through, guest, side="right")
-
-        through = np.cumsum(self.guests)
-        every = np.arange(len(self.count))
-        left = table_of_guest(every)
-        self.guests[left] -= 1
-        tables = self.tables_by_dish() - (self.guests[left] == 0)
-        total = float((tables * self.times).sum())
-        new = (self.strength + self.discount * total) * base
-        old = self.count - 1 - self.discount * tables
-        opens = random.random(len(every)) * (new + old) < new
-        # A guest joins a table with a chance in proportion to its other guests less the discount:
-        # propose a table by its guests and accept by the share that the discount leaves.
-        joins = every[~opens]
-        while len(joins):
-            table = table_of_guest(joins)
-            weight = np.maximum(self.guests[table] - self.discount, 0)
-            takes = random.random(len(joins)) * (self.guests[table] + (table == left[joins])) < weight
-            np.add.at(self.guests, table[takes], 1)
-            joins = joins[~takes]
-        self.dish, self.guests = np.r_[self.dish, every[opens]], np.r_[self.guests, np.ones(opens.sum(), np.int64)]
-        self.dish, self.guests = self.dish[self.guests > 0], self.guests[self.guests > 0]
+        """One Gibbs move of all guests together.
+
+        The dishes depend on each other only by the total of tables.  Given a gamma variable of that
+        shape, the pull towards new tables, they are independent.
+        """
+        own = self.strength / self.discount
+        if self.tables is None:
+            # Start where the pull equals the tables that it leads to.
+            low, high = own, own + float((self.count * self.times).sum())
+            while high > 1.01 * low:
+                pull = (low * high) ** 0.5
+                self.seat(base, pull, random)
+                low, high = (pull, high) if own + self.total_tables() > pull else (low, pull)
+        self.seat(base, random.gamma(own + self.total_tables()), random)
 
     def chances(self) -> tuple[np.ndarray, float]:
         """Chance of each dish from its own tables, and the share left to the parent."""
         everyone = self.strength + float((self.count * self.times).sum())
-        own = (self.count - self.discount * self.tables_by_dish()) / everyone
+        own = (self.count - self.discount * self.tables) / everyone
         return own, (self.strength + self.discount * self.total_tables()) / everyone
 
 
@@ -136,11 +160,11 @@ def sweep(parent: np.ndarray, discount: float, seed: int) -> Callable:
         for batch in batches:
             for row in batch.to_pylist():
                 dishes, count = np.array(row["dishes"]), np.array(row["counts"], dtype=np.int64)
-                tables = (np.array(row["table_dish"]), np.array(row["guests"], dtype=np.int64)) if row["guests"] else None
+                tables = np.array(row["tables"], dtype=np.int64) if row["tables"] else None
                 place, random = Restaurant(count, tables, discount), np.random.default_rng((seed, row["context"]))
                 for _ in range(MOVES):
                     place.reseat(parent[dishes], random)
-                row |= {"table_dish": place.dish, "guests": place.guests}
+                row["tables"] = place.tables
                 yield pa.RecordBatch.from_pylist([row], schema=batch.schema)
 
     return run
@@ -176,7 +200,7 @@ def train(texts: DataFrame, text_column: str = "text", seed: int = 23) -> Langua
         .groupBy("context", "dish").agg(F.sum("count").alias("count"))
     seats = stored(pairs.groupBy("context").agg(F.sort_array(F.collect_list(F.struct("dish", "count"))).alias("cells"))
                    .select("context", F.col("cells.dish").alias("dishes"), F.col("cells.count").alias("counts"),
-                           F.array().cast("array<long>").alias("table_dish"), F.array().cast("array<long>").alias("guests")),
+                           F.array().cast("array<long>").alias("tables")),
                    "lm-seats")
     by_count = words.groupBy("count").agg(F.count("*").alias("words")).orderBy("count").toPandas()
     rare, spread = by_count["count"].to_numpy(), by_count["words"].to_numpy().copy()
@@ -199,13 +223,13 @@ def train(texts: DataFrame, text_column: str = "text", seed: int = 23) -> Langua
     for k in range(BURN_IN + SAMPLES):
         shared = np.r_[parent[:dishes], max(1 - parent[:dishes].sum(), even)]
         seats = stored(seats.repartition(len(rows), "context").mapInArrow(sweep(shared, discount, seed + k), seats.schema), "lm-seats")
-        seated = [(r.context, np.array(r.dishes), Restaurant(np.array(r.counts), (np.array(r.table_dish), np.array(r.guests)), discount))
+        seated = [(r.context, np.array(r.dishes), Restaurant(np.array(r.counts), np.array(r.tables), discount))
                   for r in seats.toLocalIterator()]
         sent = np.zeros(dishes + 1, dtype=np.int64)
         for _, names, place in seated:
-            sent[names] += place.tables_by_dish()
+            sent[names] += place.tables
         guests = np.r_[model.counts[:dishes] - followed[:dishes] + sent[:dishes], np.repeat(rare, copies)]
-        root = Restaurant(guests, None if previous is None else regrouped(previous, guests), discount, times)
+        root = Restaurant(guests, None if previous is None else previous.tables, discount, times)
         for _ in range(MOVES):
             root.reseat(np.full(len(guests), even), random)
         own, left = root.chances()
@@ -224,18 +248,6 @@ def train(texts: DataFrame, text_column: str = "text", seed: int = 23) -> Langua
     return model
 
 
-def regrouped(before: Restaurant, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The former tables with as many guests as there are now: changes fall on a dish's largest table."""
-    order = np.lexsort((-before.guests, before.dish))
-    dish, guests = before.dish[order], before.guests[order].copy()
-    change = count - before.count
-    first = np.searchsorted(dish, np.arange(len(count)))
-    guests[first] += change
-    short = np.unique(dish[first[guests[first] < 1]])
-    kept = ~np.isin(dish, short)
-    return np.r_[dish[kept], short], np.r_[guests[kept], count[short]]
-
-
 def score_task(model: LanguageModel) -> Callable:
     """A task that adds up what its words tell; words that were not sent along become rows of their own."""
     known, contexts, dishes = model.known, len(model.after), len(model.alone)

@@ -159,6 +159,26 @@ def test_dialogues_from_every_side(spark):
     assert got[1, "bob", 1].trained == [] and got[1, "ann", 0].n_turns == 4
 
 
+@pytest.mark.parametrize("guests", [6, 50, 400])
+def test_tables_of_a_dish_follow_the_restaurant_process(guests):
+    discount, weight, chance = 0.7, 0.1 * guests, np.array([0.0, 1.0])
+    for n in range(1, guests):
+        chance = np.r_[chance * np.maximum(n - discount * np.arange(len(chance)), 0), 0] + weight * np.r_[0, chance]
+        chance /= chance.sum()
+    mean = (chance * np.arange(len(chance))).sum()
+    spread = ((chance * np.arange(len(chance)) ** 2).sum() - mean ** 2) ** 0.5
+    got = language_model.draw_tables(np.full(20000, guests), np.full(20000, weight), discount, np.random.default_rng(1))
+    assert abs(got.mean() - mean) < 0.03 * mean and abs(got.std() - spread) < 0.05 * spread
+
+
+def test_tables_grow_with_the_guests():
+    # A frequent dish beside many rare ones sends its share of the tables to the parent.
+    count, base = np.r_[100_000, np.ones(10_000, np.int64)], np.r_[0.01, np.full(10_000, 0.99 / 10_000)]
+    place = language_model.Restaurant(count, None, 0.7)
+    place.reseat(base, np.random.default_rng(2))
+    assert 60 < place.tables[0] < 150 and (place.tables[1:] == 1).all()
+
+
 def test_language_model_counts_and_held_out_likelihood(spark, corpus, monkeypatch):
     for name, value in (("KNOWN", 150), ("DISHES", 60), ("CONTEXTS", 10)):
         monkeypatch.setattr(language_model, name, value)
