@@ -61,6 +61,16 @@ class Hashing:
         return (cells.astype(np.int64) * self.mix).sum(axis=-1)
 
 
+def nearest_names(far: np.ndarray, names: np.ndarray, k: int) -> np.ndarray:
+    """Places of the ``k`` nearest different names, each at its smallest distance; ties go to the smaller name."""
+    order, size = np.lexsort((names, far)), k
+    while True:
+        first = np.sort(np.unique(names[order[:size]], return_index=True)[1])
+        if len(first) >= k or size >= len(order):
+            return order[first[:k]]
+        size *= 4
+
+
 def search_task(ids: np.ndarray, queries: np.ndarray, hashing: Hashing | None, k: int) -> Callable:
     """A task that finds its ``k`` nearest candidates of every query; without hashing, of all its vectors."""
 
@@ -89,7 +99,7 @@ def search_task(ids: np.ndarray, queries: np.ndarray, hashing: Hashing | None, k
                 rows = np.flatnonzero(chosen & (names != ids[q]))
                 far = np.sqrt(((vectors[rows] - query) ** 2).sum(axis=1))
                 far, near = np.r_[best[q][0], far], np.r_[best[q][1], names[rows]]
-                top = np.lexsort((near, far))[:k]
+                top = nearest_names(far, near, k)
                 best[q] = far[top], near[top]
         sizes = [len(b[0]) for b in best]
         yield pa.RecordBatch.from_arrays(
@@ -106,7 +116,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10, id_column: str
     ``is_query`` is a condition on the table.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``; ties go to the smaller id.  Null or zero vectors, those with null or non-finite
     components, null ids and vectors of another length than most take no part; rows with the
-    query's own id are no candidates, and repeated rows count once.
+    query's own id are no candidates, and an id in several rows counts once, at its nearest.
 
     Queries are sent to the tasks in blocks of bounded size.  Each task hashes its own vectors, so
     no bucket is ever gathered in one place, however many vectors share it, and vectors are not
@@ -133,7 +143,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10, id_column: str
     def answer(block: list, how: Hashing | None) -> DataFrame:
         ids, queries = np.array([r.vec_id for r in block]), np.array([r.vector for r in block])
         found = rows.select("vec_id", "vector").mapInArrow(search_task(ids, queries, how, k), result)
-        return found.distinct().withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
+        found = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+        return found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
 
     for block in row_blocks(rows.where("asks").select("vec_id", "vector").dropDuplicates(["vec_id"]), QUERIES_PER_PASS):
         part = run_dir(spark, "neighbours-pass")

@@ -145,6 +145,13 @@ def test_neighbours_recall_and_exact_scores(spark):
     assert len(few) == 3 and nearest_neighbours(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_neighbours_of_a_table_with_many_repeated_rows(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(30) for _ in range(25)] + [(3, [1.0, 0.5])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>").coalesce(1)
+    got = sorted(nearest_neighbours(df, F.col("vec_id") == 0).collect(), key=lambda r: r["rank"])
+    assert [(r.vec_id, r.score) for r in got] == [(3, 0.5), (1, 1.0), (2, 2.0)] + [(i, float(i)) for i in range(4, 11)]
+
+
 def test_dialogues_from_every_side(spark):
     # Chat turns made up for the test.
     rows = [(1, 0, "system", "Be brief."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", "Hello"), (1, 70, "ann", None),
