@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partwise.llm import (archive, decontaminate, dialogues, language_model, licenses, mixing, neighbours, simhash,
-                          suffix_dedup, toxicity)
+from partwise.llm import (archive, decontaminate, dialogues, filter_audit, language_model, licenses, mixing,
+                          neighbours, simhash, suffix_dedup, toxicity)
 from partwise.session import run_dir
 
 
@@ -75,3 +75,9 @@ def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     model = language_model.train(docs.where(~held_out))
     return language_model.score_texts(docs, model).withColumn("held_out", held_out)
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """Per language, what each of five quality filters removes at every place of all 120 orders."""
+    counts = filter_audit.failure_counts(table(spark, root, "documents"), table(spark, root, "labels"))
+    return filter_audit.audit_filters(counts, "ABCDE")
