@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partwise.llm import (archive, decontaminate, dialogues, filter_audit, language_model, licenses, mixing,
-                          neighbours, simhash, suffix_dedup, toxicity)
+                          neighbours, simhash, source_divergence, suffix_dedup, toxicity)
 from partwise.session import run_dir
 
 
@@ -81,3 +81,8 @@ def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
     """Per language, what each of five quality filters removes at every place of all 120 orders."""
     counts = filter_audit.failure_counts(table(spark, root, "documents"), table(spark, root, "labels"))
     return filter_audit.audit_filters(counts, "ABCDE")
+
+
+def source_divergences(spark: SparkSession, root: str) -> DataFrame:
+    """Per language and source, how far its words differ from each other source's, and its ten most telling terms."""
+    return source_divergence.source_divergence(table(spark, root, "documents"))
