@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partwise.llm import (archive, decontaminate, dialogues, filter_audit, language_model, licenses, mixing,
-                          neighbours, simhash, source_divergence, suffix_dedup, toxicity)
+from partwise.llm import (archive, decontaminate, dialogues, embedding_dedup, filter_audit, language_model,
+                          licenses, mixing, neighbours, simhash, source_divergence, suffix_dedup, toxicity)
 from partwise.session import run_dir
 
 
@@ -86,3 +86,8 @@ def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
 def source_divergences(spark: SparkSession, root: str) -> DataFrame:
     """Per language and source, how far its words differ from each other source's, and its ten most telling terms."""
     return source_divergence.source_divergence(table(spark, root, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Per embedding, how many others of its label are nearly the same, and the first of its group."""
+    return embedding_dedup.near_duplicate_vectors(table(spark, root, "embeddings"))
