@@ -50,49 +50,46 @@ class CoverTree:
     """
 
     def __init__(self, vectors: np.ndarray):
-        self.vectors, self.order = vectors, np.arange(len(vectors))
-        self.centre, self.radius, self.start, self.stop, self.children = [], [], [], [], []
-        self._add(0, 0, len(vectors))
-        waiting = [(0, 2.0)]
+        self.vectors, self.order, none = vectors, np.arange(len(vectors)), np.zeros(0, dtype=int)
+        levels = [(np.array([0]), distances(vectors, vectors[:1]).max(axis=0), np.array([0]), np.array([len(vectors)]))]
+        self.children, waiting = [none], [(0, 2.0, *(column[0] for column in levels[0]))]
         while waiting:
-            node, cover = waiting.pop()
-            if self.stop[node] - self.start[node] > LEAF and self.radius[node] > SLACK:
-                while cover >= self.radius[node]:
+            node, cover, centre, radius, start, stop = waiting.pop()
+            if stop - start > LEAF and radius > SLACK:
+                while cover >= radius:
                     cover /= 2
-                self.children[node] = self._split(node, cover)
-                waiting += [(child, cover) for child in self.children[node]]
-        self.centre, self.radius, self.start, self.stop = map(np.array, (self.centre, self.radius, self.start, self.stop))
-
-    def _add(self, centre: int, start: int, stop: int) -> int:
-        far = distances(self.vectors[self.order[start:stop]], self.vectors[centre][None])
-        for column, value in ((self.centre, centre), (self.radius, far.max()), (self.start, start), (self.stop, stop), (self.children, ())):
-            column.append(value)
-        return len(self.centre) - 1
-
-    def _split(self, node: int, cover: float) -> np.ndarray:
-        """Balls of radius ``cover`` around the node's own centre and others that no ball holds yet."""
-        start, left, balls = self.start[node], self.order[self.start[node]:self.stop[node]], []
-        candidates = np.array([self.centre[node]])
+                levels.append(self._split(centre, start, stop, cover))
+                self.children[node] = len(self.children) + np.arange(len(levels[-1][0]))
+                self.children += [none] * len(levels[-1][0])
+                large = np.flatnonzero(levels[-1][3] - levels[-1][2] > LEAF)
+                waiting += zip(self.children[node][large], [cover] * len(large), *(column[large] for column in levels[-1]))
+        self.centre, self.radius, self.start, self.stop = map(np.concatenate, zip(*levels))
+        self.leaf = np.array([not len(below) for below in self.children])
+
+    def _split(self, centre: int, start: int, stop: int, cover: float) -> tuple[np.ndarray, ...]:
+        """Balls of radius ``cover`` around ``centre`` and around others that no ball holds yet."""
+        left, candidates, balls = self.order[start:stop].copy(), np.array([centre]), []
         while len(left):
-            near, picked = distances(self.vectors[candidates], self.vectors[candidates]) <= cover, []
-            free = np.ones(len(candidates), dtype=bool)
-            for i in range(len(candidates)):
-                if free[i]:
-                    picked.append(i)
-                    free &= ~near[i]
+            near, free, picked = distances(self.vectors[candidates], self.vectors[candidates]) <= cover, np.ones(len(candidates), dtype=bool), []
+            while free.any():
+                picked.append(free.argmax())
+                free &= ~near[picked[-1]]
+                free[picked[-1]] = False
             centres = candidates[picked]
-            far = distances(self.vectors[left], self.vectors[centres])
-            own = far.argmin(axis=1)
-            own[np.flatnonzero(far[np.arange(len(left)), own] > cover)] = -1
-            balls += [(int(c), left[own == i]) for i, c in enumerate(centres)]
-            left = left[own < 0]
+            dots = self.vectors[left] @ self.vectors[centres].T
+            own = dots.argmax(axis=1)
+            far = np.sqrt(np.maximum(0, 2 - 2 * dots[np.arange(len(left)), own]))
+            # A centre belongs to its own ball, whatever rounding says.
+            held = np.flatnonzero((far <= cover) | np.isin(left, centres))
+            held = held[np.argsort(own[held], kind="stable")]
+            cuts = np.searchsorted(own[held], np.arange(len(centres)))
+            balls.append((centres, np.maximum.reduceat(far[held], cuts), start + cuts))
+            self.order[start:start + len(held)] = left[held]
+            start += len(held)
+            left = np.delete(left, held)
             candidates = left[:CANDIDATES]
-        nodes = []
-        for centre, members in balls:
-            self.order[start:start + len(members)] = members
-            nodes.append(self._add(centre, start, start + len(members)))
-            start += len(members)
-        return np.array(nodes)
+        centres, radius, starts = map(np.concatenate, zip(*balls))
+        return centres, radius, starts, np.r_[starts[1:], stop]
 
 
 class Groups:
@@ -144,42 +141,59 @@ class Side:
         return total
 
 
+def link_leaves(a: Side, b: Side, groups: Groups, threshold: float, x: int, ys: np.ndarray) -> None:
+    """Compare the vectors of leaf ``x`` of ``a`` with those of the leaves ``ys`` of ``b``."""
+    left, sizes = a.members(x), b.tree.stop[ys] - b.tree.start[ys]
+    right = b.tree.order[np.arange(sizes.sum()) + np.repeat(b.tree.start[ys] - np.cumsum(sizes) + sizes, sizes)]
+    for rows in np.array_split(left, -(-len(left) * len(right) // HELD)):
+        close = a.tree.vectors[rows] @ b.tree.vectors[right].T >= threshold
+        if close.any():
+            a.found[rows] += close @ b.weights[right]
+            if a is not b:
+                b.found[right] += a.weights[rows] @ close
+            i, j = np.nonzero(close)
+            groups.join(rows[i] + a.offset, right[j] + b.offset)
+
+
 def link_blocks(a: Side, b: Side, groups: Groups, threshold: float) -> None:
     """Find every pair of a vector of ``a`` and one of ``b`` whose cosine is ``threshold`` or more.
 
     ``b`` may be ``a`` itself; each pair is then met from both ends, and every vector meets itself.
     """
     reach, waiting = np.sqrt(2 - 2 * threshold), [(0, 0)]
+    if a.tree.leaf[0] and b.tree.leaf[0]:
+        link_leaves(a, b, groups, threshold, 0, np.array([0]))
+        return
     while waiting:
         x, y = waiting.pop()
-        if not len(a.tree.children[x]) and not len(b.tree.children[y]):
-            left, right = a.members(x), b.members(y)
-            for rows in np.array_split(left, -(-len(left) * len(right) // HELD)):
-                close = a.tree.vectors[rows] @ b.tree.vectors[right].T >= threshold
-                a.found[rows] += close @ b.weights[right]
-                if a is not b:
-                    b.found[right] += a.weights[rows] @ close
-                i, j = np.nonzero(close)
-                groups.join(rows[i] + a.offset, right[j] + b.offset)
-            continue
         left, right = a.below(x), b.below(y)
+        left = left[np.argsort(a.tree.radius[left])]
         for rows in np.array_split(left, -(-len(left) * len(right) // HELD)):
-            apart = distances(a.tree.vectors[a.tree.centre[rows]], b.tree.vectors[b.tree.centre[right]])
-            balls = a.tree.radius[rows][:, None] + b.tree.radius[right]
-            whole = apart + balls <= reach - SLACK
-            i, j = np.nonzero(whole)
-            a.add(rows[i], b.weight(right[j]))
+            # Far pairs go by the largest radius of these rows, before each pair's own radii are looked at.
+            most = reach + SLACK + a.tree.radius[rows[-1]] + b.tree.radius[right]
+            dots = a.tree.vectors[a.tree.centre[rows]] @ b.tree.vectors[b.tree.centre[right]].T
+            i, j = np.nonzero(dots >= 1 - np.minimum(most, 2) ** 2 / 2 - SLACK)
+            apart, i, j = np.sqrt(np.maximum(0, 2 - 2 * dots[i, j])), rows[i], right[j]
+            balls = a.tree.radius[i] + b.tree.radius[j]
+            whole, leaves = apart + balls <= reach - SLACK, a.tree.leaf[i] & b.tree.leaf[j]
+            open_ = ~whole & (apart - balls <= reach + SLACK)
+            waiting += zip(i[open_ & ~leaves], j[open_ & ~leaves])
+            xs, ys = i[open_ & leaves], j[open_ & leaves]
+            cuts = np.flatnonzero(np.diff(xs)) + 1
+            for first, some in zip(np.r_[0, cuts], np.split(ys, cuts)):
+                if len(some):
+                    link_leaves(a, b, groups, threshold, xs[first], some)
+            i, j = i[whole], j[whole]
+            a.add(i, b.weight(j))
             if a is not b:
-                b.add(right[j], a.weight(rows[i]))
-            groups.join(a.tree.centre[rows[i]] + a.offset, b.tree.centre[right[j]] + b.offset)
-            for side, nodes in ((a, rows[i]), (b, right[j])):
+                b.add(j, a.weight(i))
+            groups.join(a.tree.centre[i] + a.offset, b.tree.centre[j] + b.offset)
+            for side, nodes in ((a, i), (b, j)):
                 # Every vector of either ball is linked with the other's centre.
                 for node in np.unique(nodes[~side.joined[nodes]]):
                     side.joined[node] = True
                     members = side.members(node) + side.offset
                     groups.join(members, np.full(len(members), side.tree.centre[node] + side.offset))
-            i, j = np.nonzero(~whole & (apart - balls <= reach + SLACK))
-            waiting += zip(rows[i], right[j])
 
 
 def compared_blocks(threshold: float) -> Callable:
