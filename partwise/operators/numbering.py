@@ -1,8 +1,8 @@
-"""Consecutive numbers for the rows of a large table, without bringing them together in one task."""
+"""Places and running counts over the rows of a large table, without bringing them together in one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partwise.session import run_dir
@@ -11,23 +11,39 @@ from partwise.session import run_dir
 PLACE_BITS = 33
 
 
-def number_rows(df: DataFrame, *order: str, into: str = "idx") -> DataFrame:
-    """Add ``into``: each row's place, from 0, in the order of the columns ``order``.
-
-    The table is sorted over ranges and stored in the shared folder, so that the numbers stay as they are
-    however often the result is read.  Only the number of rows of each range reaches the driver.  Rows
-    that agree in all of ``order`` are numbered in any order.
-    """
-    spark = df.sparkSession
-    path = run_dir(spark, "numbered")
+def _sorted(df: DataFrame, order: tuple[str, ...], into: str) -> DataFrame:
+    """The rows sorted over ranges and stored, so that their ids stay as they are however often they are read."""
+    spark, path = df.sparkSession, run_dir(df.sparkSession, "sorted")
     placed = df.orderBy(*order).withColumn(into, F.monotonically_increasing_id())
     placed.write.parquet(path)
-    placed = spark.read.schema(placed.schema).parquet(path)
+    return spark.read.schema(placed.schema).parquet(path)
+
+
+def _shifted(placed: DataFrame, into: str, place: Column, rows: Column, shift_of) -> DataFrame:
+    """``place`` plus what all earlier ranges hold; one number for each range reaches the driver."""
     part = F.shiftright(into, PLACE_BITS)
     starts, total = [], 0
-    for number, rows in sorted(placed.groupBy(part).count().collect()):
-        starts.append((number, total - (number << PLACE_BITS)))
-        total += rows
-    shift = spark.createDataFrame(starts, "numbered_part long, shift long")
-    return placed.join(F.broadcast(shift), part == F.col("numbered_part")).select(
-        *df.columns, (F.col(into) + F.col("shift")).alias(into))
+    for number, counted in sorted(placed.groupBy(part).agg(rows).collect()):
+        starts.append((number, shift_of(number, total)))
+        total += counted
+    shifts = placed.sparkSession.createDataFrame(starts, "sorted_part long, shift long")
+    columns = [c for c in placed.columns if c != into]
+    return placed.withColumn("place_in_part", place).join(F.broadcast(shifts), part == F.col("sorted_part")).select(
+        *columns, (F.col("place_in_part") + F.col("shift")).alias(into))
+
+
+def number_rows(df: DataFrame, *order: str, into: str = "idx") -> DataFrame:
+    """Add ``into``: each row's place, from 0, in the order of the columns ``order``.
+
+    Rows that agree in all of ``order`` are numbered in any order.
+    """
+    return _shifted(_sorted(df, order, into), into, F.col(into), F.count("*"),
+                    lambda part, total: total - (part << PLACE_BITS))
+
+
+def count_before(df: DataFrame, counted: str, *order: str, into: str = "before") -> DataFrame:
+    """Add ``into``: how many rows for which the boolean column ``counted`` holds come earlier in ``order``."""
+    one = F.when(F.col(counted), 1).otherwise(0)
+    earlier = Window.partitionBy(F.shiftright(into, PLACE_BITS)).orderBy(into).rowsBetween(Window.unboundedPreceding, -1)
+    return _shifted(_sorted(df, order, into), into, F.coalesce(F.sum(one).over(earlier), F.lit(0)), F.sum(one),
+                    lambda part, total: total)

@@ -13,6 +13,7 @@ from partwise.functions.columns import (
 )
 from partwise.operators.attributes import pivot_posts
 from partwise.operators.prefix_join import prefix_matches
+from partwise.operators.prefix_ranges import prefix_ranges, range_aggregates
 
 PART_KEYS = ("name", "unit_price", "quantity", "coc", "material", "machining_process",
              "cad_name", "status", "type")
@@ -58,44 +59,49 @@ def part_table(posts: DataFrame, postmeta: DataFrame, more_keys: Sequence[str] =
 
 
 def name_features(part_names: DataFrame, summary: DataFrame, drawings: DataFrame | None = None) -> DataFrame:
-    """Drawing-match features per distinct part name (names with at least one match).
-
-    The prefix join pairs each name with the names of the drawings it
-    prefixes, and their summaries are attached to the pairs found; all
-    features are then one aggregation over those pairs, keyed by the part
-    name, so repeated part names cost nothing extra.  ``drawings`` may give
-    the summary's names where they are cheaper to get (see
-    ``drawings.drawing_names``).
+    """Drawing-match features per distinct part name (names with at least one match), without the lists.
+
+    The summaries of all drawings that start with a name are aggregated over the
+    name's range in the sorted drawings, so a short name costs no more than a
+    long one (see ``prefix_ranges``).  ``drawings`` may give the summary's names
+    where they are cheaper to get (see ``drawings.drawing_names``).
     """
-    names = part_names.select("name").distinct()
-    summary = summary.withColumnRenamed("name", "name_drawing")
-    drawn = summary.select("name_drawing") if drawings is None else drawings.select(F.col("name").alias("name_drawing"))
-    matches = prefix_matches(names, "name", drawn, "name_drawing").join(summary, "name_drawing")
+    drawn = (summary if drawings is None else drawings).select("name").distinct()
+    places, ranges = prefix_ranges(part_names.select("name").distinct(), drawn)
     mats = F.struct(*[F.col(f"material_category_level_{k}_set").alias(f"l{k}") for k in (1, 2, 3)])
-    vol_max = F.coalesce(F.array_max("enclosing_cuboid_volumes_set"), F.lit(0.0))
-    agg = matches.groupBy("name").agg(
-        F.count("*").alias("num_werk_results"),
-        F.array_sort(F.collect_set("name_drawing")).alias("_names"),
-        F.min_by(mats, F.col("name_drawing")).alias("_first"),
-        (F.min(mats) == F.max(mats)).alias("_same"),
-        F.avg("number_of_nominal_sizes").alias("average_number_of_nominal_sizes"),
-        F.avg("average_tolerance").alias("average_tolerance"),
-        F.avg("tolerance_01").alias("average_tolerance_01"),
-        F.avg("tolerance_001").alias("average_tolerance_001"),
-        F.avg("tolerance_0001").alias("average_tolerance_0001"),
-        F.avg("number_of_pages").alias("average_num_pages_per_result"),
-        F.max(vol_max).alias("_vmax"),
-        F.array_sort(F.collect_set("enclosing_cuboid_volumes_set"))
-        .alias("enclosing_cuboid_volumes_set_of_sets"),
-    )
-    return agg.select(
+    means = dict(zip(MEAN_COLUMNS[:6], ("number_of_nominal_sizes", "average_tolerance", "tolerance_01", "tolerance_001",
+                                        "tolerance_0001", "number_of_pages")))
+    blocks = {"n": F.count("*"), "start": F.min("place"), "first": F.min_by(mats, F.col("place")),
+              "least": F.min(mats), "most": F.max(mats),
+              "volume": F.max(F.coalesce(F.array_max("enclosing_cuboid_volumes_set"), F.lit(0.0)))}
+    merged = {"num_werk_results": F.sum("n"), "_first": F.min_by("first", "start"),
+              "_same": (F.min("least") == F.max("most")).cast("int"), "_vmax": F.max("volume")}
+    for name, column in means.items():
+        blocks |= {f"{name}_sum": F.sum(F.col(column).cast("double")), f"{name}_n": F.count(column)}
+        merged[name] = F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_n"))
+    found = range_aggregates(ranges, summary.join(places, "name"), places.count(), blocks, merged)
+    return found.select(
         "name", "num_werk_results",
-        F.concat(F.lit("["), F.array_join("_names", ", "), F.lit("]")).alias("werk_names_list"),
-        *[F.col("_first")[f"l{k}"].alias(f"first_material_category_level_{k}_set")
-          for k in (1, 2, 3)],
-        F.col("_same").cast("int").alias("_same"),
-        *MEAN_COLUMNS[:6], F.col("_vmax"), "enclosing_cuboid_volumes_set_of_sets",
-    )
+        *[F.col("_first")[f"l{k}"].alias(f"first_material_category_level_{k}_set") for k in (1, 2, 3)],
+        "_same", *means, "_vmax")
+
+
+def match_lists(part_names: DataFrame, drawings: DataFrame) -> DataFrame:
+    """Per distinct part name with a match, the sorted names of the drawings it prefixes.
+
+    Where ``drawings`` has ``enclosing_cuboid_volumes_set`` besides ``name``, also
+    the distinct ones of these sets.  The lists hold an entry for each match, so
+    only they are made from the pairs of part and drawing name.
+    """
+    names = part_names.select("name").distinct()
+    named = drawings.withColumnRenamed("name", "name_drawing")
+    pairs = prefix_matches(names, "name", named.select("name_drawing"), "name_drawing")
+    listed = F.concat(F.lit("["), F.array_join(F.array_sort(F.collect_set("name_drawing")), ", "), F.lit("]"))
+    lists = [listed.alias("werk_names_list")]
+    if "enclosing_cuboid_volumes_set" in named.columns:
+        pairs = pairs.join(named, "name_drawing")
+        lists.append(F.array_sort(F.collect_set("enclosing_cuboid_volumes_set")).alias("enclosing_cuboid_volumes_set_of_sets"))
+    return pairs.groupBy("name").agg(*lists)
 
 
 def part_names(posts: DataFrame, postmeta: DataFrame) -> DataFrame:
@@ -114,12 +120,12 @@ def part_names(posts: DataFrame, postmeta: DataFrame) -> DataFrame:
 
 def part_features(parts: DataFrame, summary: DataFrame, names: DataFrame | None = None,
                   drawings: DataFrame | None = None) -> DataFrame:
-    """The part rows with every drawing-match feature (parts with no match get the defaults).
+    """The part rows with every drawing-match feature but the lists (parts with no match get the defaults).
 
     ``names`` may give the distinct part names (see ``part_names``) and
     ``drawings`` the distinct drawing names; by default they are taken from
-    ``parts`` and ``summary``.  No match: count 0, found 0,
-    sets and means null, consistency 0 (null for a null or empty name),
+    ``parts`` and ``summary``.  The lists are a join away (``match_lists``).  No
+    match: count 0, found 0, sets and means null, consistency 0 (null for a null or empty name),
     volume 0 with bucket '[0-1)' and log -999999.
     """
     feats = name_features(names if names is not None else parts.select("name"), summary, drawings)
@@ -131,7 +137,6 @@ def part_features(parts: DataFrame, summary: DataFrame, names: DataFrame | None
         *parts.columns,
         F.coalesce("num_werk_results", F.lit(0)).cast("bigint").alias("num_werk_results"),
         found.cast("int").alias("found_werk"),
-        "werk_names_list",
         "first_material_category_level_1_set", "first_material_category_level_2_set",
         "first_material_category_level_3_set",
         F.when(named, F.coalesce("_same", F.lit(0))).cast("int")
@@ -146,7 +151,6 @@ def part_features(parts: DataFrame, summary: DataFrame, names: DataFrame | None
         log_volume(vmax).alias("log_max_enclosing_cuboid_volume"),
         cube_root(vmax).alias("cube_root_max_enclosing_cuboid_volume"),
         log_log_volume(vmax).alias("log_log_max_enclosing_cuboid_volume"),
-        "enclosing_cuboid_volumes_set_of_sets",
     )
 
 

@@ -2,7 +2,7 @@
 
 ``Marketplace`` builds each derived table as a lazy DataFrame the first time
 it is asked for and reuses that plan afterwards, so a job asking for several
-outputs shares their common subplans.  Nothing is computed until an action.
+outputs shares their common subplans.  Little is computed before an action.
 """
 
 from __future__ import annotations
@@ -60,8 +60,17 @@ class Marketplace:
 
     @cached_property
     def enriched_parts(self) -> DataFrame:
+        """Parts with their drawing features; the sorted drawing names are stored when this is first asked for."""
         return parts.part_features(self.parts, self.drawing_summary, self.part_names, self.drawing_names)
 
+    @cached_property
+    def matched_names(self) -> DataFrame:
+        return parts.match_lists(self.part_names, self.drawing_names)
+
+    @cached_property
+    def matched_lists(self) -> DataFrame:
+        return parts.match_lists(self.part_names, self.drawing_summary.select("name", "enclosing_cuboid_volumes_set"))
+
     @cached_property
     def part_names(self) -> DataFrame:
         return parts.part_names(self.posts, self.postmeta)

@@ -83,7 +83,8 @@ def part_match_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per part: drawings its name prefixes (count, found flag, sorted names), first match's
     materials and a material consistency flag.
     """
-    return select_columns(_m(spark, root).enriched_parts, ["post_id"] + parts.MATCH_COLUMNS)
+    m = _m(spark, root)
+    return select_columns(m.enriched_parts.join(m.matched_names, "name", "left"), ["post_id"] + parts.MATCH_COLUMNS)
 
 
 def part_mean_features(spark: SparkSession, root: str) -> DataFrame:
@@ -97,7 +98,8 @@ def part_volume_features(spark: SparkSession, root: str) -> DataFrame:
     """Per part: the largest enclosing-cuboid volume over matched drawings, its bucket, logarithm
     and cube root, and the volume sets.
     """
-    return select_columns(_m(spark, root).enriched_parts, ["post_id"] + parts.VOLUME_COLUMNS)
+    m = _m(spark, root)
+    return select_columns(m.enriched_parts.join(m.matched_lists, "name", "left"), ["post_id"] + parts.VOLUME_COLUMNS)
 
 
 def price_training_table(spark: SparkSession, root: str) -> DataFrame:

@@ -77,7 +77,7 @@ def _publishable_parts(m: Marketplace) -> DataFrame:
         F.col("ID").alias("post_id"), "post_author", "post_date", "post_date_gmt", "post_title",
         "post_status", "post_modified_gmt")
     enriched = parts.part_features(typed, m.drawing_summary, m.part_names, m.drawing_names)
-    return enriched.join(posts, "post_id", "left")
+    return enriched.join(m.matched_lists, "name", "left").join(posts, "post_id", "left")
 
 
 def price_training_table(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
