@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partwise.operators.numbering import number_rows
+
 DEFAULT_FEATURES = ("average_tolerance_01_bucketed", "average_tolerance_001_bucketed",
                     "average_tolerance_0001_bucketed")
 #: Features that may be added to the default ones.
@@ -16,8 +18,6 @@ OPTIONAL_FEATURES = ("max_enclosing_cuboid_volume_bucketed", "average_number_of_
                      "quantity_bucket", "machining_process")
 SPLIT_SEED = 42
 TEST_FRACTION = 0.2
-MAX_VOCABULARY = 100_000
-_SEP = "\u0001"
 
 
 def select_label_features(training: DataFrame, features: Sequence[str] = DEFAULT_FEATURES,
@@ -87,52 +87,45 @@ def train_test_split(df: DataFrame, seed: int = SPLIT_SEED, test_fraction: float
     return hashed.select(*df.columns, split.alias("split"))
 
 
-def category_vocabulary(train_rows: DataFrame, features: Sequence[str] = DEFAULT_FEATURES,
-                        max_size: int = MAX_VOCABULARY) -> list[tuple[str, str, str, int]]:
-    """Distinct non-null training values per feature as ``(feature, value, input_name, idx)``.
+def category_vocabulary(train_rows: DataFrame, features: Sequence[str] = DEFAULT_FEATURES) -> DataFrame:
+    """Distinct non-null training values per feature: ``feature``, ``value``, ``input_name`` and ``idx``.
 
-    The vocabulary is the model's input width, so it is small by nature; its
-    size is checked before it is collected.
+    ``idx`` counts from 0 by the feature's position, then by value in code-point order.
+    The vocabulary may hold any number of values: it is numbered by ranges and stored.
     """
-    stacked = None
-    for pos, f in enumerate(features):
-        part = train_rows.select(F.lit(pos).alias("pos"), F.lit(f).alias("feature"),
-                                 F.col(f).cast("string").alias("value"))
-        stacked = part if stacked is None else stacked.unionByName(part)
-    distinct = stacked.where(F.col("value").isNotNull()).distinct()
-    rows = distinct.limit(max_size + 1).collect()
-    if len(rows) > max_size:
-        raise ValueError(f"vocabulary exceeds {max_size} inputs")
-    ordered = sorted(rows, key=lambda r: (r["pos"], r["value"].encode("utf-8")))
-    return [(r["feature"], r["value"], f"{r['feature']}_{r['value']}", i) for i, r in enumerate(ordered)]
+    stacked = F.array(*[F.struct(F.lit(pos).alias("pos"), F.lit(f).alias("feature"), F.col(f).cast("string").alias("value"))
+                        for pos, f in enumerate(features)])
+    distinct = train_rows.select(F.inline(stacked)).where(F.col("value").isNotNull()).distinct()
+    return number_rows(distinct, "pos", "value").select(
+        "feature", "value", F.concat_ws("_", "feature", "value").alias("input_name"), F.col("idx").cast("int").alias("idx"))
 
 
 def vocabulary_frame(spark: SparkSession, vocab: list[tuple[str, str, str, int]]) -> DataFrame:
     return spark.createDataFrame(vocab, "feature string, value string, input_name string, idx int")
 
 
-def active_indexes(vocab: list[tuple[str, str, str, int]], value_of) -> Column:
-    """Sorted ``array<int>`` of vocabulary indexes whose (feature, value) a row holds.
+def with_active_indexes(rows: DataFrame, vocab: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Add ``active``, the sorted ``array<int>`` of the vocabulary indexes whose (feature, value) a row holds.
 
-    ``value_of(feature)`` gives the row's value column for a feature (or None
-    when the row lacks it).  The lookup is a literal map, so encoding needs
-    no join and no shuffle.
+    Also adds their names, ``active_inputs``.  ``values`` gives each feature's column, in the vocabulary's order.  The vocabulary is joined once for each
+    feature; Spark broadcasts it as long as it is small.
     """
-    if not vocab:
-        return F.array().cast("array<int>")
-    mapping = F.create_map(*[x for f, v, _, i in vocab for x in (F.lit(f + _SEP + v), F.lit(i))])
-    lookups = []
-    for f in dict.fromkeys(f for f, _, _, _ in vocab):
-        col = value_of(f)
-        if col is not None:
-            lookups.append(F.try_element_at(mapping, F.concat(F.lit(f + _SEP), col.cast("string"))))
-    if not lookups:
-        return F.array().cast("array<int>")
-    return F.array_sort(F.array_compact(F.array(*lookups))).cast("array<int>")
-
-
-def encode_features(rows: DataFrame, vocab: list[tuple[str, str, str, int]]) -> DataFrame:
+    out, found, names = rows, [], []
+    for k, (feature, value) in enumerate(values.items()):
+        own = vocab.where(F.col("feature") == feature).select(F.col("value").alias(f"_value_{k}"), F.col("idx").alias(f"_idx_{k}"),
+                                                           F.col("input_name").alias(f"_name_{k}"))
+        out = out.join(own, value.cast("string") == F.col(f"_value_{k}"), "left")
+        found.append(F.col(f"_idx_{k}"))
+        names.append(F.col(f"_name_{k}"))
+    return out.select(*rows.columns, F.array_sort(F.array_compact(F.array(*found).cast("array<int>"))).alias("active"),
+                      F.array_compact(F.array(*names).cast("array<string>")).alias("active_inputs"))
+
+
+def held_features(rows: DataFrame, features: Sequence[str]) -> dict[str, Column]:
+    """The columns of those of the ``features`` that the rows have."""
+    return {f: F.col(f) for f in features if f in rows.columns}
+
+
+def encode_features(rows: DataFrame, vocab: DataFrame, features: Sequence[str] = DEFAULT_FEATURES) -> DataFrame:
     """``post_id`` and its sorted active input indexes; unseen values add nothing."""
-    cols = set(rows.columns)
-    return rows.select("post_id", active_indexes(
-        vocab, lambda f: F.col(f) if f in cols else None).alias("active"))
+    return with_active_indexes(rows, vocab, held_features(rows, features)).select("post_id", "active")

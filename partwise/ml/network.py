@@ -8,6 +8,11 @@ the rows.  Each round broadcasts the weights, every partition of the cells
 runs a few local epochs of mini-batch Adam through ``mapInArrow``, and the
 driver averages the returned weights by row count (federated averaging,
 McMahan et al. 2017).  Only weights cross to the driver.
+
+An input is one value of a category, so a row has few active ones however many
+there are.  The first layer adds up the weights of those alone, a step updates
+only the weights that its batch used, and a partition returns only those that
+its cells use.  The first layer takes 1 KB for each value at the default width.
 """
 
 from dataclasses import dataclass, field
@@ -41,47 +46,58 @@ def init_weights(n_inputs: int, widths: list[int], seed: int) -> list[np.ndarray
     return params
 
 
-def dense_inputs(active: list, n_inputs: int) -> np.ndarray:
-    x = np.zeros((len(active), n_inputs))
+def padded_inputs(active: list) -> np.ndarray:
+    """Index lists as rows of equal length, filled up with -1."""
+    x = np.full((len(active), max((len(a) for a in active if a is not None), default=0)), -1, dtype=np.int64)
     for i, idx in enumerate(active):
         if idx is not None and len(idx):
-            x[i, np.asarray(idx, dtype=np.int64)] = 1.0
+            x[i, :len(idx)] = idx
     return x
 
 
 def forward(params: list[np.ndarray], x: np.ndarray, last_activation: str = "linear"):
-    """Outputs and the per-layer activations kept for backpropagation."""
-    acts = [x]
-    h = x
-    n_layers = len(params) // 2
+    """Outputs and the activations of each layer but the input, kept for backpropagation.
+
+    ``x`` holds the active inputs of each row (see ``padded_inputs``).
+    """
+    z, n_layers = np.zeros((len(x), params[0].shape[1])), len(params) // 2
+    for column in x.T:
+        used = column >= 0
+        z[used] += params[0][column[used]]
+    acts = []
     for layer in range(n_layers):
-        z = h @ params[2 * layer] + params[2 * layer + 1]
-        if layer < n_layers - 1:
-            h = np.maximum(z, 0.0)
-        else:
-            h = np.maximum(z, 0.0) if last_activation == "relu" else z
-        acts.append(h)
-    return h[:, 0], acts
+        z = (acts[-1] @ params[2 * layer] if layer else z) + params[2 * layer + 1]
+        acts.append(np.maximum(z, 0.0) if layer < n_layers - 1 or last_activation == "relu" else z)
+    return acts[-1][:, 0], acts
 
 
 def gradients(params, x, y, w, last_activation="linear"):
-    """Gradient of the weighted mean squared error sum(w (y - p)^2) / sum(w)."""
+    """Gradient of the weighted mean squared error sum(w (y - p)^2) / sum(w).
+
+    Returns the inputs in use and one array for each parameter; that of the first
+    layer has a row for each input in use.
+    """
     pred, acts = forward(params, x, last_activation)
-    n_layers = len(params) // 2
     delta = (2.0 * w * (pred - y) / w.sum())[:, None]
     if last_activation == "relu":
         delta = delta * (acts[-1] > 0)
     grads = [None] * len(params)
-    for layer in range(n_layers - 1, -1, -1):
-        grads[2 * layer] = acts[layer].T @ delta
+    for layer in range(len(params) // 2 - 1, 0, -1):
+        grads[2 * layer] = acts[layer - 1].T @ delta
         grads[2 * layer + 1] = delta.sum(axis=0)
-        if layer > 0:
-            delta = (delta @ params[2 * layer].T) * (acts[layer] > 0)
-    return grads
+        delta = (delta @ params[2 * layer].T) * (acts[layer - 1] > 0)
+    row, column = np.nonzero(x >= 0)
+    used, places = np.unique(x[row, column], return_inverse=True)
+    grads[0], grads[1] = np.zeros((len(used), params[0].shape[1])), delta.sum(axis=0)
+    np.add.at(grads[0], places, delta[row])
+    return used, grads
 
 
 def local_adam(params, x, y, w, epochs, batch_size, lr, last_activation, rng):
-    """Mini-batch Adam over weighted cells; returns the updated parameters."""
+    """Mini-batch Adam over weighted cells; returns the updated parameters.
+
+    Weights of inputs that a batch doesn't use keep their values and moments.
+    """
     params = [p.copy() for p in params]
     m = [np.zeros_like(p) for p in params]
     v = [np.zeros_like(p) for p in params]
@@ -91,22 +107,21 @@ def local_adam(params, x, y, w, epochs, batch_size, lr, last_activation, rng):
         order = rng.permutation(n)
         for start in range(0, n, batch_size):
             sel = order[start:start + batch_size]
-            g = gradients(params, x[sel], y[sel], w[sel], last_activation)
+            used, g = gradients(params, x[sel], y[sel], w[sel], last_activation)
             t += 1
             for i, gi in enumerate(g):
-                m[i] = b1 * m[i] + (1 - b1) * gi
-                v[i] = b2 * v[i] + (1 - b2) * gi * gi
-                mh = m[i] / (1 - b1 ** t)
-                vh = v[i] / (1 - b2 ** t)
-                params[i] -= lr * mh / (np.sqrt(vh) + eps)
+                rows = used if i == 0 else slice(None)
+                m[i][rows] = b1 * m[i][rows] + (1 - b1) * gi
+                v[i][rows] = b2 * v[i][rows] + (1 - b2) * gi * gi
+                mh = m[i][rows] / (1 - b1 ** t)
+                vh = v[i][rows] / (1 - b2 ** t)
+                params[i][rows] -= lr * mh / (np.sqrt(vh) + eps)
     return params
 
 
-def training_cells(encoded: DataFrame, label: str, partitions: int) -> DataFrame:
+def training_cells(encoded: DataFrame, label: str) -> DataFrame:
     """Rows reduced to (active inputs, count, label sum); one shuffle, partial-aggregated."""
-    return (encoded.groupBy("active")
-            .agg(F.count("*").alias("n"), F.sum(label).alias("s"))
-            .repartition(partitions, "active"))
+    return encoded.groupBy("active").agg(F.count("*").alias("n"), F.sum(label).alias("s"))
 
 
 def fit(cells: DataFrame, n_inputs: int, settings: NetworkSettings, label_mean: float,
@@ -117,45 +132,44 @@ def fit(cells: DataFrame, n_inputs: int, settings: NetworkSettings, label_mean:
     rounds = max(1, min(settings.rounds, settings.epochs))
     per_round = [settings.epochs // rounds + (1 if r < settings.epochs % rounds else 0)
                  for r in range(rounds)]
-    sizes = [p.shape for p in params]
     for r, epochs in enumerate(per_round):
-        state = spark.sparkContext.broadcast([p.tolist() for p in params])
+        state = spark.sparkContext.broadcast(params)
 
         def train_partition(batches, state=state, epochs=epochs, r=r):
             from pyspark import TaskContext
             tables = list(batches)
-            if not tables:
+            if not sum(map(len, tables)):
                 return
             table = pa.Table.from_batches(tables)
-            if table.num_rows == 0:
-                return
-            active = table.column("active").to_pylist()
-            n = np.asarray(table.column("n").to_pylist(), dtype=float)
-            s = np.asarray(table.column("s").to_pylist(), dtype=float)
-            x = dense_inputs(active, n_inputs)
-            y = (s / n - label_mean) / label_std
-            start = [np.asarray(p, dtype=float) for p in state.value]
-            part = TaskContext.get().partitionId()
-            rng = np.random.default_rng([settings.seed, r, part])
-            out = local_adam(start, x, y, n, epochs, settings.batch_size, settings.learning_rate,
-                             settings.last_activation, rng)
-            flat = np.concatenate([p.ravel() for p in out])
-            yield pa.RecordBatch.from_pydict({"weight": [float(n.sum())], "params": [flat.tolist()]})
-
-        results = cells.mapInArrow(train_partition, "weight double, params array<double>").collect()
+            x = padded_inputs(table.column("active").to_pylist())
+            # The order in which shuffled cells arrive differs from run to run.
+            order = np.lexsort(x.T) if x.shape[1] else np.arange(len(x))
+            x, n, s = x[order], *(table.column(c).to_numpy()[order].astype(float) for c in ("n", "s"))
+            # Only the weights of inputs that occur here take part.
+            used, places = np.unique(x, return_inverse=True)
+            known = used[used >= 0]
+            x = places.reshape(x.shape) - (len(used) - len(known))
+            start = [state.value[0][known], *state.value[1:]]
+            rng = np.random.default_rng([settings.seed, r, TaskContext.get().partitionId()])
+            out = local_adam(start, x, (s / n - label_mean) / label_std, n, epochs, settings.batch_size,
+                             settings.learning_rate, settings.last_activation, rng)
+            yield pa.RecordBatch.from_pydict({
+                "weight": [float(n.sum())], "used": [known.tobytes()],
+                "changes": [[(a - b).tobytes() for a, b in zip(out, start)]]})
+
+        results = cells.mapInArrow(train_partition, "weight double, used binary, changes array<binary>").collect()
         state.unpersist()
         total = sum(row["weight"] for row in results)
-        avg = sum(np.asarray(row["params"]) * row["weight"] for row in results) / total
-        params, offset = [], 0
-        for shape in sizes:
-            size = int(np.prod(shape))
-            params.append(avg[offset:offset + size].reshape(shape))
-            offset += size
+        params = [p.copy() for p in params]
+        for row in results:
+            used = np.frombuffer(row["used"], dtype=np.int64)
+            for i, change in enumerate(row["changes"]):
+                rows = used if i == 0 else slice(None)
+                params[i][rows] += np.frombuffer(change).reshape(params[i][rows].shape) * (row["weight"] / total)
     return params
 
 
-def predict_column(active: str, params: list[np.ndarray], n_inputs: int, last_activation: str,
-                   label_mean: float, label_std: float):
+def predict_column(active: str, params: list[np.ndarray], last_activation: str, label_mean: float, label_std: float):
     """A pandas UDF column scoring ``active`` index arrays with fixed weights (Arrow batches)."""
     import pandas as pd
     from pyspark.sql.functions import pandas_udf
@@ -164,30 +178,29 @@ def predict_column(active: str, params: list[np.ndarray], n_inputs: int, last_ac
 
     @pandas_udf("double")
     def score(col: pd.Series) -> pd.Series:
-        x = dense_inputs(list(col), n_inputs)
-        pred, _ = forward(weights, x, last_activation)
+        pred, _ = forward(weights, padded_inputs(list(col)), last_activation)
         return pd.Series(pred * label_std + label_mean)
 
     return score(F.col(active))
 
 
-def params_to_rows(params: list[np.ndarray]) -> list[tuple[int, str, int, list[float]]]:
-    rows = []
+def params_to_table(params: list[np.ndarray]) -> pa.Table:
+    """The parameters as rows of (layer, kind, row, values)."""
+    parts = []
     for i, p in enumerate(params):
-        layer, kind = i // 2, "W" if i % 2 == 0 else "b"
-        mat = p if p.ndim == 2 else p[None, :]
-        for r, values in enumerate(mat):
-            rows.append((layer, kind, r, [float(v) for v in values]))
-    return rows
-
-
-def params_from_rows(rows) -> list[np.ndarray]:
-    layers: dict[tuple[int, str], dict[int, list[float]]] = {}
-    for r in rows:
-        layers.setdefault((r["layer"], r["kind"]), {})[r["row"]] = r["values"]
-    params = []
-    for layer in range(max(k[0] for k in layers) + 1):
-        w = layers[(layer, "W")]
-        params.append(np.asarray([w[i] for i in range(len(w))], dtype=float))
-        params.append(np.asarray(layers[(layer, "b")][0], dtype=float))
+        rows = p if p.ndim == 2 else p[None, :]
+        offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+        parts.append(pa.table({
+            "layer": np.full(len(rows), i // 2, dtype=np.int32), "kind": ["Wb"[i % 2]] * len(rows),
+            "row": np.arange(len(rows), dtype=np.int32), "values": pa.ListArray.from_arrays(offsets, rows.ravel())}))
+    return pa.concat_tables(parts)
+
+
+def params_from_table(table: pa.Table) -> list[np.ndarray]:
+    layer, row = (table[c].to_numpy() for c in ("layer", "row"))
+    kind, params = np.array(table["kind"].to_pylist()), []
+    for i in range(2 * (layer.max() + 1)):
+        own = np.flatnonzero((layer == i // 2) & (kind == "Wb"[i % 2]))
+        values = table["values"].take(own[np.argsort(row[own])]).combine_chunks().flatten().to_numpy()
+        params.append(values.reshape(len(own), -1) if i % 2 == 0 else values)
     return params

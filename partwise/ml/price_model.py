@@ -11,15 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partwise.functions.columns import exponential_label, tolerance_bands
-from partwise.ml.features import (
-    DEFAULT_FEATURES, active_indexes, category_vocabulary, vocabulary_frame,
-)
+from partwise.ml.features import DEFAULT_FEATURES, category_vocabulary, held_features, with_active_indexes
 from partwise.ml.network import (
-    NetworkSettings, fit, params_from_rows, params_to_rows, predict_column, training_cells,
+    NetworkSettings, fit, params_from_table, params_to_table, predict_column, training_cells,
 )
 
-#: Shares of the training rows that are trained side by side; raise it for large inputs.
-TRAINING_PARTITIONS = 8
+#: Distinct combinations of inputs that one task trains on.
+CELLS_PER_TASK = 4096
 RATIO_CAP = 10.0
 
 SETTINGS_SCHEMA = ("model_name string, model_inputs array<string>, list_of_relu_layer_widths array<int>, "
@@ -32,60 +30,46 @@ SETTINGS_SCHEMA = ("model_name string, model_inputs array<string>, list_of_relu_
 class PriceModel:
     name: str
     features: list[str]
-    vocab: list[tuple[str, str, str, int]]
+    vocab: DataFrame
     params: list[np.ndarray]
     settings: NetworkSettings = field(default_factory=NetworkSettings)
     label_mean: float = 0.0
     label_std: float = 1.0
     target: str = "unit_price"
 
-    @property
-    def n_inputs(self) -> int:
-        return len(self.vocab)
-
-    def active(self, value_of) -> Column:
-        return active_indexes(self.vocab, value_of)
-
     def score(self, active: str) -> Column:
-        return predict_column(active, self.params, self.n_inputs, self.settings.last_activation,
-                              self.label_mean, self.label_std)
+        return predict_column(active, self.params, self.settings.last_activation, self.label_mean, self.label_std)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Rows with a ``prediction`` column; features the model lacks encode to nothing."""
-        cols = set(rows.columns)
-        encoded = rows.withColumn("active", self.active(lambda f: F.col(f) if f in cols else None))
+        encoded = with_active_indexes(rows, self.vocab, held_features(rows, self.features))
         return encoded.withColumn("prediction", self.score("active"))
 
-    def categorical_features_dict(self) -> dict[str, list[str]]:
-        out = {f: [] for f in self.features}
-        for f, v, _, _ in self.vocab:
-            out[f].append(v)
-        return out
-
     # -- storage -----------------------------------------------------------------
     def save(self, spark: SparkSession, root: str) -> str:
         """Write weights, vocabulary and settings as Parquet tables below ``root/name``."""
         base = f"{root.rstrip('/')}/{self.name}"
         s = self.settings
-        settings_row = [(self.name, [v[2] for v in self.vocab], list(s.layer_widths),
-                         json.dumps(self.categorical_features_dict(), ensure_ascii=False), s.epochs,
+        # The settings are one row by definition, with every input's name in it.
+        inputs, values = [], {f: [] for f in self.features}
+        for feature, value, name, _ in self.vocab.orderBy("idx").toLocalIterator():
+            inputs.append(name)
+            values[feature].append(value)
+        settings_row = [(self.name, inputs, list(s.layer_widths), json.dumps(values, ensure_ascii=False), s.epochs,
                          s.batch_size, float(s.learning_rate), self.target, s.last_activation, s.loss,
                          list(self.features), float(self.label_mean), float(self.label_std),
                          s.rounds, s.seed)]
         spark.createDataFrame(settings_row, SETTINGS_SCHEMA).write.mode("overwrite").parquet(f"{base}/settings")
-        vocabulary_frame(spark, self.vocab).write.mode("overwrite").parquet(f"{base}/vocabulary")
-        spark.createDataFrame(params_to_rows(self.params),
-                              "layer int, kind string, row int, values array<double>") \
-            .write.mode("overwrite").parquet(f"{base}/weights")
+        self.vocab.write.mode("overwrite").parquet(f"{base}/vocabulary")
+        spark.createDataFrame(params_to_table(self.params)).write.mode("overwrite").parquet(f"{base}/weights")
         return base
 
     @classmethod
     def load(cls, spark: SparkSession, root: str, name: str) -> PriceModel:
         base = f"{root.rstrip('/')}/{name}"
         s = spark.read.parquet(f"{base}/settings").collect()[0]
-        vocab = sorted(((r["feature"], r["value"], r["input_name"], r["idx"])
-                        for r in spark.read.parquet(f"{base}/vocabulary").collect()), key=lambda v: v[3])
-        params = params_from_rows(spark.read.parquet(f"{base}/weights").collect())
+        vocab = spark.read.parquet(f"{base}/vocabulary")
+        params = params_from_table(spark.read.parquet(f"{base}/weights").toArrow())
         settings = NetworkSettings(list(s["list_of_relu_layer_widths"]), s["epochs"], s["batch_size"],
                                    s["learning_rate"], s["last_neuron_activation"], s["loss_function"],
                                    s["rounds"], s["seed"])
@@ -102,10 +86,11 @@ class PriceModel:
 
 def train_price_model(train_rows: DataFrame, name: str, features: Sequence[str] = DEFAULT_FEATURES,
                       label: str = "part_price_label", settings: NetworkSettings | None = None,
-                      partitions: int = TRAINING_PARTITIONS) -> PriceModel:
+                      partitions: int | None = None) -> PriceModel:
     """Fit the network on labelled feature rows; empty input is an error.
 
-    The weights depend on ``partitions``, which are trained side by side, and not on the cluster.
+    The weights depend on ``partitions``, which are trained side by side, and not on the
+    cluster; by default their number follows from the distinct combinations of inputs.
     """
     settings = settings or NetworkSettings()
     stats = train_rows.agg(F.count("*").alias("n"), F.avg(label).alias("mean"),
@@ -114,12 +99,11 @@ def train_price_model(train_rows: DataFrame, name: str, features: Sequence[str]
         raise ValueError("no training rows")
     std = stats["std"] if stats["std"] and stats["std"] > 0 else 1.0
     vocab = category_vocabulary(train_rows, features)
-    cols = set(train_rows.columns)
-    encoded = train_rows.select(label, active_indexes(vocab, lambda f: F.col(f) if f in cols else None)
-                                .alias("active"))
-    cells = training_cells(encoded, label, partitions).persist()
+    encoded = with_active_indexes(train_rows, vocab, held_features(train_rows, features)).select(label, "active")
+    cells = training_cells(encoded, label).persist()
     try:
-        params = fit(cells, len(vocab), settings, float(stats["mean"]), float(std))
+        partitions = partitions or -(-cells.count() // CELLS_PER_TASK)
+        params = fit(cells.repartition(partitions, "active"), vocab.count(), settings, float(stats["mean"]), float(std))
     finally:
         cells.unpersist()
     return PriceModel(name, list(features), vocab, params, settings, float(stats["mean"]), float(std))
@@ -231,10 +215,10 @@ def score_feature_requests(model: PriceModel, requests: DataFrame) -> DataFrame:
     valid = F.try_parse_json("body").isNotNull() & F.col("body").rlike(r"^\s*\{")
     body = F.when(valid, F.from_json("body", "map<string,string>"))
     rows = requests.select("request_id", body.alias("b"))
-    encoded = rows.withColumn("active", model.active(lambda f: F.try_element_at(F.col("b"), F.lit(f))))
-    names = F.array(*[F.lit(v[2]) for v in model.vocab]) if model.vocab else F.array().cast("array<string>")
+    values = {f: F.try_element_at(F.col("b"), F.lit(f)) for f in model.features}
+    encoded = with_active_indexes(rows, model.vocab, values)
     return encoded.select(
         "request_id",
         F.when(F.col("b").isNotNull(), model.score("active")).alias("prediction"),
-        F.transform("active", lambda i: F.element_at(names, i + 1)).alias("active_inputs"),
+        "active_inputs",
         F.array(*[F.lit(f) for f in model.features]).alias("features"))

@@ -77,7 +77,7 @@ def _splits(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 def category_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """The model's input vocabulary: distinct training values per feature as indexed input names."""
     train, _ = _splits(spark, root)
-    return feat.vocabulary_frame(spark, feat.category_vocabulary(train))
+    return feat.category_vocabulary(train)
 
 
 def encode_features(spark: SparkSession, root: str) -> DataFrame:

@@ -58,10 +58,11 @@ def _rows(spark, n, seed):
 def test_vocabulary_and_encoding(spark):
     rows = _rows(spark, 50, 1)
     vocab = features.category_vocabulary(rows, ("f1", "f2", "f3"))
-    assert [v[2] for v in vocab] == ["f1_a", "f1_b", "f1_c", "f2_x", "f2_y"]
+    assert [(v.input_name, v.idx) for v in vocab.orderBy("idx").collect()] == [
+        ("f1_a", 0), ("f1_b", 1), ("f1_c", 2), ("f2_x", 3), ("f2_y", 4)]
     probe = spark.createDataFrame([(1, "b", "y", "q"), (2, "unseen", None, None)],
                                   "post_id bigint, f1 string, f2 string, f3 string")
-    got = {r["post_id"]: r["active"] for r in features.encode_features(probe, vocab).collect()}
+    got = {r["post_id"]: r["active"] for r in features.encode_features(probe, vocab, ("f1", "f2", "f3")).collect()}
     assert got == {1: [1, 4], 2: []}
 
 
@@ -69,15 +70,15 @@ def test_held_out_accuracy_and_round_trip(spark, tmp_path):
     train, test = _rows(spark, 400, 2), _rows(spark, 100, 3)
     settings = NetworkSettings(layer_widths=[16, 8], epochs=60, batch_size=30, learning_rate=0.01, rounds=4)
     model = train_price_model(train, "toy", features=("f1", "f2"), settings=settings, partitions=4)
-    scored = model.transform(test).select("part_price_label", "prediction").toPandas()
+    scored = model.transform(test).orderBy("post_id").select("part_price_label", "prediction").toPandas()
     mse = float(np.mean((scored["prediction"] - scored["part_price_label"]) ** 2))
     baseline = float(np.var(scored["part_price_label"]))
     assert mse < 0.05 * baseline, (mse, baseline)
 
     model.save(spark, str(tmp_path))
     loaded = PriceModel.load(spark, str(tmp_path), "toy")
-    assert loaded.vocab == model.vocab and loaded.features == model.features
-    again = loaded.transform(test).select("prediction").toPandas()["prediction"]
+    assert sorted(loaded.vocab.collect()) == sorted(model.vocab.collect()) and loaded.features == model.features
+    again = loaded.transform(test).orderBy("post_id").select("prediction").toPandas()["prediction"]
     assert np.allclose(again.to_numpy(), scored["prediction"].to_numpy())
 
 
@@ -103,25 +104,25 @@ def test_evaluation_summary_matches_numpy(spark):
     assert row["rows"] == 4 and row["non_positive_predictions"] == 2
 
 
-def _toy_model():
+def _toy_model(spark):
     """A made-up model over the default tolerance-bucket features with fixed random weights."""
     from partwise.ml.network import init_weights
     feats = list(features.DEFAULT_FEATURES)
     values = ["[0-1)", "[1-2)", "[2-4)"]
     vocab = [(f, v, f"{f}_{v}", i) for i, (f, v) in enumerate((f, v) for f in feats for v in values)]
     params = init_weights(len(vocab), [4], seed=3)
-    return PriceModel("toy", feats, vocab, params, NetworkSettings(layer_widths=[4]), 100.0, 10.0)
+    return PriceModel("toy", feats, features.vocabulary_frame(spark, vocab), params, NetworkSettings(layer_widths=[4]), 100.0, 10.0)
 
 
 def _numpy_score(model, active):
-    from partwise.ml.network import dense_inputs, forward
-    pred, _ = forward(model.params, dense_inputs([active], model.n_inputs))
+    from partwise.ml.network import forward, padded_inputs
+    pred, _ = forward(model.params, padded_inputs([active]))
     return float(pred[0] * model.label_std + model.label_mean)
 
 
 def test_score_measure_requests_brute_force(spark):
     from partwise.ml.price_model import score_measure_requests
-    model = _toy_model()
+    model = _toy_model(spark)
     # Made-up requests: tolerances in every band, a missing side, an empty list and broken JSON.
     bodies = {
         1: '{"part_name": "P1", "measures": [{"measure_name": "a", "upper_tolerance": "0.2", "lower_tolerance": "0"},'
@@ -142,7 +143,7 @@ def test_score_measure_requests_brute_force(spark):
 
 def test_score_feature_requests_names_active_inputs(spark):
     from partwise.ml.price_model import score_feature_requests
-    model = _toy_model()
+    model = _toy_model(spark)
     f1, f2, f3 = features.DEFAULT_FEATURES
     bodies = {1: f'{{"{f1}": "[2-4)", "{f3}": "[0-1)", "unknown": "x"}}', 2: f'{{"{f2}": "nope"}}', 3: "[1, 2]"}
     reqs = spark.createDataFrame(list(bodies.items()), "request_id bigint, body string")
@@ -151,3 +152,35 @@ def test_score_feature_requests_names_active_inputs(spark):
     assert math.isclose(got[1].prediction, _numpy_score(model, [2, 6]), rel_tol=1e-9)
     assert got[2].active_inputs == [] and math.isclose(got[2].prediction, _numpy_score(model, []), rel_tol=1e-9)
     assert got[3].prediction is None and got[3].features == list(features.DEFAULT_FEATURES)
+
+
+def test_gradient_equals_differences():
+    """Every weight's gradient against a small change of it, with rows of no, one and two active inputs."""
+    from partwise.ml.network import forward, gradients, init_weights, padded_inputs
+    x, y, w = padded_inputs([[], [1], [0, 3], None, [3]]), np.array([1.0, -2.0, 0.5, 3.0, 1.5]), np.array([1.0, 2.0, 1.0, 3.0, 1.0])
+    # No weight is zero, where the slope isn't defined.
+    params = [p + 0.1 for p in init_weights(5, [4, 3], seed=1)]
+    loss = lambda: float((w * (y - forward(params, x)[0]) ** 2).sum() / w.sum())
+    used, grads = gradients(params, x, y, w)
+    assert used.tolist() == [0, 1, 3]
+    grads[0] = np.array([grads[0][used.tolist().index(i)] if i in used else np.zeros(4) for i in range(5)])
+    for p, g in zip(params, grads):
+        for place in np.ndindex(p.shape):
+            kept, p[place] = p[place], p[place] + 1e-6
+            up, p[place] = loss(), kept - 1e-6
+            assert math.isclose((up - loss()) / 2e-6, g[place], rel_tol=1e-4, abs_tol=1e-6)
+            p[place] = kept
+
+
+def test_200_000_values(spark, tmp_path):
+    """A category of which nearly every row has a value of its own trains, is stored and scores."""
+    rows = spark.range(200_000).select(
+        F.col("id").alias("post_id"), (F.col("id") % 2 * 50 + 10.0).alias("part_price_label"),
+        F.concat(F.lit("text "), F.col("id").cast("string")).alias("f1"), F.when(F.col("id") % 2 == 0, "x").otherwise("y").alias("f2"))
+    settings = NetworkSettings(layer_widths=[8], epochs=2, batch_size=50, learning_rate=0.01, rounds=2)
+    model = train_price_model(rows, "wide", features=("f1", "f2"), settings=settings)
+    assert model.vocab.count() == 200_002 and model.params[0].shape == (200_002, 8)
+    model.save(spark, str(tmp_path))
+    scored = PriceModel.load(spark, str(tmp_path), "wide").transform(rows)
+    error, spread = scored.agg(F.avg(F.pow(F.col("prediction") - F.col("part_price_label"), 2)), F.var_pop("part_price_label")).first()
+    assert error < 0.2 * spread

@@ -63,11 +63,11 @@ def test_log_of_log_volume(spark):
     assert math.isclose(first, 1.0) and others == [None, None, -999999, -999999, None]
 
 
-def material_model() -> PriceModel:
+def material_model(spark) -> PriceModel:
     """A model with made-up weights whose only feature is the level-1 material."""
     name = "first_material_category_level_1_set"
     vocab = [(name, v, f"{name}_{v}", i) for i, v in enumerate(("[Metal]", "[Plastic]"))]
-    return PriceModel("toy", [name], vocab, init_weights(2, [4], seed=5), NetworkSettings(layer_widths=[4]), 100.0, 10.0)
+    return PriceModel("toy", [name], features.vocabulary_frame(spark, vocab), init_weights(2, [4], seed=5), NetworkSettings(layer_widths=[4]), 100.0, 10.0)
 
 
 TITLE_BLOCKS = {
@@ -79,7 +79,7 @@ TITLE_BLOCKS = {
 
 
 def test_title_blocks_are_scored_by_material(spark):
-    model = material_model()
+    model = material_model(spark)
     requests = spark.createDataFrame(list(TITLE_BLOCKS.items()), "request_id bigint, body string")
     got = {r.request_id: tuple(r)[1:] for r in score_title_block_requests(model, requests).collect()}
     known = spark.createDataFrame([("[Metal]",), (None,)], "first_material_category_level_1_set string")
@@ -89,7 +89,7 @@ def test_title_blocks_are_scored_by_material(spark):
 
 
 def test_streamed_requests_are_scored_once_each(spark, tmp_path):
-    model = material_model()
+    model = material_model(spark)
     rows = [(i, "title_block", body) for i, body in TITLE_BLOCKS.items()] + [(5, "other", "{}"), (6, None, None)]
     schema = "request_id bigint, kind string, body string"
     source, out, progress = (f"{tmp_path}/{name}" for name in ("source", "out", "progress"))
