@@ -1,4 +1,4 @@
-"""Table maintenance: key-based appends, deletes into a new version, one-hot columns."""
+"""Table maintenance: key-based appends, deletes, one-hot columns."""
 
 from __future__ import annotations
 
@@ -41,13 +41,6 @@ def delete_where(df: DataFrame, column: str, value) -> DataFrame:
     return df.where(~F.col(column).eqNullSafe(F.lit(value)))
 
 
-def write_version(df: DataFrame, table_root: str, version: str) -> str:
-    """Write the frame as a new version folder of a table; earlier versions stay readable."""
-    path = f"{table_root.rstrip('/')}/version={version}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
-
-
 def one_hot_columns(df: DataFrame, column: str, prefix: str | None = None,
                     values: Sequence | None = None) -> DataFrame:
     """One boolean column per distinct non-null value (``<prefix>_<value>`` or the bare value).

@@ -18,6 +18,7 @@ from partwise.plans.queries import FLAT_COLUMNS, SUMMARY_COLUMNS
 from partwise.session import run_dir
 from partwise.sources import catalog, database, purchase_orders
 from partwise.sources.tables import SOURCE_TABLES, TableSet
+from partwise.sources.versioned import VersionedTable
 
 log = logging.getLogger("partwise")
 
@@ -240,12 +241,14 @@ def one_hot_parts(spark: SparkSession, root: str) -> DataFrame:
 
 def delete_where(spark: SparkSession, root: str, table: str = "wp_posts", column: str = "post_status",
                  value: str = "trash", output: str | None = None) -> DataFrame:
-    """Rows kept after deleting column = value, written as a new version of the table."""
-    out = _out(spark, output, f"{table}-versions")
-    kept = maintenance.delete_where(TableSet(spark, root)[table], column, value)
-    import uuid
-    path = maintenance.write_version(kept, out, uuid.uuid4().hex[:8])
-    return spark.read.parquet(path)
+    """Rows kept after deleting column = value, written as the new version of the table stored at ``output``.
+
+    Whoever reads that table meanwhile gets its old version (see ``VersionedTable``).
+    """
+    rows = TableSet(spark, root)[table]
+    stored = VersionedTable(spark, _out(spark, output, f"{table}-versions"), rows.schema, rows.columns[:1])
+    stored.overwrite(maintenance.delete_where(rows, column, value))
+    return stored.read()
 
 
 def _entity_tables(m: Marketplace) -> dict[str, DataFrame]:

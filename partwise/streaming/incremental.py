@@ -16,6 +16,7 @@ from partwise.operators import drawings
 from partwise.operators.entities import BID_KEYS
 from partwise.operators.reports import monthly_bid_success
 from partwise.functions.columns import calendar_parts, to_int_or
+from partwise.sources.versioned import VersionedTable
 
 POSTMETA_SCHEMA = "meta_id bigint, post_id bigint, meta_key string, meta_value string"
 POSTS_SCHEMA = ("ID bigint, post_author bigint, post_type string, post_title string, post_status string, "
@@ -67,41 +68,37 @@ def po_dedup_stream(spark: SparkSession, source_dir: str, output_dir: str, check
 
 # -- attribute upsert ------------------------------------------------------------------
 
+def attribute_table(spark: SparkSession, table_dir: str, buckets: int = DEFAULT_BUCKETS) -> VersionedTable:
+    """The stored table of current attribute values, one row per (post, key)."""
+    return VersionedTable(spark, table_dir, "post_id bigint, meta_key string, meta_id bigint, meta_value string",
+                          ["post_id", "meta_key"], buckets)
+
+
 def attribute_upsert_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                            available_now: bool = True, max_files: int | None = None):
+                            available_now: bool = True, max_files: int | None = None, buckets: int = DEFAULT_BUCKETS):
     """Upsert the current value of every (post, key) as attribute rows arrive, in any order.
 
-    Each micro-batch reduces its rows to the latest per key and writes them
-    as that batch's slice of the stored table; readers take the highest
-    ``meta_id`` per key across slices (see ``current_attributes``), and
-    ``compact_attributes`` writes that current state as one table.
+    The highest ``meta_id`` wins.  Each micro-batch becomes one change of the
+    stored table (see ``attribute_table``); a batch that is repeated after a stop
+    changes nothing more.
     """
     meta = _read(spark, source_dir, POSTMETA_SCHEMA, max_files).where(
         F.col("meta_key").isNotNull() & (F.col("meta_key") != ""))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.groupBy("post_id", "meta_key").agg(
-            F.max("meta_id").alias("meta_id"), F.max_by("meta_value", "meta_id").alias("meta_value"))
-        latest.write.mode("overwrite").parquet(f"{table_dir}/slices/batch_id={batch_id}")
+        attribute_table(spark, table_dir, buckets).upsert(batch, "meta_id")
 
     writer = meta.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
     return _run(writer, available_now)
 
 
 def current_attributes(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current value per (post, key): the highest ``meta_id`` over all stored slices."""
-    slices = spark.read.parquet(f"{table_dir}/slices")
-    return slices.groupBy("post_id", "meta_key").agg(
-        F.max("meta_id").alias("meta_id"), F.max_by("meta_value", "meta_id").alias("meta_value")
-    ).select("post_id", "meta_key", "meta_id", "meta_value")
+    """The current value per (post, key)."""
+    return attribute_table(spark, table_dir).read()
 
 
 def compact_attributes(spark: SparkSession, table_dir: str, output: str) -> str:
-    """Write the current value per (post, key) as one table at ``output``.
-
-    Readers of the compacted table skip the per-slice aggregation; the
-    slices stay where the stream wrote them.
-    """
+    """Write the current value per (post, key) as a plain table at ``output``, for readers that know only Parquet."""
     current_attributes(spark, table_dir).write.mode("errorifexists").parquet(output)
     return output
 
