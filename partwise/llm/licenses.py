@@ -28,14 +28,39 @@ NOTICES = {
     "apache license 2 0": "apache",
     "under the apache license version": "apache",
     "terms of the apache license": "apache",
-    "under the mit license": "mit",
-    "under the bsd license": "bsd",
+    "permission is hereby granted free of charge": "mit",
+    "redistribution and use in source and binary forms": "bsd",
+    "permission to use copy modify and or distribute": "isc",
     "mozilla public license": "mpl",
     "eclipse public license": "epl",
     "licensed under cc by": "cc-by",
     "creative commons attribution": "cc-by",
     " apache license ": "apache",
+    " bsd license ": "bsd",
+    " isc license ": "isc",
     " mit license ": "mit",
+    " sil open font license ": "ofl",
+    " zlib license ": "zlib",
+}
+#: Short names and identifiers, which a letter would turn into others: they stand word for word.
+NAMES = {
+    "gnu gpl": "gpl",
+    "gnu lgpl": "lgpl",
+    "gnu agpl": "agpl",
+    "mpl license": "mpl",
+    "sil license": "ofl",
+    "spdx license identifier agpl": "agpl",
+    "spdx license identifier apache": "apache",
+    "spdx license identifier bsd": "bsd",
+    "spdx license identifier cc by": "cc-by",
+    "spdx license identifier epl": "epl",
+    "spdx license identifier gpl": "gpl",
+    "spdx license identifier isc": "isc",
+    "spdx license identifier lgpl": "lgpl",
+    "spdx license identifier mit": "mit",
+    "spdx license identifier mpl": "mpl",
+    "spdx license identifier ofl": "ofl",
+    "spdx license identifier zlib": "zlib",
 }
 #: Letters of a notice for each error allowed.
 LETTERS_PER_ERROR = 10
@@ -98,12 +123,13 @@ def fuzzy_places(joined: bytes, notice: str, pattern: regex.Pattern) -> list[tup
 
 
 def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Search every whole text for licence phrases and, with a few errors, for longer notices.
+    """Search every whole text for licence phrases and names and, with a few errors, for longer notices.
 
     Returns ``doc_id``, ``n_words``; of the exact phrases ``n_base`` (all places), ``first_word``
     and ``last_word`` (smallest and largest start) and ``base_labels``; ``labels`` of phrases and
     notices together; ``score``, one less the share of wrong letters of the best match, or 0; and
-    ``notices`` with label, word position and errors of each fuzzy match.  Null texts are empty.
+    ``notices`` with label, word position and errors of each match of a name or notice.  Null texts are
+    empty; repeated rows give a row each.
     """
     notice = StructType().add("label", StringType()).add("word", LongType()).add("errors", IntegerType())
     schema = StructType([docs.select(docs[id_column].alias("doc_id")).schema[0]])
@@ -122,6 +148,7 @@ def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                 base = [(at, label) for phrase, label in PHRASES.items() for at in exact_places(joined, phrase)]
                 fuzzy = [(NOTICES[n], joined.count(b" ", 0, start + 1) - 1, errors, 1 - errors / len(n))
                          for n, pattern in patterns.items() for start, _, errors in fuzzy_places(joined, n, pattern)]
+                fuzzy += [(label, at, 0, 1.0) for name, label in NAMES.items() for at in exact_places(joined, name)]
                 exact = {label for _, label in base}
                 starts = [at for at, _ in base]
                 rows.append((len(words), len(base), min(starts, default=None), max(starts, default=None),

@@ -52,6 +52,29 @@ def test_misspelt_names_without_a_lead_in(spark):
     assert {n.word for n in got[6].notices} == {3}
 
 
+def test_short_names_are_not_taken_for_others(spark):
+    texts = {"under the MPL license": "mpl", "released under the SIL license": "ofl", "under the ISC license": "isc",
+             "under the MS license": "", "SPDX-License-Identifier: BSD-3-Clause": "bsd", "SPDX-License-Identifier: MPL-2.0": "mpl",
+             "SPDX-License-Identifier: MIT": "mit", "released as GNU GPL v3": "gpl", "the zlib licence": "zlib",
+             "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
+             "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd"}
+    got = licenses.find_licenses(spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], COLUMNS)).collect()
+    assert dict(zip(texts, (r.labels for r in sorted(got, key=lambda r: r.doc_id)))) == texts
+
+
+def test_misspelt_notices_are_found_within_their_edit_distance():
+    """Notices spoilt at random: found just if some part of the text is near enough."""
+    rng = random.Random(8)
+    for notice in [n for n in licenses.NOTICES if n[0] != " "] * 4:
+        spoilt = list(notice)
+        for _ in range(rng.randrange(2 * len(notice) // licenses.LETTERS_PER_ERROR + 1)):
+            at = rng.randrange(len(spoilt))
+            spoilt[at:at + 1] = rng.choice([[], ["x"], [spoilt[at], "y"]])
+        text = f" some words {''.join(spoilt)} and more "
+        near = edit_distance(notice, text) <= len(notice) // licenses.LETTERS_PER_ERROR
+        assert bool(licenses.fuzzy_places(text.encode(), notice, licenses.notice_pattern(notice))) == near, (notice, text)
+
+
 def test_each_of_several_notices_is_listed():
     # Misspelt on purpose.
     for notice, text in (("mozilla public license", b" mozilla publik license mozilla public license "),
