@@ -124,12 +124,12 @@ def training_cells(encoded: DataFrame, label: str) -> DataFrame:
     return encoded.groupBy("active").agg(F.count("*").alias("n"), F.sum(label).alias("s"))
 
 
-def fit(cells: DataFrame, n_inputs: int, settings: NetworkSettings, label_mean: float,
+def fit(cells: DataFrame, partitions: int, n_inputs: int, settings: NetworkSettings, label_mean: float,
         label_std: float) -> list[np.ndarray]:
-    """Federated-averaging rounds over the partitions of ``cells``."""
+    """Federated-averaging rounds over the ``partitions`` of ``cells``; a single one has nothing to average."""
     spark = cells.sparkSession
     params = init_weights(n_inputs, settings.layer_widths, settings.seed)
-    rounds = max(1, min(settings.rounds, settings.epochs))
+    rounds = max(1, min(settings.rounds, settings.epochs)) if partitions > 1 else 1
     per_round = [settings.epochs // rounds + (1 if r < settings.epochs % rounds else 0)
                  for r in range(rounds)]
     for r, epochs in enumerate(per_round):

@@ -103,7 +103,7 @@ def train_price_model(train_rows: DataFrame, name: str, features: Sequence[str]
     cells = training_cells(encoded, label).persist()
     try:
         partitions = partitions or -(-cells.count() // CELLS_PER_TASK)
-        params = fit(cells.repartition(partitions, "active"), vocab.count(), settings, float(stats["mean"]), float(std))
+        params = fit(cells.repartition(partitions, "active"), partitions, vocab.count(), settings, float(stats["mean"]), float(std))
     finally:
         cells.unpersist()
     return PriceModel(name, list(features), vocab, params, settings, float(stats["mean"]), float(std))

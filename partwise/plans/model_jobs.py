@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partwise.ml import features as feat
+from partwise.ml.estimator import PriceEstimator
 from partwise.ml.price_model import (
     PriceModel, evaluate_rows, evaluation_summary, histograms, score_feature_requests,
     score_measure_requests, score_title_block_requests, train_price_model,
@@ -21,6 +22,7 @@ from partwise.ml.price_model import (
 from partwise.ml.recommend import mark_recent
 from partwise.ml.recommend import recommend_manufacturers as recommend
 from partwise.operators import estimates, pairs
+from partwise.operators.numbering import number_rows
 from partwise.plans.marketplace import Marketplace
 from partwise.session import run_dir
 from partwise.sources.tables import files_state
@@ -220,6 +222,49 @@ def compare_feature_sets(spark: SparkSession, root: str, output: str | None = No
     return predictions
 
 
+def tuning_candidates(estimator: PriceEstimator) -> dict[str, dict]:
+    """Settings of the price model to choose from."""
+    e = estimator
+    return {"default": {}, "short": {e.epochs: 10, e.batchSize: 32, e.learningRate: 0.01}, "deep": {e.layerWidths: [100, 50, 20, 10]}}
+
+
+def with_folds(rows: DataFrame, folds: int) -> DataFrame:
+    """Add ``fold``, from 1: parts in an order that depends on their ids alone, dealt out in turn."""
+    numbered = number_rows(rows.withColumn("fold_order", feat.split_hash("post_id")), "fold_order", "post_id", into="fold")
+    return numbered.drop("fold_order").withColumn("fold", (F.col("fold") % folds + 1).cast("int"))
+
+
+def tune_price_model(spark: SparkSession, root: str, output: str | None = None, folds: int = 5) -> DataFrame:
+    """Each training part's price as predicted by every candidate model trained on the other folds.
+
+    Logs and writes the mean squared error of each candidate (``errors`` below ``output``), then trains the best
+    one on all training parts and stores it below ``models``, where ``PriceModel.load`` finds it.
+    """
+    output = output or run_dir(spark, "tuned-price-model")
+    train, _ = _splits(spark, root)
+    train, estimator = with_folds(train.drop("split"), folds), PriceEstimator()
+    candidates = tuning_candidates(estimator)
+
+    def predict(candidate: str, fold: int) -> None:
+        model = estimator.fit(train.where(F.col("fold") != fold), candidates[candidate])
+        model.transform(train.where(F.col("fold") == fold)).select(
+            F.lit(candidate).alias("candidate"), "post_id", "fold", F.col("part_price_label").alias("unit_price"), "prediction",
+        ).write.mode("overwrite").parquet(f"{output}/predictions/{candidate}-{fold}")
+
+    runs = [(candidate, fold) for fold in range(1, folds + 1) for candidate in candidates]
+    with ThreadPoolExecutor(TRAINED_TOGETHER) as pool:
+        list(pool.map(predict, *zip(*runs)))
+    predictions = spark.read.parquet(*[f"{output}/predictions/{candidate}-{fold}" for candidate, fold in runs])
+    predictions.groupBy("candidate").agg(
+        F.avg(F.pow(F.col("unit_price") - F.col("prediction"), 2)).alias("mean_squared_error")) \
+        .write.mode("overwrite").parquet(f"{output}/errors")
+    errors = spark.read.parquet(f"{output}/errors").orderBy("mean_squared_error", "candidate").collect()
+    for candidate, error in errors:
+        log.info("settings %s: mean squared error %s over the folds", candidate, error)
+    estimator.fit(train, candidates[errors[0].candidate]).network.save(spark, f"{output}/models")
+    return predictions
+
+
 def estimate_project_prices(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Each project's total price from its parts' known prices and, where one is missing, the model's prediction.
 
