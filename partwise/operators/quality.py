@@ -104,22 +104,25 @@ def audit_tables(spark: SparkSession, tables: Mapping[str, DataFrame],
     return out
 
 
+#: Columns that hold an id, and columns that hold lists of ids.
+ID_COLUMNS = ("post_id", "agency", "project", "ID")
+ID_LISTS = ("competing_manufacturers", "bids", "chosen_bids")
+
+
 def search_id(tables: Mapping[str, DataFrame], value: int, ignore: Sequence[str] = ()) -> DataFrame:
     """Rows mentioning an id: key columns equal to it (text compared as integers) or id lists containing it.
 
     Each table is read once: every row gets the names of the columns that
     mention the id, and only rows with at least one are kept.
     """
-    scalar = ("post_id", "agency", "project", "ID")
-    lists = ("competing_manufacturers", "bids", "chosen_bids")
     frames = []
     for name, df in tables.items():
         if name in ignore:
             continue
         checks = [F.when(F.col(c).cast("string").try_cast("bigint") == value, F.lit(c))
-                  for c in scalar if c in df.columns]
+                  for c in ID_COLUMNS if c in df.columns]
         checks += [F.when(F.array_contains(F.array_compact(c), F.lit(value)), F.lit(c))
-                   for c in lists if c in df.columns]
+                   for c in ID_LISTS if c in df.columns]
         if not checks:
             continue
         hits = df.select(F.col("post_id").cast("bigint").alias("post_id"),

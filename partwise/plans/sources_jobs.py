@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partwise.operators import attributes, drawings, maintenance, pairs, parts, quality, reports
+from partwise.operators import attributes, drawings, maintenance, pairs, parts, quality, reports, search_index
 from partwise.plans.marketplace import Marketplace, select_columns
 from partwise.plans.queries import FLAT_COLUMNS, SUMMARY_COLUMNS
 from partwise.session import run_dir
@@ -270,6 +270,25 @@ def search_text(spark: SparkSession, root: str, text: str = "BUSHING") -> DataFr
     return quality.search_text(_source_database(spark, root), text)
 
 
+def indexed_text_search(spark: SparkSession, root: str, text: str = "BUSHING", output: str | None = None) -> DataFrame:
+    """Index the text of all source tables below ``output``, then find ``text`` there.
+
+    Later searches need only ``search_index.find_text``.
+    """
+    path = _out(spark, output, "text-index")
+    search_index.index_texts(_source_database(spark, root), path)
+    return search_index.find_text(spark, path, text)
+
+
+def indexed_id_search(spark: SparkSession, root: str, value: int | None = None, output: str | None = None) -> DataFrame:
+    """Index all ids that the entity tables mention below ``output``, then find one there (default: the smallest quote id)."""
+    path, m = _out(spark, output, "id-index"), Marketplace(spark, root)
+    search_index.index_ids(_entity_tables(m), path)
+    if value is None:
+        value = m.quotes.agg(F.min("post_id")).first()[0]
+    return search_index.find_id(spark, path, int(value))
+
+
 # -- the whole preparation --------------------------------------------------------
 
 def prepare_marketplace_tables(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
