@@ -17,6 +17,7 @@ from partwise.plans.marketplace import Marketplace, select_columns
 from partwise.plans.queries import FLAT_COLUMNS, SUMMARY_COLUMNS
 from partwise.session import run_dir
 from partwise.sources import catalog, database, purchase_orders
+from partwise.sources.catalog import write_counted
 from partwise.sources.tables import SOURCE_TABLES, TableSet
 from partwise.sources.versioned import VersionedTable
 
@@ -40,10 +41,8 @@ def ingest_drawings(spark: SparkSession, root: str, output: str | None = None) -
     out = _out(spark, output, "drawings")
     files = TableSet(spark, root)["drawing_files"]
     drawings.flatten_drawings(files).write.mode("overwrite").parquet(f"{out}/werk.parquet")
-    drawings.quarantine_files(files).write.mode("overwrite").parquet(f"{out}/werk_quarantine.parquet")
-    drawings.hidden_drawings(files).write.mode("overwrite").parquet(f"{out}/werk_hidden.parquet")
-    bad = spark.read.parquet(f"{out}/werk_quarantine.parquet").count()
-    hidden = spark.read.parquet(f"{out}/werk_hidden.parquet").count()
+    bad = write_counted(drawings.quarantine_files(files), f"{out}/werk_quarantine.parquet")["rows"]
+    hidden = write_counted(drawings.hidden_drawings(files), f"{out}/werk_hidden.parquet")["rows"]
     if bad:
         log.warning("%d drawing files are unparsable or misshapen; see %s", bad, f"{out}/werk_quarantine.parquet")
     if hidden:
@@ -130,10 +129,9 @@ def entity_tables(spark: SparkSession, root: str, output: str | None = None) ->
         .groupBy("post_type").agg(F.collect_set("key").alias("keys")).orderBy("post_type").collect()
     rows = []
     for post_type, names in keys:
-        path = f"{out}/wp_type_{post_type}.parquet"
-        attributes.entity_table(typed, post_type, names).write.mode("overwrite").parquet(path)
-        written = spark.read.parquet(path)
-        rows.append((f"wp_type_{post_type}", written.count(), written.columns))
+        table = attributes.entity_table(typed, post_type, names)
+        counts = write_counted(table, f"{out}/wp_type_{post_type}.parquet")
+        rows.append((f"wp_type_{post_type}", counts["rows"], table.columns))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, columns array<string>")
 
 
@@ -145,8 +143,7 @@ def snapshot_source_tables(spark: SparkSession, root: str, output: str | None =
     out = _out(spark, output, "snapshot")
     source = TableSet(spark, root)
     wanted = [t for t in tables if t not in set(skip)]
-    written = database.snapshot_tables({t: source[t] for t in wanted}, out, skip)
-    rows = [(name, spark.read.parquet(path).count()) for name, path in written]
+    rows = database.snapshot_tables({t: source[t] for t in wanted}, out, skip)
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
@@ -304,13 +301,11 @@ def prepare_marketplace_tables(spark: SparkSession, root: str, output: str | Non
         TableSet(spark, root)[name].write.mode("overwrite").parquet(f"{out}/snapshot/{name}.parquet")
     m = Marketplace(spark, f"{out}/snapshot")
     m.t["wp_posts"] = TableSet(spark, root)["wp_posts"]
-    written: dict[str, str] = {}
+    written: dict[str, int] = {}
 
     def store(name: str, df: DataFrame) -> DataFrame:
-        path = f"{out}/{name}.parquet"
-        df.write.mode("overwrite").parquet(path)
-        written[name] = path
-        return spark.read.parquet(path)
+        written[name] = write_counted(df, f"{out}/{name}.parquet")["rows"]
+        return spark.read.parquet(f"{out}/{name}.parquet")
 
     m.__dict__["flat_drawings"] = store("werk", m.flat_drawings)
     m.__dict__["drawing_summary"] = store("werk_by_name", m.drawing_summary)
@@ -329,11 +324,10 @@ def prepare_marketplace_tables(spark: SparkSession, root: str, output: str | Non
     for t in (1, 4):
         store(f"pam_project_active_manufacturer_th_{t}", m.active_pairs(t))
     store("pam_project_active_manufacturer_th_4_label_reqs",
-          pairs.capability_labeled_pairs(spark.read.parquet(written["pam_project_active_manufacturer_th_4"])))
+          pairs.capability_labeled_pairs(spark.read.parquet(f"{out}/pam_project_active_manufacturer_th_4.parquet")))
     store("ac_agency_manufacturer", m.agency_bids())
     for name, df in m.reports().items():
         store(name, df)
     duplicates = store("duplicate_quote_check", reports.duplicate_quote_check(m.quotes))
     reports.warn_duplicate_quotes(duplicates, log)
-    rows = [(name, spark.read.parquet(path).count()) for name, path in written.items()]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    return spark.createDataFrame(list(written.items()), "table_name string, row_count bigint")

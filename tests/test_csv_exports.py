@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import csv
 
+from pyspark.sql import functions as F
+
 from partwise.plans.sources_jobs import ingest_csv_exports
+from partwise.sources.catalog import write_counted
 
 MEMOS = [" two spaces ", 'say "hi", twice', "back\\slash\\", "line\nbreak", "line\r\nbreak", "NA", "null", "Ünï", "'", '"', "#1", "\ttab"]
 
@@ -31,3 +34,18 @@ def test_lines_are_kept_exactly(spark, tmp_path):
     other, = (r for r in rows if r.table_name != "po_lines")
     assert (other.table_name, other.code, other.memo) == ("other", "007", None)
     assert spark.read.parquet(f"{tmp_path}/out/po_lines.parquet").schema["line_id"].dataType.simpleString() == "bigint"
+
+
+def test_an_export_may_be_a_directory_of_parts(spark, tmp_path):
+    lines = spark.createDataFrame([(i, memo, float(i)) for i, memo in enumerate(MEMOS * 5)], "line_id long, memo string, rate double")
+    (lines.repartition(6).write.option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(str(tmp_path / "exports/po_lines.csv")))
+    rows = ingest_csv_exports(spark, str(tmp_path / "exports"), f"{tmp_path}/out").select("line_id", "memo", "rate").collect()
+    assert sorted(map(tuple, rows)) == sorted(map(tuple, lines.collect()))
+
+
+def test_rows_are_counted_while_written(spark, tmp_path):
+    path = str(tmp_path / "t")
+    assert write_counted(spark.range(100).repartition(7), path, even=F.count_if(F.col("id") % 2 == 0)) == {"rows": 100, "even": 50}
+    assert write_counted(spark.range(100).where("false"), path) == {"rows": 0}
+    assert spark.read.parquet(path).count() == 0
