@@ -70,6 +70,11 @@ def drawing_file_quarantine(spark: SparkSession, root: str, output: str | None =
 
 # -- training table and publishing --------------------------------------------
 
+def _with_stored_summary(spark: SparkSession, root: str) -> Marketplace:
+    """The marketplace with its drawings summarized once, as the features and the lists of matches both read them."""
+    return Marketplace(spark, root, Marketplace(spark, root).drawing_summary.checkpoint())
+
+
 def _publishable_parts(m: Marketplace) -> DataFrame:
     """Enriched parts with every declared part attribute and post column."""
     typed = parts.part_table(m.posts, m.postmeta, [c for c, _ in database.PART_ATTRIBUTE_COLUMNS])
@@ -83,7 +88,7 @@ def _publishable_parts(m: Marketplace) -> DataFrame:
 def price_training_table(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Write the part price training table, publish it to its declared columns, return it."""
     out = _out(spark, output, "training")
-    m = Marketplace(spark, root)
+    m = _with_stored_summary(spark, root)
     full = _publishable_parts(m)
     parts.price_training_table(full).write.mode("overwrite").parquet(f"{out}/part_price_training_table.parquet")
     written = spark.read.parquet(f"{out}/part_price_training_table.parquet")
@@ -96,7 +101,7 @@ def publish_declared_tables(spark: SparkSession, root: str, output: str | None =
                             url: str | None = None, properties: dict | None = None) -> DataFrame:
     """Publish the training table (36 columns) and the parts table (85 columns); list them."""
     out = _out(spark, output, "published")
-    m = Marketplace(spark, root)
+    m = _with_stored_summary(spark, root)
     full = _publishable_parts(m)
     full.write.mode("overwrite").parquet(f"{out}/_enriched_parts.parquet")
     full = spark.read.parquet(f"{out}/_enriched_parts.parquet")
