@@ -140,7 +140,7 @@ def suffix_blocks(splitters: np.ndarray, length: int) -> Callable:
 
     Spans known to repeat already travel in a block without context, through any bucket.
     """
-    left, width = length - GRAM, 2 * length - GRAM
+    left, width, distance = length - GRAM, 2 * length - GRAM, np.min_scalar_type(length)
     column = np.arange(width)
     names = ["bucket", "runs", "places", "reach", "context"]
 
@@ -159,7 +159,7 @@ def suffix_blocks(splitters: np.ndarray, length: int) -> Callable:
         cuts = np.flatnonzero(np.diff(bucket[order])) + 1
         for rows in np.split(order, cuts):
             places = np.stack([doc[rows], key[rows], anchor[rows]])
-            reach = np.stack([back[rows], ahead[rows]]).astype(np.uint8)
+            reach = np.stack([back[rows], ahead[rows]]).astype(distance)
             packed = [zstd().compress(x.tobytes(), asbytes=True)
                       for x in (places, reach, context[rows])]
             yield pa.RecordBatch.from_arrays(
@@ -221,7 +221,7 @@ def multikey_sort(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def repeated_spans(length: int) -> Callable:
     """A task that sorts the suffixes of its bucket and yields the spans that also start earlier."""
-    left, width = length - GRAM, 2 * length - GRAM
+    left, width, distance = length - GRAM, 2 * length - GRAM, np.min_scalar_type(length)
     names = ["order_id", "text_key", "span_start", "span_end"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,7 +233,7 @@ def repeated_spans(length: int) -> Callable:
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in spans], names)
                     continue
                 unpack = [np.frombuffer(zstd().decompress(x, n), dtype=t).reshape(shape) for x, n, t, shape in (
-                    (places, 24 * runs, np.int64, (3, runs)), (reach, 2 * runs, np.uint8, (2, runs)),
+                    (places, 24 * runs, np.int64, (3, runs)), (reach, 2 * runs * distance.itemsize, distance, (2, runs)),
                     (context, width * runs, np.uint8, (runs, width)))]
                 blocks.append(unpack)
         if not blocks:

@@ -37,7 +37,7 @@ def spark_rows(df):
 
 def test_equals_brute_force(spark, corpus):
     df = spark.createDataFrame(corpus, COLUMNS).repartition(5)
-    for length in (100, 40):
+    for length in (300, 100, 40):
         assert spark_rows(remove_repeated_passages(df, length)) == brute_force(corpus, length)
 
 
