@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -25,7 +25,7 @@ def base32_sha1(data: Column) -> Column:
 
 
 def write_archive(pages: DataFrame, path: str, min_bytes: int = 0, id_column: str = "page_id",
-                  url_column: str = "url", body_column: str = "html") -> None:
+                  url_column: str = "url", body_column: str = "html", date_column: str | None = None) -> None:
     """Archive one WARC record per page below ``path``.
 
     ``path/payloads`` holds each distinct payload once under its SHA-256.  ``path/records`` holds
@@ -33,11 +33,14 @@ def write_archive(pages: DataFrame, path: str, min_bytes: int = 0, id_column: st
     bytes, the one with the smallest id becomes a ``response`` and the others ``revisit`` records
     that refer to it; smaller payloads are always responses.  A null body is an empty payload, a
     null url an empty target; null ids count as the largest.  Repeated rows of the smallest id
-    are responses too.
+    are responses too.  ``date_column`` holds the time of capture; without one, or where it is null,
+    a record is dated to the time of writing.  Record ids are UUIDs made from the page id, the
+    payload and, for repeated rows, their number, so no two records share one.
     """
     spark = pages.sparkSession
     body = F.coalesce(pages[body_column], F.lit("")).cast("binary")
     rows = pages.select(pages[id_column].alias("page_id"), F.coalesce(pages[url_column], F.lit("")).alias("url"),
+                        F.coalesce(pages[date_column] if date_column else F.lit(None), F.current_timestamp()).alias("date"),
                         body.alias("payload"), F.sha2(body, 256).alias("digest"))
     # The owner of a payload comes from small rows; payload bytes are then shuffled once, by page, so
     # a payload that very many pages share does not meet in one task.
@@ -49,7 +52,9 @@ def write_archive(pages: DataFrame, path: str, min_bytes: int = 0, id_column: st
 
     addressed = spark.read.parquet(f"{path}/payloads").select(
         "digest", "owner", F.octet_length("payload").alias("bytes"), base32_sha1(F.col("payload")).alias("sha1"))
-    records = rows.select("page_id", "url", "digest").join(addressed, "digest")
+    repeats = Window.partitionBy("page_id", "digest").orderBy("url", "date")
+    numbered = rows.select("page_id", "url", "date", "digest", F.row_number().over(repeats).alias("number"))
+    records = numbered.join(addressed, "digest")
     is_revisit = (F.col("bytes") >= min_bytes) & ~F.col("page_id").eqNullSafe(F.col("owner"))
     kind = F.when(is_revisit, "revisit").otherwise("response")
     end = "\r\n"
@@ -57,16 +62,19 @@ def write_archive(pages: DataFrame, path: str, min_bytes: int = 0, id_column: st
                     F.col("bytes").cast("string"), F.lit(end + end))
     block_bytes = F.length(http) + F.when(is_revisit, 0).otherwise(F.col("bytes"))
 
-    def urn(page: Column) -> Column:
-        return F.concat(F.lit("<urn:page:"), F.coalesce(page.cast("string"), F.lit("none")), F.lit(">"))
+    def urn(page: Column, number: Column) -> Column:
+        name = F.concat_ws("/", F.coalesce(page.cast("string"), F.lit("")), "digest", number)
+        return F.regexp_replace(F.sha1(name.cast("binary")), "^(.{8})(.{4}).(.{3}).(.{3})(.{12}).*$", "<urn:uuid:$1-$2-5$3-a$4-$5>")
 
+    date = F.date_format(F.to_utc_timestamp("date", F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     header = F.concat(
-        F.lit(f"WARC/1.1{end}WARC-Type: "), kind, F.lit(f"{end}WARC-Record-ID: "), urn(F.col("page_id")),
+        F.lit(f"WARC/1.1{end}WARC-Type: "), kind, F.lit(f"{end}WARC-Record-ID: "), urn(F.col("page_id"), F.col("number")),
+        F.lit(f"{end}WARC-Date: "), date,
         F.lit(f"{end}WARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]", "%0A"),
         F.lit(f"{end}WARC-Payload-Digest: sha1:"), F.col("sha1"),
         F.when(is_revisit, F.concat(
             F.lit(f"{end}WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-                  f"{end}WARC-Refers-To: "), urn(F.col("owner")))).otherwise(""),
+                  f"{end}WARC-Refers-To: "), urn(F.col("owner"), F.lit(1)))).otherwise(""),
         F.lit(f"{end}Content-Type: application/http; msgtype=response{end}Content-Length: "),
         block_bytes.cast("string"), F.lit(end + end), http)
     records.select("page_id", "digest", kind.alias("record_type"),
@@ -79,7 +87,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
     Fails if a stored payload does not have the digest it is filed under.  ``record`` holds the
     record as it would stand in a WARC file: header block, payload unless it is a revisit, and
-    the closing blank lines.
+    the closing blank lines.  The payload and digest of a response are taken from its record.
     """
     payloads = spark.read.parquet(f"{path}/payloads")
     wrong = F.raise_error(F.concat(F.lit("payload does not match its digest "), F.col("digest"))).cast("string")
@@ -88,6 +96,11 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         F.octet_length("payload").cast("long").alias("payload_bytes"),
         base32_sha1(F.col("payload")).alias("payload_digest"), "payload")
     stored_bytes = F.when(F.col("record_type") == "response", F.col("payload")).otherwise(F.lit(b""))
-    return spark.read.parquet(f"{path}/records").join(checked, "digest").select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload",
-        F.concat("header", stored_bytes, F.lit(b"\r\n\r\n")).alias("record"))
+    rebuilt = spark.read.parquet(f"{path}/records").join(checked, "digest").withColumn(
+        "record", F.concat("header", stored_bytes, F.lit(b"\r\n\r\n")))
+    is_response = F.col("record_type") == "response"
+    body = F.substring("record", F.octet_length("header") + 1, F.octet_length("record") - F.octet_length("header") - 4)
+    return rebuilt.select(
+        "page_id", F.when(is_response, F.octet_length(body).cast("long")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(is_response, base32_sha1(body)).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type", "refers_to", F.when(is_response, body).otherwise(F.col("payload")).alias("payload"), "record")

@@ -28,11 +28,12 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Archive every page as a WARC record, then read the archive back."""
+    """Archive every page as a WARC record, then rebuild each record from the archive."""
     path = run_dir(spark, "warc")
     archive.write_archive(table(spark, root, "pages"), path)
     return archive.read_archive(spark, path).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
+        F.octet_length("record").cast("long").alias("record_bytes"))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

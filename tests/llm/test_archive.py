@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 
 import pytest
 
 from partwise.llm.archive import read_archive, write_archive
+from partwise.llm.queries import archived_pages
 
 COLUMNS = "page_id long, url string, html string"
 ROWS = [(5, "http://a/5", "<p>same</p>"), (2, "http://a/2", "<p>same</p>"), (9, None, "<p>ü</p>"), (3, "http://a/3", None),
@@ -27,7 +29,13 @@ def test_round_trip(spark, tmp_path, min_bytes):
                      "revisit" if revisit else "response", owner if revisit else None, body))
     fields = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload")
     assert sorted((tuple(bytes(r[f]) if f == "payload" else r[f] for f in fields) for r in got), key=repr) == sorted(want, key=repr)
+    ids = [re.search(rb"WARC-Record-ID: (\S+)", r.record)[1] for r in got]
+    assert len(set(ids)) == len(ROWS)
     for r in got:
+        assert re.search(rb"\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", r.record)
+        if r.record_type == "revisit":
+            owner = ids[next(i for i, o in enumerate(got) if o.page_id == r.refers_to and o.payload == r.payload and b"-To: " + ids[i] in r.record)]
+            assert re.search(rb"WARC-Refers-To: (\S+)", r.record)[1] == owner
         head, block = bytes(r.record).split(b"\r\n\r\n", 1)
         length = int(next(x for x in head.split(b"\r\n") if x.startswith(b"Content-Length")).split()[1])
         assert block[length:] == b"\r\n\r\n"
@@ -46,6 +54,20 @@ def test_payloads_are_stored_once_and_checked(spark, tmp_path):
         read_archive(spark, str(tmp_path / "v")).select("payload_bytes").collect()
 
 
+def test_dates_of_capture(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "http://a", "x")], COLUMNS).selectExpr("*", "timestamp'2021-03-04 05:06:07' as seen")
+    write_archive(pages, str(tmp_path / "w"), date_column="seen")
+    assert b"WARC-Date: 2021-03-04T05:06:07Z\r\n" in read_archive(spark, str(tmp_path / "w")).first().record
+
+
+def test_registered_job_returns_what_the_rebuilt_records_hold(spark, odd):
+    got = archived_pages(spark, odd).collect()
+    pages = spark.read.parquet(f"{odd}/pages.parquet").select("page_id", "html").collect()
+    digests = {(p.page_id, base64.b32encode(hashlib.sha1((p.html or "").encode()).digest()).decode(), len((p.html or "").encode())) for p in pages}
+    assert len(got) == len(pages) and {(r.page_id, r.payload_digest, r.payload_bytes) for r in got} == digests
+    assert all(r.record_bytes > 200 + r.payload_bytes * (r.record_type == "response") for r in got)
+
+
 def test_empty_table(spark, tmp_path):
     write_archive(spark.createDataFrame([], COLUMNS), str(tmp_path / "w"))
     assert read_archive(spark, str(tmp_path / "w")).count() == 0
