@@ -26,7 +26,8 @@ def source_targets(totals: DataFrame, weights: Sequence[float], max_repeats: int
     order, null last, take the weights in turn and share the sum of all sizes.  A target stops at
     ``max_repeats`` times its source's size and the excess is shared anew by weight: the common
     level (words per unit of weight) is the largest of the levels found when the sources that
-    fill up first are taken out one by one.
+    fill up first are taken out one by one.  It is also the virtual time at which a fair queue
+    of all sources has served the budget (``spent_at``).
     """
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
     fills_first = Window.orderBy("full_at", "place")
@@ -43,7 +44,7 @@ def source_targets(totals: DataFrame, weights: Sequence[float], max_repeats: int
         .withColumn("level", (F.col("budget") - F.coalesce(F.sum("most").over(before), F.lit(0.0)))
                     / F.sum("weight").over(onwards))
         .withColumn("level", F.max("level").over(everything))
-        .select("source", "source_size", "weight",
+        .select("source", "source_size", "weight", F.col("level").alias("spent_at"),
                 F.least(F.col("most"), F.col("weight") * F.col("level")).alias("target"))
     )
 
@@ -55,8 +56,9 @@ def fair_queue(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeat
 
     The documents of a source are shuffled by a hash and repeated up to ``max_repeats`` times.  A
     copy's virtual finish time is the number of the source's words up to its end, divided by the
-    source's weight.  The budget, all words of the corpus, is spent at one common virtual time;
-    copies that lie for more than half before it are taken whole.
+    source's weight.  The copies of all sources stand in one queue by these times, and the queue is
+    cut where the budget, all words of the corpus, is spent; the copy that is being served there in
+    each source is taken whole if at least half of it was.
 
     Returns ``document`` (a struct of the columns in ``carry``, by default all), ``size``,
     ``source_size``, ``weight``, ``target`` and ``finish_times``, one per copy taken.  Null and
@@ -76,16 +78,17 @@ def fair_queue(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeat
     earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.select("source", "slice", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("offset"))
     known = offsets.alias("o").join(targets.alias("t"), F.col("o.source").eqNullSafe(F.col("t.source"))) \
-        .select("o.source", "slice", "offset", "source_size", "weight", "target")
+        .select("o.source", "slice", "offset", "source_size", "weight", "target", "spent_at")
     running = Window.partitionBy("source", "slice").orderBy("shuffled", "size") \
         .rowsBetween(Window.unboundedPreceding, 0)
     placed = rows.withColumn("through", F.sum("size").over(running)).alias("r").join(
         known.alias("k"), F.col("r.source").eqNullSafe(F.col("k.source")) & (F.col("r.slice") == F.col("k.slice")))
     end = F.col("offset") + F.col("through")
-    copies = F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), lambda n: n * F.col("source_size") + end)
-    taken = F.filter(copies, lambda words: words - F.col("size") / 2 <= F.col("target"))
+    finish = F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)),
+                         lambda n: (n * F.col("source_size") + end) / F.col("weight"))
+    half = F.col("size") / F.col("weight") / 2
     return placed.select("document", "shuffled", "size", "source_size", "weight", "target",
-                         F.transform(taken, lambda words: words / F.col("weight")).alias("finish_times"))
+                         F.filter(finish, lambda time: time - half <= F.col("spent_at")).alias("finish_times"))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:

@@ -45,6 +45,13 @@ def test_targets_and_taken_words(spark, corpus):
         assert abs(r.target - targets[r.document.source]) < 1e-6
     for s in sizes:
         assert abs(taken[s] - targets[s]) <= largest[s] / 2 + 1e-6
+    # One cut through the queue of all sources parts what is taken from what isn't.
+    middle = lambda r, time: time - r["size"] / r.weight / 2
+    last = max(middle(r, t) for r in got for t in r.finish_times)
+    period = lambda r: r.source_size / r.weight
+    for r in got:
+        if r.finish_times and len(r.finish_times) < 3:
+            assert middle(r, r.finish_times[-1] + period(r)) > last - 1e-9
     again = fair_queue(df.repartition(7)).collect()
     assert sorted(map(repr, again)) == sorted(map(repr, got))
 
