@@ -137,8 +137,9 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3, id_colum
                     text_column: str = "text") -> DataFrame:
     """Group documents whose SimHash fingerprints are linked by steps of at most ``max_bits`` bits.
 
-    Returns ``document`` (a struct of the input's columns other than the text), ``fingerprint`` (16 hex digits) and
-    ``component_id``, the smallest id that the document reaches, itself included.  Null and blank
+    Returns ``document`` (a struct of the input's columns other than the text), ``fingerprint`` (16 hex digits),
+    ``component_id``, the smallest id that the document reaches, itself included, and ``component``, a
+    number that tells groups apart also where ids repeat across them.  Null and blank
     texts have fingerprint zero and are linked like any other; null ids are never the smallest,
     and a group without any other id has a null component.  Repeated rows stay in their group.
 
@@ -169,6 +170,6 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3, id_colum
     named = distinct.join(groups, F.col("print") == F.col("node"), "left").select(
         "print", "first_id", F.coalesce("component", "print").alias("component"))
     smallest = stored(named, "simhash-named").groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = stored(named.join(smallest, "component").select("print", "component_id"), "simhash-labels")
+    labels = stored(named.join(smallest, "component").select("print", "component", "component_id"), "simhash-labels")
     return prints.join(labels, "print").select(
-        "document", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+        "document", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id", "component")
