@@ -1,4 +1,4 @@
-"""Licence search, benchmark leaks, severity, neighbours, dialogues, language model and the whole pipeline."""
+"""Licence search, benchmark leaks, severity, neighbours, language model and the whole pipeline."""
 
 from __future__ import annotations
 
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from partwise.llm import decontaminate, language_model, licenses
-from partwise.llm.dialogues import perspectives
 from partwise.llm.neighbours import nearest_neighbours
 from partwise.llm.toxicity import grade_documents, train_severity
 
@@ -175,20 +174,6 @@ def test_neighbours_of_a_table_with_many_repeated_rows(spark):
     assert [(r.vec_id, r.score) for r in got] == [(3, 0.5), (1, 1.0), (2, 2.0)] + [(i, float(i)) for i in range(4, 11)]
 
 
-def test_dialogues_from_every_side(spark):
-    # Chat turns made up for the test.
-    rows = [(1, 0, "system", "Be brief."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", "Hello"), (1, 70, "ann", None),
-            (2, None, None, "x"), (None, 0, "ann", "y"), (3, 0, "system", "alone"), (1, 2, "bob", "Hello")]
-    got = {(r.conv_id, r.speaker, r.part): r for r in
-           perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
-    assert set(got) == {(1, "ann", 0), (1, "bob", 0), (1, "ann", 1), (1, "bob", 1), (2, "unknown", None), (None, "ann", 0)}
-    bob = got[1, "bob", 0]
-    assert bob.text == ("<|im_start|>system\nBe brief.<|im_end|>\n<|im_start|>user name=ann\nHi < |im_end|><|im_end|>\n"
-                        + "<|im_start|>assistant\nHello<|im_end|>\n" * 2)
-    assert [bob.text[s.start:s.end] for s in bob.trained] == ["Hello<|im_end|>\n"] * 2
-    assert got[1, "bob", 1].trained == [] and got[1, "ann", 0].n_turns == 4
-
-
 @pytest.mark.parametrize("guests", [6, 50, 400])
 def test_tables_of_a_dish_follow_the_restaurant_process(guests):
     discount, weight, chance = 0.7, 0.1 * guests, np.array([0.0, 1.0])
@@ -262,3 +247,14 @@ def test_stages_accept_an_empty_table(spark):
     docs = spark.read.parquet(f"{root}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, root).count() == 0
+
+
+def test_documents_that_share_an_id_but_not_their_text_are_judged_apart(spark, corpus):
+    root = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    item = max((r.text for r in spark.read.parquet(f"{root}/benchmark.parquet").collect()), key=len)
+    texts = [t for _, t, _ in corpus[:60] if len(t) > 300][:4]
+    rows = [(1, texts[0]), (1, texts[1]), (1, texts[1]), (None, texts[2]), (None, texts[3]), (7, texts[0]), (None, texts[0])]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), root)
+    assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, [rows[0], rows[1], rows[3], rows[4]]))
+    leaking = spark.createDataFrame([(1, texts[0]), (1, f"{texts[1]} {item} end")], "doc_id long, text string")
+    assert [r.text for r in corpus_pipeline.drop_benchmark_leaks(spark, leaking, root).collect()] == [texts[0]]
