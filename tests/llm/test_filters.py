@@ -194,9 +194,11 @@ def test_tables_grow_with_the_guests():
     assert 60 < place.tables[0] < 150 and (place.tables[1:] == 1).all()
 
 
-def test_language_model_counts_and_held_out_likelihood(spark, corpus, monkeypatch):
-    for name, value in (("KNOWN", 150), ("DISHES", 60), ("CONTEXTS", 10)):
-        monkeypatch.setattr(language_model, name, value)
+@pytest.mark.parametrize("bucket", [4_000_000, 900])
+def test_language_model_counts_and_held_out_likelihood(spark, corpus, monkeypatch, bucket):
+    # Small buckets split the restaurants of frequent words.
+    monkeypatch.setattr(language_model, "KNOWN", 150)
+    monkeypatch.setattr(language_model, "BUCKET_TOKENS", bucket)
     rng = random.Random(8)
     chain = {w: rng.sample(range(40), 3) for w in range(40)}
     rows = list(corpus)
@@ -222,11 +224,22 @@ def test_language_model_counts_and_held_out_likelihood(spark, corpus, monkeypatc
         assert got[doc].train_tokens == total and math.isclose(got[doc].base_score, want, rel_tol=1e-9)
     unheard = [got[d] for d, *_ in rows if d >= 1000 and zlib.crc32(str(d).encode()) % 7 == 2]
     assert sum(r.score for r in unheard) > 0.95 * sum(r.base_score for r in unheard)
-    # Chances after each context, with the unseen word, add up to one.
-    assert np.allclose(model.after.sum(axis=1), 1, atol=1e-6)
-    whole = model.alone.sum() + model.unseen + sum(
-        p * (sum(c == n for c in count.values()) - sum(model.counts[:60] == n)) for n, p in zip(model.rare_counts, model.rare_chances))
-    assert math.isclose(whole, 1, abs_tol=0.01)
+    # A text of the chain has three likely words at each place, which counts alone can't tell.
+    chained = [got[d] for d in range(1000, 1300) if zlib.crc32(str(d).encode()) % 7 == 2]
+    assert sum(r.score for r in chained) > 0.6 * sum(r.base_score for r in chained)
+    assert all(math.isclose(r.perplexity, 10 ** (-r.score / r.n_tokens)) for r in got.values())
+    # Chances after any context, and of the words that share a dish, add up to one.
+    vocabulary, dishes = model.vocabulary, np.arange(151, dtype=np.uint64)
+    blocks = model.pairs.collect()
+    every = [language_model.unpacked_sorted(r.pairs, r["size"]) for r in blocks]
+    counts = [language_model.unpacked(r.counts, r["size"], np.int64) for r in blocks]
+    order = np.argsort(np.concatenate(every))
+    place = language_model.Seating(vocabulary, np.concatenate(every)[order], np.concatenate(counts)[order], model.parents[0], model.discount, 1)
+    for context in [*range(0, 150, 10), 1 << 20]:
+        sums = place.chances(np.uint64(context << language_model.DISH_BITS) | dishes).sum()
+        assert math.isclose(sums, 1, abs_tol=1e-6)
+    rare = sum(p * (sum(c == n for c in count.values()) - sum(vocabulary.counts == n)) for n, p in zip(model.rare_counts, model.rare_chances))
+    assert math.isclose(rare + model.unseen, 1, abs_tol=0.01)
     assert language_model.score_texts(docs.limit(0), language_model.train(docs.limit(0))).count() == 0
 
 
