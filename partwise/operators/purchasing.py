@@ -10,7 +10,9 @@ no values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import string
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LINE_CHUNK = 1 << 16
@@ -58,6 +60,34 @@ def po_group_stats(lines: DataFrame, by_memo: DataFrame | None = None) -> DataFr
         "num_duplicates", "Currencies")
 
 
+def main_spend_items(lines: DataFrame, share: float = 0.8) -> DataFrame:
+    """Per currency, the items of most spend that together make up ``share`` of it.
+
+    Copies of a line count once; lines without memo or without a positive finite rate and quantity
+    don't count.  Memos that differ in A-Z case or outer blanks are one item.  Items are ranked within
+    slices of similar spend, whose totals are then offset by those of larger spend, so a
+    currency with very many items is spread over tasks.
+    """
+    infinite = F.lit(float("inf"))
+    valid = [(F.col(c).cast("double") > 0) & (F.col(c).cast("double") < infinite) for c in ("rate", "quantity")]
+    items = (
+        lines.dropDuplicates(["line_id"]).where(F.col("memo").isNotNull() & valid[0] & valid[1])
+        .groupBy("currency", F.trim(F.translate("memo", string.ascii_uppercase, string.ascii_lowercase)).alias("item"))
+        .agg(F.count("*").alias("num_lines"), F.sum(F.col("rate") * F.col("quantity")).cast("double").alias("spend"))
+        .withColumn("slice", F.floor(F.log2("spend") * 16))
+    )
+    whole = Window.partitionBy("currency")
+    larger = whole.orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
+    slices = items.groupBy("currency", "slice").agg(F.sum("spend").alias("slice_spend")).select(
+        F.col("currency").alias("of"), F.col("slice").alias("at"), F.sum("slice_spend").over(whole).alias("total"),
+        F.coalesce(F.sum("slice_spend").over(larger), F.lit(0.0)).alias("above"))
+    before = Window.partitionBy("currency", "slice").orderBy(F.desc("spend"), "item").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = items.withColumn("ahead", F.coalesce(F.sum("spend").over(before), F.lit(0.0))).join(
+        slices, F.col("currency").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("at")))
+    return ranked.where(F.col("above") + F.col("ahead") < share * F.col("total")).select(
+        "currency", "item", "num_lines", "spend", (100 * F.col("spend") / F.col("total")).alias("spend_share"))
+
+
 def part_po_prices(parts: DataFrame, by_memo: DataFrame, by_item: DataFrame) -> DataFrame:
     """Parts with memo (name = memo) and item (post_id = item number) price summaries."""
     memo = by_memo.select(F.col("memo").alias("name"),

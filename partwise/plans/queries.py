@@ -310,6 +310,11 @@ def po_prices_by_item(spark: SparkSession, root: str) -> DataFrame:
     return _m(spark, root).po_by_item.select("item_number", *purchasing.STAT_COLUMNS)
 
 
+def main_spend_items(spark: SparkSession, root: str) -> DataFrame:
+    """The purchased items that make up 80% of each currency's spend: where to negotiate."""
+    return purchasing.main_spend_items(spark.read.parquet(f"{root}/po_lines.parquet"))
+
+
 def po_group_stats(spark: SparkSession, root: str) -> DataFrame:
     """Each purchase-order line with its memo group's rate statistics and currency list."""
     m = _m(spark, root)

@@ -608,6 +608,21 @@ WITH {_MEMO}
 SELECT * FROM item
 """
 
+MAIN_SPEND_ITEMS_SQL = """
+WITH line AS (SELECT DISTINCT ON (line_id) * FROM po_lines),
+item AS (
+  SELECT currency, trim(translate(memo, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ' ') AS item,
+    count(*) AS num_lines, sum(rate::DOUBLE * quantity::DOUBLE) AS spend
+  FROM line
+  WHERE memo IS NOT NULL AND isfinite(rate::DOUBLE) AND isfinite(quantity::DOUBLE) AND rate > 0 AND quantity > 0
+  GROUP BY ALL),
+ranked AS (
+  SELECT *, sum(spend) OVER (PARTITION BY currency) AS total,
+    coalesce(sum(spend) OVER (PARTITION BY currency ORDER BY spend DESC, item ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS ahead
+  FROM item)
+SELECT currency, item, num_lines, spend, 100 * spend / total AS spend_share FROM ranked WHERE ahead < 0.8 * total
+"""
+
 PO_GROUP_STATS_SQL = f"""
 WITH {_MEMO}
 SELECT l.line_id, l.memo, l.rate, l.quantity, l.currency, m.average_Rate, m.min_Rate, m.max_Rate,

@@ -49,6 +49,7 @@ JOBS = {
     "duplicate_quote_check": (q.duplicate_quote_check, r.DUPLICATE_QUOTE_CHECK_SQL),
     "po_prices_by_memo": (q.po_prices_by_memo, r.PO_PRICES_BY_MEMO_SQL),
     "po_prices_by_item": (q.po_prices_by_item, r.PO_PRICES_BY_ITEM_SQL),
+    "main_spend_items": (q.main_spend_items, r.MAIN_SPEND_ITEMS_SQL),
     "po_group_stats": (q.po_group_stats, r.PO_GROUP_STATS_SQL),
     "part_po_prices": (q.part_po_prices, r.PART_PO_PRICES_SQL),
     "po_price_training_table": (q.po_price_training_table, r.PO_PRICE_TRAINING_TABLE_SQL),
