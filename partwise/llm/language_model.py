@@ -32,7 +32,7 @@ KNOWN = 100_000
 #: Bits of a pair's number that hold the dish; the others hold the context.
 DISH_BITS = 17
 #: Word pairs of the corpus dealt to one bucket, and sorted at once before they are dealt.
-BUCKET_TOKENS, DEALT_AT_ONCE = 4_000_000, 2_000_000
+BUCKET_TOKENS, DEALT_AT_ONCE = 2_000_000, 1_000_000
 #: Gibbs sweeps left out and used, and how often all guests are seated anew in a sweep.
 BURN_IN, SAMPLES, MOVES = 2, 2, 6
 #: Guests of a dish up to which the chance of every number of tables is computed.
@@ -166,18 +166,14 @@ def deal_pairs(vocabulary: Vocabulary, keep_texts: bool) -> Callable:
 
 def merge_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task that makes one block of all counted blocks of a bucket."""
-    merged: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    found: dict[int, list[dict]] = {}
     for batch in batches:
         for row in batch.to_pylist():
-            pairs, counts = unpacked_sorted(row["pairs"], row["size"]), unpacked(row["counts"], row["size"], np.int64)
-            if row["bucket"] in merged:
-                before = merged[row["bucket"]]
-                pairs, at = np.unique(np.r_[before[0], pairs], return_inverse=True)
-                sums = np.zeros(len(pairs), dtype=np.int64)
-                np.add.at(sums, at, np.r_[before[1], counts])
-                counts = sums
-            merged[row["bucket"]] = pairs, counts
-    for bucket, (pairs, counts) in merged.items():
+            found.setdefault(row["bucket"], []).append(row)
+    for bucket, rows in found.items():
+        pairs, at = np.unique(np.concatenate([unpacked_sorted(r["pairs"], r["size"]) for r in rows]), return_inverse=True)
+        counts = np.zeros(len(pairs), dtype=np.int64)
+        np.add.at(counts, at, np.concatenate([unpacked(r["counts"], r["size"], np.int64) for r in rows]))
         yield block(bucket=bucket, size=len(pairs), pairs=packed_sorted(pairs), counts=packed(counts))
 
 
