@@ -10,10 +10,9 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partwise.ml.features import row_at
@@ -56,6 +55,18 @@ def bid_counts(earlier: DataFrame, requirements: DataFrame, manufacturers: DataF
     return counts.withColumn("popularity", F.ln((won + 0.5) / (lost + 0.5)))
 
 
+def chance(model: LogisticRegressionModel) -> Column:
+    """The model's probability of a bid, from the columns ``INPUTS``.
+
+    A fitted model keeps its session, which can't be sent to tasks once a query of it was observed; so
+    only the coefficients are used.
+    """
+    margin = F.lit(float(model.intercept))
+    for name, weight in zip(INPUTS, model.coefficients):
+        margin += F.col(name) * float(weight)
+    return 1 / (1 + F.exp(-margin))
+
+
 def recommend_manufacturers(quotes: DataFrame, manufacturers: DataFrame, best: int = 10) -> DataFrame:
     """The ``best`` manufacturers for each recent quote, with their rank and chance of bidding.
 
@@ -72,8 +83,7 @@ def recommend_manufacturers(quotes: DataFrame, manufacturers: DataFrame, best: i
         return recent.select("post_id_quote", F.lit(0).alias("rank"), F.lit(0).cast("bigint").alias("post_id_manuf"),
                              F.lit(0.0).alias("score")).where("false")
     model = LogisticRegression(weightCol="weight", regParam=1e-6).fit(labelled)
-    scored = model.transform(counts).withColumn(
-        "score", F.when(F.col("capable") == 1, vector_to_array("probability")[1]).otherwise(0.0))
+    scored = counts.withColumn("score", F.when(F.col("capable") == 1, chance(model)).otherwise(0.0))
     order = Window.partitionBy(*REQUIREMENT).orderBy(F.desc("score"), "post_id_manuf")
     ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
     return recent.join(ranked, REQUIREMENT).select("post_id_quote", "rank", "post_id_manuf", "score")

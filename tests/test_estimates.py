@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from partwise.ml.recommend import mark_recent, recommend_manufacturers
 from partwise.operators import estimates
 from partwise.plans import model_jobs
+from partwise.sources.catalog import write_counted
 
 QUOTES = "post_id_quote bigint, posted timestamp_ntz, req_milling int, req_turning int, competing_manufacturers array<bigint>"
 
@@ -47,6 +48,11 @@ def test_capable_frequent_bidders_come_first(spark):
     assert best == {100 + i: [2, 3, 4] if i % 2 else [1, 2, 3] for i in range(10)}
 
 
+def test_recommends_after_a_table_was_counted_while_written(spark, tmp_path):
+    assert write_counted(spark.range(3), str(tmp_path / "counted"))["rows"] == 3
+    test_capable_frequent_bidders_come_first(spark)
+
+
 def test_feature_sets_share_their_test_parts(spark, smallest, tmp_path):
     rows = model_jobs.compare_feature_sets(spark, smallest, str(tmp_path))
     per_set = rows.groupBy("feature_set").agg(F.sort_array(F.collect_list("post_id")).alias("parts")).collect()
