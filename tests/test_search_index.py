@@ -40,3 +40,10 @@ def test_jobs_equal_full_searches(spark, smallest):
     for fast, full in ((sources_jobs.indexed_text_search, sources_jobs.search_text), (sources_jobs.indexed_id_search, sources_jobs.search_id)):
         found = Counter(fast(spark, smallest).collect())
         assert found == Counter(full(spark, smallest).collect()) and found
+
+
+def test_a_piece_is_filed_once_for_neighbouring_values(spark, tmp_path):
+    search_index.index_texts({"t": spark.range(5000).selectExpr("concat('BUSHING-', id) AS name")}, str(tmp_path / "index"))
+    filed = spark.read.parquet(str(tmp_path / "index" / "pieces"))
+    assert filed.where("piece = 'BUS'").count() < 50
+    assert search_index.find_text(spark, str(tmp_path / "index"), "ING-499").count() == 11
