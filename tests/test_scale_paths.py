@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from partwise.ml import features
-from partwise.operators import pairs, purchasing
+from partwise.operators import pairs, parts, purchasing
 from partwise.plans import queries as q
 from partwise.plans.marketplace import Marketplace
 
@@ -44,3 +44,20 @@ def test_pairs_without_broadcast_equal_broadcast(spark, smallest):
     broadcast = pairs.project_manufacturer_pairs(m.quotes, m.projects, m.manufacturers, few=True)
     shuffled = pairs.project_manufacturer_pairs(m.quotes, m.projects, m.manufacturers, few=False)
     assert rows(broadcast) == rows(shuffled) == rows(q.project_manufacturer_pairs(spark, smallest))
+
+
+def test_parts_that_share_long_lists_are_dealt_to_tasks(spark, monkeypatch):
+    monkeypatch.setattr(parts, "LONG_LIST", 20)
+    named = spark.range(400).selectExpr("id AS post_id", "CASE WHEN id < 300 THEN 'hot' WHEN id < 350 THEN 'cold' WHEN id < 390 THEN 'none' END AS name")
+    lists = spark.createDataFrame([("hot", "[" + "x" * 30 + "]", [[1.5]]), ("cold", "[y]", [[]])],
+                                  "name string, werk_names_list string, enclosing_cuboid_volumes_set_of_sets array<array<double>>")
+    copied = parts.with_match_lists(named, lists)
+    plain = named.join(lists, "name", "left").select(*copied.columns)
+    assert Counter(map(str, copied.collect())) == Counter(map(str, plain.collect()))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert parts.with_match_lists(named, lists).where("name = 'hot'").select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
