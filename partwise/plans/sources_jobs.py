@@ -105,7 +105,7 @@ def publish_declared_tables(spark: SparkSession, root: str, output: str | None =
     out = _out(spark, output, "published")
     m = _with_stored_summary(spark, root)
     full = _publishable_parts(m)
-    full.write.mode("overwrite").parquet(f"{out}/_enriched_parts.parquet")
+    full.write.options(**REPEATING).mode("overwrite").parquet(f"{out}/_enriched_parts.parquet")
     full = spark.read.parquet(f"{out}/_enriched_parts.parquet")
     targets = {
         "part_price_training_table": (parts.price_training_table(full), database.TRAINING_TABLE_COLUMNS),
